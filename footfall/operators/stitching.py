@@ -307,19 +307,24 @@ def stitch(
     by: Sequence[str] = ("store_id",),
     lingers: Sequence[float] | None = None,
     assignments: DataFrame | None = None,
+    number: bool = True,
 ) -> Stitched:
     """Stitch clean detections into journeys.
 
     ``journeys`` has the journeys table columns plus ``journey_key``, ``linger_window``,
     ``last_us``, ``congested`` and ``week_start`` (Monday of the UTC entry date).
+    With ``number=False`` the global numbering is skipped and ``journey_id`` is null.
     """
     by = tuple(by)
     if assignments is None:
         assignments = assign_events(clean, params, by, lingers)
     summaries = journey_summaries(assignments, params, by)
     closed = with_close_reasons(summaries, sweep_times(clean, params, by), params, by)
-    ranks = journey_ranks(clean, params, by).select(F.col("event_id").alias("journey_key"), "journey_id")
-    j = closed.join(ranks, "journey_key")
+    if number:
+        ranks = journey_ranks(clean, params, by).select(F.col("event_id").alias("journey_key"), "journey_id")
+        j = closed.join(ranks, "journey_key")
+    else:
+        j = closed.withColumn("journey_id", F.lit(None).cast("string"))
     journeys = j.select(
         *by,
         "journey_id",
