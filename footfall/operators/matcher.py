@@ -1,11 +1,11 @@
-"""Greedy journey matching inside one island, as an Arrow batch function.
+"""Greedy journey matching inside one segment, as an Arrow batch function.
 
-Spark hash-partitions events by island and sorts each partition by
-(run, island, time, seq); this function then walks the rows once, carrying only
-the island's open journeys, so memory stays bounded by how many people are in a
-bucket at once, not by partition size. Batches may split an island anywhere.
+Spark hash-partitions events by segment and sorts each partition by
+(run, segment, time, seq); this function then walks the rows once, carrying only
+the segment's open journeys, so memory stays bounded by how many people are in a
+bucket at once, not by partition size. Batches may split a segment anywhere.
 
-Rules, per island in (time, seq) order:
+Rules, per segment in (time, seq) order:
 - an ``entry`` opens a journey and owns itself (gap 0, 0 candidates);
 - any other event may join an open journey whose last accepted time t has
   ts - t <= window, the window being the exit window for type ``exit`` and the
@@ -34,7 +34,7 @@ MATCH_COLUMNS = [
 def match_batches(batches: Iterator[pa.RecordBatch], exit_us: int) -> Iterator[pa.RecordBatch]:
     """Append journey_key, gap_s and candidates to sorted event batches.
 
-    Input columns used: run_linger_us, island, ts_us, kind, event_id; all input
+    Input columns used: run_linger_us, segment, ts_us, kind, event_id; all input
     columns are passed through unchanged.
     """
     current = None
@@ -42,7 +42,7 @@ def match_batches(batches: Iterator[pa.RecordBatch], exit_us: int) -> Iterator[p
     for batch in batches:
         n = batch.num_rows
         lingers = batch.column("run_linger_us").to_pylist()
-        islands = batch.column("island").to_pylist()
+        segments = batch.column("segment").to_pylist()
         times = batch.column("ts_us").to_pylist()
         kinds = batch.column("kind").to_pylist()
         ids = batch.column("event_id").to_pylist()
@@ -50,7 +50,7 @@ def match_batches(batches: Iterator[pa.RecordBatch], exit_us: int) -> Iterator[p
         gaps: list[float | None] = [None] * n
         cands = [0] * n
         for i in range(n):
-            run = (lingers[i], islands[i])
+            run = (lingers[i], segments[i])
             if run != current:
                 current = run
                 open_journeys = []

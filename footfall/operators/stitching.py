@@ -7,17 +7,16 @@ within its window (see :mod:`footfall.operators.matcher`).
 
 Physical plan:
 
-1. **Islands.** No match can cross a silence longer than max(linger, exit) in a
-   bucket, so each bucket splits into independent islands. Silences are found with
-   a ``lag`` window per (bucket, time slot) plus the previous slot's last time, and
-   island ids are carried across slots through a small per-slot table; no window
-   ever spans a whole bucket's history.
-2. **Matching.** Events are hash-partitioned by island, sorted within partitions,
+1. **Segments.** No match can cross a silence longer than max(linger, exit) in a
+   bucket, so each bucket splits into independent segments at such silences.
+   They are found from a small per-(bucket, time slot) aggregate of first and last
+   times; no window ever runs over the events of a whole bucket.
+2. **Matching.** Events are hash-partitioned by segment, sorted within partitions,
    and matched by one streaming pass in ``mapInArrow``.
 3. **Journeys.** Visits, paths, gaps and confidence are windows and aggregates
    over ``journey_key``; close reasons use each scope's last sweep time.
 
-Several linger windows can be stitched in one job (``lingers``): islands are cut
+Several linger windows can be stitched in one job (``lingers``): segments are cut
 once with the widest window and each window becomes a run column.
 """
 
@@ -49,42 +48,42 @@ def event_kind(event_type: F.Column) -> F.Column:
     )
 
 
-def with_islands(clean: DataFrame, params: StitchParams, by: Sequence[str] = ("store_id",), widest_s: float | None = None) -> DataFrame:
-    """Clean detections with ``ts_us`` and ``island``: the seq of the island's first event.
+def with_segments(
+    clean: DataFrame, params: StitchParams, by: Sequence[str] = ("store_id",), widest_s: float | None = None
+) -> DataFrame:
+    """Clean detections with ``ts_us`` and ``segment``, a unit of independent matching.
+
+    Time is cut into slots of ``params.segment_slot_s`` (at least the widest window).
+    Per bucket, a segment is a maximal run of consecutive non-empty slots in which
+    each slot's first event is at most ``widest_s`` after the previous slot's last
+    event. At a segment's first event every journey of the bucket has been idle
+    longer than any window, so segments can be matched independently and exactly.
 
-    An event starts an island when its bucket's previous event, in (timestamp, seq)
-    order, is more than ``widest_s`` seconds earlier, or when there is none.
+    Only a per-slot aggregate (one row per bucket and slot) is windowed; events are
+    joined back to their slot's segment. ``segment`` is the largest seq of the
+    segment's first slot, unique across all buckets.
     """
     bucket = [*by, *BUCKET]
     widest_us = int(round((widest_s if widest_s is not None else params.widest_s) * US))
-    slot_us = int(round(max(params.island_slot_s, widest_us / US) * US))
+    slot_us = int(round(max(params.segment_slot_s, widest_us / US) * US))
     ev = clean.withColumn("ts_us", F.unix_micros("timestamp")).withColumn(
         "slot", F.floor(F.col("ts_us") / F.lit(slot_us)).cast("long")
     )
-    slot_last = ev.groupBy(*bucket, "slot").agg(F.max("ts_us").alias("slot_last"))
-    previous = slot_last.select(*bucket, (F.col("slot") + 1).alias("slot"), F.col("slot_last").alias("prev_slot_last"))
-    ev = join_null_safe(ev, previous, [*bucket, "slot"], "left")
-    in_slot = Window.partitionBy(*bucket, "slot").orderBy("ts_us", "seq")
-    prev_us = F.coalesce(F.lag("ts_us").over(in_slot), F.col("prev_slot_last"))
-    ev = ev.withColumn("is_start", prev_us.isNull() | (F.col("ts_us") - prev_us > F.lit(widest_us)))
-    ev = ev.withColumn(
-        "start_in_slot",
-        F.last(F.when(F.col("is_start"), F.col("seq")), ignorenulls=True).over(
-            in_slot.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        ),
+    slots = ev.groupBy(*bucket, "slot").agg(
+        F.min("ts_us").alias("first_us"), F.max("ts_us").alias("last_us"), F.max("seq").alias("slot_id")
     )
+    in_bucket = Window.partitionBy(*bucket).orderBy("slot")
     starts = (
-        ev.filter("is_start")
-        .groupBy(*bucket, "slot")
-        .agg(F.max_by("seq", F.struct("ts_us", "seq")).alias("slot_start"))
+        F.lag("slot").over(in_bucket).isNull()
+        | (F.lag("slot").over(in_bucket) != F.col("slot") - 1)
+        | (F.col("first_us") - F.lag("last_us").over(in_bucket) > F.lit(widest_us))
     )
-    slots = join_null_safe(slot_last.select(*bucket, "slot"), starts, [*bucket, "slot"], "left")
-    earlier = Window.partitionBy(*bucket).orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)
-    carry = slots.select(*bucket, "slot", F.last("slot_start", ignorenulls=True).over(earlier).alias("carry_in"))
-    ev = join_null_safe(ev, carry, [*bucket, "slot"], "left")
-    return ev.withColumn("island", F.coalesce("start_in_slot", "carry_in")).drop(
-        "slot", "prev_slot_last", "is_start", "start_in_slot", "carry_in"
+    slots = slots.withColumn("starts", starts)
+    segment = F.last(F.when(F.col("starts"), F.col("slot_id")), ignorenulls=True).over(
+        in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
+    segments = slots.select(*bucket, "slot", segment.alias("segment"))
+    return join_null_safe(ev, segments, [*bucket, "slot"], "left").drop("slot")
 
 
 def assign_events(
@@ -102,7 +101,7 @@ def assign_events(
     """
     windows = [float(x) for x in (lingers if lingers is not None else [params.linger_s])]
     widest_s = max([params.exit_s, *windows])
-    ev = with_islands(clean, params, by, widest_s).withColumn("kind", event_kind(F.col("event_type")))
+    ev = with_segments(clean, params, by, widest_s).withColumn("kind", event_kind(F.col("event_type")))
     if len(windows) == 1:
         ev = ev.withColumn("linger_window", F.lit(windows[0]))
     else:
@@ -118,7 +117,7 @@ def assign_events(
         *BUCKET,
         "seq",
         "ts_us",
-        "island",
+        "segment",
         "kind",
         "linger_window",
         "run_linger_us",
@@ -133,7 +132,7 @@ def assign_events(
             T.StructField("candidates", T.LongType()),
         ]
     )
-    ordered = ev.repartition("run_linger_us", "island").sortWithinPartitions("run_linger_us", "island", "ts_us", "seq")
+    ordered = ev.repartition("run_linger_us", "segment").sortWithinPartitions("run_linger_us", "segment", "ts_us", "seq")
     exit_us = int(round(params.exit_s * US))
     return ordered.mapInArrow(partial(match_batches, exit_us=exit_us), out_schema)
 

@@ -14,8 +14,9 @@ class StitchParams:
     stale_s: idle time after which a periodic sweep closes a journey as stale.
     sweep_every: a store sweeps after every event whose 0-based index is a multiple of this.
     low_ratio, medium_gap_s: confidence is low above low_ratio x linger_s, medium from medium_gap_s.
-    island_slot_s: time slot used to find silences between islands; must be at least
-        max(linger_s, exit_s). Smaller slots mean smaller window partitions.
+    segment_slot_s: time slot used to cut buckets into independently matched
+        segments; at least max(linger_s, exit_s). Smaller slots give smaller
+        segments and a larger per-slot table.
     id_slot_s: time slot used to number journeys globally without one big sort.
     """
 
@@ -25,7 +26,7 @@ class StitchParams:
     sweep_every: int = 500
     low_ratio: float = 0.8
     medium_gap_s: float = 300.0
-    island_slot_s: float = 3600.0
+    segment_slot_s: float = 1200.0
     id_slot_s: float = 60.0
 
     def __post_init__(self) -> None:
@@ -34,8 +35,8 @@ class StitchParams:
             raise ValueError(
                 "stale_s must be at least max(linger_s, exit_s); otherwise a sweep could change matches"
             )
-        if self.island_slot_s < widest:
-            raise ValueError("island_slot_s must be at least max(linger_s, exit_s)")
+        if self.segment_slot_s < widest:
+            raise ValueError("segment_slot_s must be at least max(linger_s, exit_s)")
         if self.sweep_every < 1:
             raise ValueError("sweep_every must be positive")
 
@@ -51,7 +52,7 @@ class StitchParams:
             sweep_every=self.sweep_every,
             low_ratio=self.low_ratio,
             medium_gap_s=self.medium_gap_s,
-            island_slot_s=max(self.island_slot_s, linger_s, self.exit_s),
+            segment_slot_s=max(self.segment_slot_s, linger_s, self.exit_s),
             id_slot_s=self.id_slot_s,
         )
 
