@@ -26,14 +26,20 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from footfall.functions import join_null_safe, week_start
+from footfall.operators import matcher
 from footfall.operators.matcher import ENTRY, EXIT, OTHER, match_batches
 from footfall.params import StitchParams
 
+# The matcher runs in Python workers, which need not have this package installed:
+# ship its code with the task instead of a reference to an importable module.
+cloudpickle.register_pickle_by_value(matcher)
+
 US = 1_000_000
 BUCKET = ("gender", "age_range")
 
