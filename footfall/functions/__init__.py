@@ -1,6 +1,7 @@
 """Column helpers built only from Spark's built-in functions (JVM side, codegen friendly)."""
 
 from footfall.functions.columns import (
+    exact_mean,
     fixed_text,
     join_null_safe,
     micros,
@@ -12,6 +13,7 @@ from footfall.functions.columns import (
 from footfall.functions.text import NUMBER_PATTERN, ascii_digits, word_bounded
 
 __all__ = [
+    "exact_mean",
     "NUMBER_PATTERN",
     "ascii_digits",
     "fixed_text",

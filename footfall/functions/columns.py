@@ -37,6 +37,18 @@ def shortest_decimal_text(col: Column | str, max_digits: int = 2) -> Column:
     return F.when(c.isNotNull(), out)
 
 
+def exact_mean(col: Column | str) -> Column:
+    """Mean of a double column that does not depend on row order or partitioning.
+
+    Values are summed exactly as DECIMAL(38,18), the sum is rounded once to the
+    nearest double (as ``math.fsum`` does), then divided by the count of non-null
+    values. A plain ``avg`` adds in arrival order, so a mean that is a decimal tie
+    (60.05) could round either way from one run to the next.
+    """
+    c = F.col(col) if isinstance(col, str) else col
+    return F.sum(c.cast("decimal(38,18)")).cast("double") / F.count(c)
+
+
 def micros(col: Column | str) -> Column:
     """Microseconds since the epoch of a timestamp column (exact, unlike unix_timestamp)."""
     return F.unix_micros(F.col(col) if isinstance(col, str) else col)

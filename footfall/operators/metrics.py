@@ -16,7 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.functions import round_half_even, week_start
+from footfall.functions import exact_mean, round_half_even, week_start
+from footfall.operators.stitching import JOURNEYS_SQL
 
 US = 1_000_000.0
 
@@ -121,7 +122,7 @@ def by_zone(clean: DataFrame, by: Sequence[str] = ("store_id",)) -> DataFrame:
     scope = scope_of(by)
     z = events_by_week(clean).groupBy(*scope, "zone_id").agg(
         F.count_if(F.col("event_type") == "entry").alias("entries"),
-        F.avg(F.when(F.col("event_type") == "linger", F.col("duration_s"))).alias("dwell"),
+        exact_mean(F.when(F.col("event_type") == "linger", F.col("duration_s"))).alias("dwell"),
     )
     z = z.filter(F.col("entries") > 0)
     share = F.col("entries") / F.sum("entries").over(Window.partitionBy(*scope)) * F.lit(100.0)
@@ -255,3 +256,133 @@ def metrics_document(clean: DataFrame, journeys: DataFrame, by: Sequence[str] =
     for name in ("by_day", "by_hour", "by_zone", "by_demographic", "top_sequences"):
         doc = doc.withColumn(name, F.coalesce(F.col(name), F.array().cast(doc.schema[name].dataType)))
     return doc.select(*scope, "period", "volume", "by_day", "by_hour", "by_zone", "by_demographic", "top_sequences")
+
+
+# The same tables stated in DuckDB SQL over the raw detections table; tests compare the
+# Spark jobs with them. METRICS_SQL extends the WITH prefix of journeys.sql with one CTE
+# per flat metrics table.
+METRICS_SQL = JOURNEYS_SQL + """,
+hourly AS (
+  SELECT store_id, week_start, CAST(entry_ts AS DATE) AS date, hour(entry_ts)::INTEGER AS hour, count(*) AS n,
+         sum(epoch_us(exit_ts) - epoch_us(entry_ts)) AS sum_us
+  FROM journeys GROUP BY ALL
+),
+period AS (
+  SELECT store_id, week_start, CAST(min(entry_ts) AS DATE) AS start, CAST(max(exit_ts) AS DATE) AS "end",
+         (CAST(max(exit_ts) AS DATE) - CAST(min(entry_ts) AS DATE) + 1)::BIGINT AS days
+  FROM journeys GROUP BY ALL
+),
+volume AS (
+  SELECT coalesce(e.store_id, j.store_id) AS store_id, coalesce(e.week_start, j.week_start) AS week_start,
+         coalesce(e.n, 0)::BIGINT AS total_events, coalesce(j.n, 0)::BIGINT AS total_journeys,
+         coalesce(j.c, 0)::BIGINT AS completed_journeys,
+         CASE WHEN coalesce(j.n, 0) > 0 THEN printf('%.4f', j.c / j.n)::DOUBLE ELSE 0.0 END AS completion_rate
+  FROM (SELECT store_id, week_start, count(*) AS n FROM weekly_events GROUP BY ALL) e
+  FULL JOIN (SELECT store_id, week_start, count(*) AS n, count(*) FILTER (WHERE completed) AS c
+             FROM journeys GROUP BY ALL) j
+    ON e.store_id = j.store_id AND e.week_start = j.week_start
+),
+daily_peak_hour AS (
+  SELECT store_id, date, hour AS peak_hour, n::BIGINT AS journeys
+  FROM (SELECT store_id, date, hour, sum(n) AS n FROM hourly GROUP BY ALL)
+  QUALIFY row_number() OVER (PARTITION BY store_id, date ORDER BY n DESC, hour) = 1
+),
+by_day AS (
+  SELECT h.store_id, h.week_start, h.date, sum(h.n)::BIGINT AS journeys,
+         printf('%.1f', sum(h.sum_us) / sum(h.n) / 1e6)::DOUBLE AS avg_duration_s, any_value(p.peak_hour) AS peak_hour
+  FROM hourly h JOIN daily_peak_hour p ON p.store_id = h.store_id AND p.date = h.date
+  GROUP BY h.store_id, h.week_start, h.date
+),
+by_hour AS (
+  SELECT store_id, week_start, hour(entry_ts)::INTEGER AS hour, count(*)::BIGINT AS journey_count
+  FROM journeys GROUP BY ALL
+),
+by_zone AS (
+  SELECT store_id, week_start, zone_id, entries::BIGINT AS entries,
+         coalesce(printf('%.1f', dwell)::DOUBLE, 0.0) AS avg_dwell_s,
+         printf('%.2f', entries / sum(entries) OVER (PARTITION BY store_id, week_start) * 100.0)::DOUBLE AS share_pct
+  FROM (SELECT store_id, week_start, zone_id, count(*) FILTER (WHERE event_type = 'entry') AS entries,
+               sum(duration_s::VARCHAR::DECIMAL(38,18)) FILTER (WHERE event_type = 'linger')::VARCHAR::DOUBLE
+                 / count(duration_s) FILTER (WHERE event_type = 'linger') AS dwell
+        FROM weekly_events GROUP BY ALL)
+  WHERE entries > 0
+),
+by_demographic AS (
+  SELECT store_id, week_start, gender, age_range, count(*)::BIGINT AS journeys,
+         printf('%.1f', sum(epoch_us(exit_ts) - epoch_us(entry_ts)) / count(*) / 1e6)::DOUBLE AS avg_duration_s
+  FROM journeys WHERE gender IS NOT NULL AND age_range IS NOT NULL GROUP BY ALL
+),
+path_counts AS (
+  SELECT store_id, week_start, num_zone_visits, zone_sequence AS sequence, count(*)::BIGINT AS count
+  FROM journeys GROUP BY ALL
+),
+top_sequences AS (
+  SELECT store_id, week_start, rank::INTEGER AS rank, sequence, count
+  FROM (SELECT *, row_number() OVER (PARTITION BY store_id, week_start ORDER BY count DESC, sequence) AS rank
+        FROM (SELECT store_id, week_start, sequence, sum(count)::BIGINT AS count
+              FROM path_counts GROUP BY store_id, week_start, sequence))
+  WHERE rank <= 10
+)
+"""
+
+PERIOD_SQL = METRICS_SQL + "SELECT store_id, week_start, start, \"end\", days FROM period"
+
+VOLUME_SQL = METRICS_SQL + """
+SELECT store_id, week_start, total_events, total_journeys, completed_journeys, completion_rate FROM volume
+"""
+
+DAILY_PEAK_HOUR_SQL = METRICS_SQL + "SELECT store_id, date, peak_hour, journeys FROM daily_peak_hour"
+
+BY_DAY_SQL = METRICS_SQL + "SELECT store_id, week_start, date, journeys, avg_duration_s, peak_hour FROM by_day"
+
+BY_HOUR_SQL = METRICS_SQL + "SELECT store_id, week_start, hour, journey_count FROM by_hour"
+
+BY_ZONE_SQL = METRICS_SQL + "SELECT store_id, week_start, zone_id, entries, avg_dwell_s, share_pct FROM by_zone"
+
+BY_DEMOGRAPHIC_SQL = METRICS_SQL + """
+SELECT store_id, week_start, gender, age_range, journeys, avg_duration_s FROM by_demographic
+"""
+
+TOP_SEQUENCES_SQL = METRICS_SQL + "SELECT store_id, week_start, rank, sequence, count FROM top_sequences"
+
+TOP_PATHS_BY_LENGTH_SQL = METRICS_SQL + """
+SELECT store_id, week_start, num_zone_visits AS path_length, rank::INTEGER AS rank, sequence, count
+FROM (SELECT *, row_number() OVER (PARTITION BY store_id, week_start, num_zone_visits
+                                   ORDER BY count DESC, sequence) AS rank
+      FROM path_counts WHERE num_zone_visits BETWEEN 2 AND 4)
+WHERE rank <= 10
+"""
+
+WEEKDAY_HOUR_PEAK_SQL = METRICS_SQL + """
+SELECT store_id, weekday, hour, journeys, weeks, journeys / weeks AS avg_per_week
+FROM (SELECT store_id, isodow(entry_ts)::INTEGER AS weekday, hour(entry_ts)::INTEGER AS hour,
+             count(*)::BIGINT AS journeys, count(DISTINCT week_start)::BIGINT AS weeks
+      FROM journeys GROUP BY ALL)
+QUALIFY row_number() OVER (PARTITION BY store_id ORDER BY journeys DESC, weekday, hour) = 1
+"""
+
+CLOSE_REASON_MIX_SQL = METRICS_SQL + """
+SELECT store_id, week_start, close_reason, count(*)::BIGINT AS journeys,
+       count(*) / sum(count(*)) OVER (PARTITION BY store_id, week_start) * 100.0 AS share_pct
+FROM journeys GROUP BY store_id, week_start, close_reason
+"""
+
+CONFIDENCE_MIX_SQL = METRICS_SQL + """
+SELECT store_id, week_start, stitch_confidence, count(*)::BIGINT AS journeys,
+       count(*) / sum(count(*)) OVER (PARTITION BY store_id, week_start) * 100.0 AS share_pct,
+       median(max_gap_s) AS median_max_gap_s
+FROM journeys GROUP BY store_id, week_start, stitch_confidence
+"""
+
+ZONE_DEMOGRAPHIC_SKEW_SQL = METRICS_SQL + """
+SELECT store_id, week_start, zone_id, gender, age_range, entries,
+       entries / sum(entries) OVER (PARTITION BY store_id, week_start, zone_id) * 100.0 AS zone_share_pct,
+       sum(entries) OVER (PARTITION BY store_id, week_start, gender, age_range)
+         / sum(entries) OVER (PARTITION BY store_id, week_start) * 100.0 AS store_share_pct,
+       entries / sum(entries) OVER (PARTITION BY store_id, week_start, zone_id) * 100.0
+         - sum(entries) OVER (PARTITION BY store_id, week_start, gender, age_range)
+         / sum(entries) OVER (PARTITION BY store_id, week_start) * 100.0 AS delta_pp
+FROM (SELECT store_id, week_start, zone_id, gender, age_range, count(*)::BIGINT AS entries
+      FROM weekly_events
+      WHERE event_type = 'entry' AND gender IS NOT NULL AND age_range IS NOT NULL GROUP BY ALL)
+"""

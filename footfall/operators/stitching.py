@@ -25,6 +25,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
+from pathlib import Path
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
@@ -352,3 +353,44 @@ def stitch(
         week_start(F.timestamp_micros("entry_us")).alias("week_start"),
     )
     return Stitched(clean=clean, assignments=assignments, journeys=journeys, params=params, by=by)
+
+
+# The same results stated in DuckDB SQL over the raw detections table (see journeys.sql);
+# tests compare the Spark jobs with them.
+JOURNEYS_SQL = (Path(__file__).with_name("journeys.sql")).read_text()
+
+ASSIGN_EVENTS_SQL = JOURNEYS_SQL + """
+SELECT store_id, event_id, journey_key, gap_s, candidates FROM assignments
+"""
+
+ORPHAN_EVENTS_SQL = JOURNEYS_SQL + """
+SELECT event_id, store_id, timestamp, zone_id, event_type, gender, age_range, seq
+FROM assignments WHERE journey_key IS NULL
+"""
+
+ZONE_VISITS_SQL = JOURNEYS_SQL + """
+SELECT store_id, journey_key, visit_no, zone_id, enter_ts, exit_ts, dwell_s, linger_events FROM visits
+"""
+
+SILENT_VISITS_SQL = JOURNEYS_SQL + """
+SELECT store_id, journey_key, visit_no, zone_id, enter_ts, exit_ts, dwell_s
+FROM visits WHERE dwell_s >= 300 AND linger_events = 0
+"""
+
+CLOSE_REASONS_SQL = JOURNEYS_SQL + """
+SELECT store_id, journey_key, exit_ts AS last_ts, close_reason FROM journeys
+"""
+
+STITCH_CONFIDENCE_SQL = JOURNEYS_SQL + """
+SELECT store_id, journey_key, max_gap_s, congested, stitch_confidence FROM journeys
+"""
+
+JOURNEY_IDS_SQL = JOURNEYS_SQL + """
+SELECT event_id, store_id, rank::BIGINT AS rank, printf('J%06d', rank) AS journey_id FROM entry_ranks
+"""
+
+STITCH_JOURNEYS_SQL = JOURNEYS_SQL + """
+SELECT store_id, journey_id, gender, age_range, entry_ts, exit_ts, duration_s_total, zone_sequence, num_events,
+       num_zone_visits, completed, close_reason, stitch_confidence, max_gap_s
+FROM journeys
+"""
