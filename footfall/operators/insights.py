@@ -13,8 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.functions import fixed_text, round_half_even, shortest_decimal_text
-from footfall.operators.metrics import scope_of
+from footfall.functions import exact_mean, fixed_text, round_half_even, shortest_decimal_text
+from footfall.operators.metrics import METRICS_SQL, scope_of
 from footfall.params import InsightParams
 from footfall.schemas import EVIDENCE
 
@@ -96,7 +96,7 @@ def insight_sticky_zone(by_zone: DataFrame, by: Sequence[str] = ("store_id",)) -
     """Zone with the highest mean dwell, when above the unweighted mean of all zones' dwells."""
     scope = scope_of(by)
     best = F.min_by(F.struct("zone_id", "avg_dwell_s"), F.struct(-F.col("avg_dwell_s"), F.col("zone_id")))
-    s = by_zone.groupBy(*scope).agg(best.alias("z"), F.avg("avg_dwell_s").alias("mean"))
+    s = by_zone.groupBy(*scope).agg(best.alias("z"), exact_mean("avg_dwell_s").alias("mean"))
     s = s.filter(F.col("z.avg_dwell_s") > F.col("mean"))
     zone, dwell = F.col("z.zone_id"), F.col("z.avg_dwell_s")
     headline = F.format_string(
@@ -258,3 +258,80 @@ def audit_metric_refs(insights: DataFrame, metrics: DataFrame, by: Sequence[str]
         .select(*scope, "id", F.col("position").cast("int").alias("position"), "path",
                 (whole_block | F.col("value").isNotNull()).alias("resolved"), "value")
     )
+
+
+# The same rules stated in DuckDB SQL over the raw tables (rules read the rounded metrics);
+# tests compare the Spark jobs with them.
+INSIGHT_PEAK_HOUR_SQL = METRICS_SQL + """
+SELECT store_id, week_start, 'I001' AS id, 'peak_hour' AS type,
+       printf('Hour %02d:00 is the busiest hour (%d journeys vs weekly avg %s)', hour, journey_count,
+              printf('%.0f', mean)) AS headline,
+       hour, journey_count AS journeys, printf('%.1f', mean)::DOUBLE AS weekly_avg,
+       ['by_hour[' || hour || '].journey_count', 'volume.total_journeys'] AS metric_refs, 'high' AS confidence
+FROM (SELECT *, avg(journey_count) OVER (PARTITION BY store_id, week_start) AS mean FROM by_hour
+      QUALIFY row_number() OVER (PARTITION BY store_id, week_start ORDER BY journey_count DESC, hour) = 1)
+WHERE journey_count >= 2.0 * mean
+"""
+
+INSIGHT_QUIET_HOUR_SQL = METRICS_SQL + """
+SELECT store_id, week_start, 'I002' AS id, 'quiet_hour' AS type,
+       printf('Hour %02d:00 is the quietest hour (%d journeys)', hour, journey_count) AS headline,
+       hour, journey_count AS journeys, ['by_hour[' || hour || '].journey_count'] AS metric_refs, 'high' AS confidence
+FROM by_hour
+QUALIFY row_number() OVER (PARTITION BY store_id, week_start ORDER BY journey_count, hour) = 1
+"""
+
+INSIGHT_HOT_ZONE_SQL = METRICS_SQL + """
+SELECT store_id, week_start, 'I003' AS id, 'hot_zone' AS type,
+       printf('Zone %s has the most entries (%d, %s%% of total)', zone_id, entries, share_pct::VARCHAR) AS headline,
+       zone_id, entries AS journeys, share_pct,
+       ['by_zone[' || zone_id || '].entries', 'by_zone[' || zone_id || '].share_pct'] AS metric_refs,
+       'high' AS confidence
+FROM by_zone
+QUALIFY row_number() OVER (PARTITION BY store_id, week_start ORDER BY entries DESC, zone_id) = 1
+"""
+
+INSIGHT_STICKY_ZONE_SQL = METRICS_SQL + """
+SELECT store_id, week_start, 'I004' AS id, 'sticky_zone' AS type,
+       printf('Zone %s has the highest avg dwell (%ss vs network avg %ss)', zone_id, printf('%.0f', avg_dwell_s),
+              printf('%.0f', mean)) AS headline,
+       zone_id, avg_dwell_s, printf('%.1f', mean)::DOUBLE AS weekly_avg,
+       ['by_zone[' || zone_id || '].avg_dwell_s'] AS metric_refs, 'medium' AS confidence
+FROM (SELECT *, (sum(avg_dwell_s::VARCHAR::DECIMAL(38,18)) OVER s)::VARCHAR::DOUBLE / count(*) OVER s AS mean
+      FROM by_zone WINDOW s AS (PARTITION BY store_id, week_start)
+      QUALIFY row_number() OVER (PARTITION BY store_id, week_start ORDER BY avg_dwell_s DESC, zone_id) = 1)
+WHERE avg_dwell_s > mean
+"""
+
+INSIGHT_BOUNCE_ZONE_SQL = METRICS_SQL + """
+SELECT store_id, week_start, 'I005' AS id, 'bounce_zone' AS type,
+       printf('Zone %s has high traffic (%d entries) but very low dwell (%ss) — possible layout or signage issue',
+              zone_id, entries, printf('%.0f', avg_dwell_s)) AS headline,
+       zone_id, entries AS journeys, avg_dwell_s,
+       ['by_zone[' || zone_id || '].entries', 'by_zone[' || zone_id || '].avg_dwell_s'] AS metric_refs,
+       'medium' AS confidence
+FROM (SELECT *, avg(entries) OVER (PARTITION BY store_id, week_start) AS mean_entries FROM by_zone)
+WHERE avg_dwell_s < 30 AND entries > mean_entries
+QUALIFY row_number() OVER (PARTITION BY store_id, week_start ORDER BY entries DESC, zone_id) = 1
+"""
+
+INSIGHT_DEMOGRAPHIC_SKEW_SQL = METRICS_SQL + """
+SELECT store_id, week_start, 'I006' AS id, 'demographic_skew' AS type,
+       printf('%s / %s accounts for %s%% of journeys (expected ~%s%%)', gender, age_range, printf('%.1f', share),
+              printf('%.1f', expected)) AS headline,
+       gender, age_range, journeys, printf('%.1f', share)::DOUBLE AS share_pct,
+       printf('%.1f', delta)::DOUBLE AS delta_pp, ['by_demographic', 'volume.total_journeys'] AS metric_refs,
+       'high' AS confidence
+FROM (SELECT *, abs(share - expected) AS delta
+      FROM (SELECT *, journeys / sum(journeys) OVER s * 100.0 AS share, 100.0 / count(*) OVER s AS expected
+            FROM by_demographic WINDOW s AS (PARTITION BY store_id, week_start)))
+WHERE delta >= 15.0
+QUALIFY row_number() OVER (PARTITION BY store_id, week_start ORDER BY gender, age_range) = 1
+"""
+
+INSIGHT_COMMON_PATH_SQL = METRICS_SQL + """
+SELECT store_id, week_start, 'I007' AS id, 'common_path' AS type,
+       printf('Most common journey path is ''%s'' (%d occurrences)', sequence, count) AS headline,
+       sequence, count, ['top_sequences[0].sequence', 'top_sequences[0].count'] AS metric_refs, 'high' AS confidence
+FROM top_sequences WHERE rank = 1
+"""

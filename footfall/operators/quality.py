@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions import round_half_even, seconds_between
-from footfall.operators.metrics import events_by_week, scope_of
+from footfall.operators.metrics import METRICS_SQL, events_by_week, scope_of
 from footfall.params import QualityParams, StitchParams, SweepParams
 
 
@@ -239,3 +239,130 @@ def sensitivity_summary(journeys: DataFrame, by: Sequence[str] = ("store_id",),
         _pct(F.col("low"), F.col("total_journeys")).alias("low_confidence_pct"),
         (F.col("total_journeys") - base).alias("delta_journeys_vs_base"),
     )
+
+
+# The same scores stated in DuckDB SQL over the raw tables; tests compare the Spark jobs with them.
+CONSISTENCY_SQL = METRICS_SQL + """
+SELECT store_id, week_start, consistent_journeys, total_journeys,
+       CASE WHEN total_journeys > 0 THEN printf('%.2f', consistent_journeys / total_journeys * 100.0)::DOUBLE
+            ELSE 0.0 END AS pct
+FROM (SELECT store_id, week_start,
+             count(*) FILTER (WHERE entry_ts <= exit_ts AND duration_s_total >= 0
+                              AND abs(duration_s_total - (epoch_us(exit_ts) - epoch_us(entry_ts)) / 1e6) < 1)::BIGINT
+               AS consistent_journeys,
+             count(*)::BIGINT AS total_journeys
+      FROM journeys GROUP BY store_id, week_start)
+"""
+
+COVERAGE_SQL = METRICS_SQL + """
+SELECT coalesce(e.store_id, j.store_id) AS store_id, coalesce(e.week_start, j.week_start) AS week_start,
+       coalesce(e.n, 0)::BIGINT AS total_events, coalesce(j.assigned, 0)::BIGINT AS events_assigned,
+       CASE WHEN coalesce(e.n, 0) > 0 THEN printf('%.2f', coalesce(j.assigned, 0) / e.n * 100.0)::DOUBLE
+            ELSE 0.0 END AS pct
+FROM (SELECT store_id, week_start, count(*) AS n FROM weekly_events GROUP BY ALL) e
+FULL JOIN (SELECT store_id, week_start, sum(num_events) AS assigned FROM journeys GROUP BY ALL) j
+  ON e.store_id = j.store_id AND e.week_start = j.week_start
+"""
+
+ENDPOINTS_SQL = METRICS_SQL + """,
+ends AS (
+  SELECT store_id, week_start, completed, split_part(zone_sequence, '>', 1) AS first_zone,
+         string_split(zone_sequence, '>')[-1] AS last_zone
+  FROM journeys
+),
+first_modes AS (
+  SELECT store_id, week_start, first_zone AS zone
+  FROM (SELECT store_id, week_start, first_zone, count(*) AS n FROM ends
+        WHERE first_zone IS NOT NULL AND first_zone <> '' GROUP BY ALL)
+  QUALIFY row_number() OVER (PARTITION BY store_id, week_start ORDER BY n DESC, first_zone) = 1
+),
+last_modes AS (
+  SELECT store_id, week_start, last_zone AS zone
+  FROM (SELECT store_id, week_start, last_zone, count(*) AS n FROM ends
+        WHERE completed AND last_zone IS NOT NULL AND last_zone <> '' GROUP BY ALL)
+  QUALIFY row_number() OVER (PARTITION BY store_id, week_start ORDER BY n DESC, last_zone) = 1
+),
+endpoints AS (
+  SELECT s.store_id, s.week_start, coalesce(st.entry_zone, f.zone) AS zone_entry,
+         coalesce(st.checkout_zone, l.zone) AS zone_checkout
+  FROM (SELECT DISTINCT store_id, week_start FROM journeys) s
+  LEFT JOIN first_modes f ON f.store_id = s.store_id AND f.week_start = s.week_start
+  LEFT JOIN last_modes l ON l.store_id = s.store_id AND l.week_start = s.week_start
+  LEFT JOIN stores st ON st.store_id = s.store_id
+)
+"""
+
+INFER_ENDPOINTS_SQL = ENDPOINTS_SQL + "SELECT store_id, week_start, zone_entry, zone_checkout FROM endpoints"
+
+COMPLETENESS_SQL = ENDPOINTS_SQL + """
+SELECT store_id, week_start,
+       CASE WHEN unknown THEN 0 ELSE complete_journeys END::BIGINT AS complete_journeys,
+       total_journeys,
+       CASE WHEN unknown THEN 0.0 WHEN total_journeys > 0
+            THEN printf('%.2f', complete_journeys / total_journeys * 100.0)::DOUBLE ELSE 0.0 END AS pct,
+       zone_entry, zone_checkout,
+       CASE WHEN unknown THEN 'entry or checkout zone unknown' END AS note
+FROM (SELECT j.store_id, j.week_start,
+             count(*) FILTER (WHERE j.completed AND split_part(j.zone_sequence, '>', 1) = e.zone_entry
+                              AND string_split(j.zone_sequence, '>')[-1] = e.zone_checkout) AS complete_journeys,
+             count(*)::BIGINT AS total_journeys,
+             any_value(e.zone_entry) AS zone_entry, any_value(e.zone_checkout) AS zone_checkout,
+             any_value(e.zone_entry) IS NULL OR any_value(e.zone_checkout) IS NULL AS unknown
+      FROM journeys j JOIN endpoints e ON e.store_id = j.store_id AND e.week_start = j.week_start
+      GROUP BY j.store_id, j.week_start)
+"""
+
+_FLAGS = """
+SELECT *, low_confidence OR non_positive OR big_gap OR few_events AS anomalous
+FROM (SELECT *, coalesce(stitch_confidence = 'low', false) AS low_confidence,
+             coalesce(duration_s_total <= 0, false) AS non_positive,
+             coalesce(max_gap_s >= 1620, false) AS big_gap,
+             coalesce(num_events < 2, false) AS few_events
+      FROM {source})
+"""
+
+FLAG_ANOMALIES_SQL = METRICS_SQL + """
+SELECT journey_id, store_id, low_confidence, non_positive, big_gap, few_events, anomalous
+FROM (""" + _FLAGS.format(source="journeys") + ")"
+
+ANOMALY_RATE_SQL = METRICS_SQL + """
+SELECT store_id, week_start, anomalous_journeys, total_journeys,
+       CASE WHEN total_journeys > 0 THEN printf('%.2f', anomalous_journeys / total_journeys * 100.0)::DOUBLE
+            ELSE 0.0 END AS pct,
+       ['stitch_confidence == ''low''', 'duration_s_total <= 0', 'max_gap_s >= 1620s (90% of stale_timeout)',
+        'num_events < 2'] AS rules_applied
+FROM (SELECT store_id, week_start, count(*) FILTER (WHERE anomalous)::BIGINT AS anomalous_journeys,
+             count(*)::BIGINT AS total_journeys
+      FROM (""" + _FLAGS.format(source="journeys") + """) GROUP BY store_id, week_start)
+"""
+
+IMPORT_PAST_JOURNEYS_SQL = """
+WITH typed AS (
+  SELECT DISTINCT run_id, journey_id, store_id, gender, age_range,
+         TRY_CAST(entry_ts AS TIMESTAMPTZ) AS entry_ts, TRY_CAST(exit_ts AS TIMESTAMPTZ) AS exit_ts,
+         duration_s_total, zone_sequence, num_events, num_zone_visits,
+         CASE completed WHEN 'True' THEN true WHEN 'False' THEN false END AS completed,
+         close_reason, stitch_confidence, max_gap_s
+  FROM past_journeys
+)
+SELECT *, NOT (exit_ts IS NULL OR duration_s_total IS NULL OR completed IS NULL
+               OR coalesce(exit_ts < entry_ts, false)) AS valid
+FROM typed
+"""
+
+PAST_JOURNEY_QUALITY_SQL = """
+WITH typed AS (
+  SELECT DISTINCT run_id, journey_id, store_id, TRY_CAST(entry_ts AS TIMESTAMPTZ) AS entry_ts,
+         TRY_CAST(exit_ts AS TIMESTAMPTZ) AS exit_ts, duration_s_total, num_events, stitch_confidence, max_gap_s
+  FROM past_journeys
+), flagged AS (""" + _FLAGS.format(source="typed") + """)
+SELECT run_id, store_id, total_journeys, consistent_journeys,
+       printf('%.2f', consistent_journeys / total_journeys * 100.0)::DOUBLE AS consistency_pct,
+       anomalous_journeys, printf('%.2f', anomalous_journeys / total_journeys * 100.0)::DOUBLE AS anomaly_pct
+FROM (SELECT run_id, store_id, count(*)::BIGINT AS total_journeys,
+             count(*) FILTER (WHERE entry_ts <= exit_ts AND duration_s_total >= 0
+                              AND abs(duration_s_total - (epoch_us(exit_ts) - epoch_us(entry_ts)) / 1e6) < 1)::BIGINT
+               AS consistent_journeys,
+             count(*) FILTER (WHERE anomalous)::BIGINT AS anomalous_journeys
+      FROM flagged GROUP BY run_id, store_id)
+"""
