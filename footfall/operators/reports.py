@@ -262,13 +262,20 @@ def prompt_data(metrics: DataFrame, insights: DataFrame) -> DataFrame:
     return doc.select(*SCOPE, F.to_json(payload, {"ignoreNullFields": "true"}).alias("data_json"))
 
 
+# Templates are prompt texts, one per variant; up to this many are sent whole to every task.
+BROADCAST_TEMPLATES_MAX = 1000
+
+
 def prepare_report_prompts(metrics: DataFrame, insights: DataFrame, templates: DataFrame) -> DataFrame:
     """Every template filled with each scope's data: every exact '{{DATA}}' is replaced.
 
-    Templates are a small fixed table, sent to every task.
+    The output has one row per scope and template by definition. Templates are
+    counted first: a table of at most ``BROADCAST_TEMPLATES_MAX`` rows is broadcast,
+    so scopes are never shuffled; a larger one is joined without a broadcast.
     """
     data = prompt_data(metrics, insights)
-    filled = data.join(F.broadcast(templates), how="cross")
+    small = templates.limit(BROADCAST_TEMPLATES_MAX + 1).count() <= BROADCAST_TEMPLATES_MAX
+    filled = data.join(F.broadcast(templates) if small else templates, how="cross")
     return filled.select(
         *SCOPE, "variant", "data_json", F.replace(F.col("template"), F.lit(SLOT), F.col("data_json")).alias("prompt")
     )

@@ -23,7 +23,7 @@ def _run(spark: SparkSession, data_dir: str, materialize: bool = True) -> Footfa
 # cleaning
 def clean_detections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean, typed, deduplicated detections that all later jobs read."""
-    return _run(spark, data_dir, materialize=False).clean
+    return _run(spark, data_dir, materialize=False).clean_lazy
 
 
 def quarantined_detections(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +79,7 @@ def stitch_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
 def journey_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Journey numbers J000001 onward in entry order across all stores."""
     run = _run(spark, data_dir, materialize=False)
-    return stitching.journey_ranks(run.clean, run.stitch_params, run.by)
+    return stitching.journey_ranks(run.clean_lazy, run.stitch_params, run.by)
 
 
 def stitch_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,7 +138,7 @@ def confidence_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def zone_demographic_skew(spark: SparkSession, data_dir: str) -> DataFrame:
-    return metrics.zone_demographic_skew(_run(spark, data_dir, materialize=False).clean)
+    return metrics.zone_demographic_skew(_run(spark, data_dir, materialize=False).clean_lazy)
 
 
 def weekly_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

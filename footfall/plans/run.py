@@ -2,10 +2,12 @@
 
 ``FootfallRun`` reads the input tables from ``data_dir`` and defines clean
 detections, journeys, metrics, insights and audits lazily. Tables that many
-outputs reuse (clean detections and journeys) are materialised with
-``checkpoint()`` into the shared folder named by ``spark.checkpoint.dir``, which
-cuts their lineage: a lost executor recomputes from the checkpoint, not from the
-raw feed, and the stitching pass runs once per run.
+outputs reuse are written once as Parquet into the shared folder named by
+``spark.checkpoint.dir`` and read back: clean detections (read by matching, the
+sweep times and the journey numbering) and, with ``materialize``, the journeys.
+Writing cuts their lineage, so a lost executor recomputes from the written table
+rather than from the raw feed, and readers prune columns and push filters into
+the scan.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ from pyspark.sql import functions as F
 from footfall.operators import cleaning, insights, metrics, quality, reports, stitching
 from footfall.params import InsightParams, QualityParams, StitchParams, SweepParams
 from footfall.schemas import JOURNEY_COLUMNS
-from footfall.session import configure, work_dir
+from footfall.session import configure, scratch_path
 from footfall.sources import tables
 
 
@@ -35,6 +37,7 @@ class FootfallRun:
         sweep_params: SweepParams = SweepParams(),
         by: tuple[str, ...] = ("store_id",),
         materialize: bool = True,
+        keep_clean: bool = True,
     ) -> None:
         self.spark = configure(spark)
         self.data_dir = data_dir
@@ -44,12 +47,13 @@ class FootfallRun:
         self.sweep_params = sweep_params
         self.by = tuple(by)
         self.materialize = materialize
+        self.keep_clean = keep_clean
 
-    def _keep(self, df: DataFrame) -> DataFrame:
-        if not self.materialize:
-            return df
-        work_dir(self.spark)
-        return df.checkpoint(eager=True)
+    def _keep(self, df: DataFrame, name: str) -> DataFrame:
+        """Write ``df`` once below the shared work folder and read it back."""
+        path = scratch_path(self.spark, name)
+        df.write.parquet(path)
+        return self.spark.read.parquet(path)
 
     # inputs
     @cached_property
@@ -73,9 +77,15 @@ class FootfallRun:
         return tables.read_past_journeys(self.spark, self.data_dir)
 
     # cleaning and stitching
+    @cached_property
+    def clean_lazy(self) -> DataFrame:
+        """Clean detections as a plan over the raw feed, for single-use readers."""
+        return cleaning.clean_detections(self.raw_detections)
+
     @cached_property
     def clean(self) -> DataFrame:
-        return self._keep(cleaning.clean_detections(self.raw_detections))
+        """Clean detections for readers that use them several times."""
+        return self._keep(self.clean_lazy, "clean-detections") if self.keep_clean else self.clean_lazy
 
     @cached_property
     def stitched(self) -> stitching.Stitched:
@@ -84,7 +94,8 @@ class FootfallRun:
     @cached_property
     def journeys_full(self) -> DataFrame:
         """Journeys with helper columns (journey_key, week_start, congested, ...)."""
-        return self._keep(self.stitched.journeys)
+        journeys = self.stitched.journeys
+        return self._keep(journeys, "journeys") if self.materialize else journeys
 
     @property
     def assignments(self) -> DataFrame:
@@ -101,7 +112,7 @@ class FootfallRun:
 
     @cached_property
     def by_zone(self) -> DataFrame:
-        return metrics.by_zone(self.clean, self.by)
+        return metrics.by_zone(self.clean_lazy if not self.materialize else self.clean, self.by)
 
     @cached_property
     def by_demographic(self) -> DataFrame:
