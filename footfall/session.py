@@ -48,13 +48,16 @@ def local_session(
 def work_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names in spark.checkpoint.dir.
 
-    On a cluster this setting points at shared storage and is used as is. Only
-    where it is unset (local runs and tests) is a fresh local folder made and used
-    as the checkpoint folder.
+    On a cluster this setting points at shared storage and is used as is; a
+    cluster session without it is an error, since a machine-local folder would not
+    survive the loss of an executor. Only a local session without the setting
+    (single-machine runs and tests) gets a fresh local folder.
     """
     sc = spark.sparkContext
     current = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not current:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder; jobs write intermediate tables there")
         current = tempfile.mkdtemp(prefix="footfall-work-")
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(current)
