@@ -5,8 +5,8 @@
 -- Matching walks each bucket in (timestamp, seq) order with a recursive CTE that carries the
 -- bucket's open journeys as a list in opening order. Buckets are first cut where a silence
 -- exceeds the widest window (1200 s), since no match crosses such a gap; each piece is walked
--- separately, one event per step. Parameters: linger 600 s, exit 1200 s, stale 1800 s,
--- sweep every 500 events.
+-- separately, one event per step. Parameters: linger $linger_us microseconds (600 s unless set),
+-- exit 1200 s, stale 1800 s, sweep every 500 events; confidence is low above $low_gap_s s.
 --
 -- This file is a WITH prefix. It defines clean, events, assignments, visits, journeys and
 -- weekly_events; a query appends its own SELECT.
@@ -67,7 +67,7 @@ walk(piece_id, i, open_journeys, event_id, journey_key, gap_s, candidates) AS (
         SELECT s.piece_id, s.i, s.event_id, s.ts_us, s.kind,
                list_filter(w.open_journeys, lambda j: s.ts_us - j.t <= 1200000000) AS alive,
                list_filter(w.open_journeys,
-                           lambda j: s.ts_us - j.t <= CASE WHEN s.kind = 1 THEN 1200000000 ELSE 600000000 END) AS cands
+                           lambda j: s.ts_us - j.t <= CASE WHEN s.kind = 1 THEN 1200000000 ELSE $linger_us END) AS cands
         FROM walk w JOIN steps s ON s.piece_id = w.piece_id AND s.i = w.i + 1
       )
     )
@@ -133,7 +133,7 @@ journeys AS (
          j.has_exit AS completed,
          CASE WHEN j.has_exit THEN 'exit' WHEN s.sweep_us - j.last_us > 1800000000 THEN 'stale' ELSE 'end_of_data' END
            AS close_reason,
-         CASE WHEN j.max_gap_s > 480 THEN 'low' WHEN j.congested OR j.max_gap_s >= 300 THEN 'medium' ELSE 'high' END
+         CASE WHEN j.max_gap_s > $low_gap_s THEN 'low' WHEN j.congested OR j.max_gap_s >= 300 THEN 'medium' ELSE 'high' END
            AS stitch_confidence,
          j.max_gap_s, j.journey_key, j.congested, j.last_us,
          CAST(date_trunc('week', make_timestamp(j.entry_us)) AS DATE) AS week_start

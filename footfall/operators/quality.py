@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions import round_half_even, seconds_between
 from footfall.operators.metrics import METRICS_SQL, events_by_week, scope_of
+from footfall.operators.stitching import journeys_sql
 from footfall.params import QualityParams, StitchParams, SweepParams
 
 
@@ -366,3 +367,25 @@ FROM (SELECT run_id, store_id, count(*)::BIGINT AS total_journeys,
              count(*) FILTER (WHERE anomalous)::BIGINT AS anomalous_journeys
       FROM flagged GROUP BY run_id, store_id)
 """
+
+
+def _sweep_counts_sql(linger_s: int) -> str:
+    return "SELECT * FROM (" + journeys_sql(linger_s) + f"""
+SELECT store_id, week_start, {linger_s} AS linger_window, count(*) AS total,
+       count(*) FILTER (WHERE completed) AS completed, count(*) FILTER (WHERE stitch_confidence = 'low') AS low
+FROM journeys GROUP BY store_id, week_start)"""
+
+
+SENSITIVITY_SWEEP_SQL = (
+    "WITH sweep AS ("
+    + "\nUNION ALL\n".join(_sweep_counts_sql(w) for w in (300, 600, 900))
+    + """)
+SELECT store_id, week_start, linger_window::INTEGER AS linger_window, total::BIGINT AS total_journeys,
+       completed::BIGINT AS completed_journeys,
+       CASE WHEN total > 0 THEN printf('%.4f', completed / total)::DOUBLE ELSE 0.0 END AS completion_rate,
+       CASE WHEN total > 0 THEN printf('%.2f', low / total * 100.0)::DOUBLE ELSE 0.0 END AS low_confidence_pct,
+       (total - max(total) FILTER (WHERE linger_window = 600) OVER (PARTITION BY store_id, week_start))::BIGINT
+         AS delta_journeys_vs_base
+FROM sweep
+"""
+)

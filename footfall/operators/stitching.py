@@ -26,6 +26,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 from pathlib import Path
+from string import Template
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
@@ -357,7 +358,13 @@ def stitch(
 
 # The same results stated in DuckDB SQL over the raw detections table (see journeys.sql);
 # tests compare the Spark jobs with them.
-JOURNEYS_SQL = (Path(__file__).with_name("journeys.sql")).read_text()
+def journeys_sql(linger_s: float = 600.0) -> str:
+    """The WITH prefix of journeys.sql for one linger window (exit 1200 s, stale 1800 s, sweep every 500)."""
+    text = Template((Path(__file__).with_name("journeys.sql")).read_text())
+    return text.substitute(linger_us=int(round(linger_s * US)), low_gap_s=repr(0.8 * linger_s))
+
+
+JOURNEYS_SQL = journeys_sql()
 
 ASSIGN_EVENTS_SQL = JOURNEYS_SQL + """
 SELECT store_id, event_id, journey_key, gap_s, candidates FROM assignments
