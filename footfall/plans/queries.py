@@ -234,8 +234,11 @@ def past_journey_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def evaluate_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quality scores, latest grounded report audit and sensitivity rows per store and week."""
-    return _run(spark, data_dir).evaluation
+    """Quality scores, latest grounded report audit and sensitivity rows per store and week.
+
+    The journeys and the sweep come from one stitching job over all linger windows.
+    """
+    return FootfallRun(spark, data_dir, share_sweep=True).evaluation
 
 
 # reports

@@ -38,6 +38,7 @@ class FootfallRun:
         by: tuple[str, ...] = ("store_id",),
         materialize: bool = True,
         keep_clean: bool = True,
+        share_sweep: bool = False,
     ) -> None:
         self.spark = configure(spark)
         self.data_dir = data_dir
@@ -48,6 +49,7 @@ class FootfallRun:
         self.by = tuple(by)
         self.materialize = materialize
         self.keep_clean = keep_clean
+        self.share_sweep = share_sweep
 
     def _keep(self, df: DataFrame, name: str) -> DataFrame:
         """Write ``df`` once below the shared work folder and read it back."""
@@ -91,9 +93,25 @@ class FootfallRun:
     def stitched(self) -> stitching.Stitched:
         return stitching.stitch(self.clean, self.stitch_params, self.by)
 
+    @cached_property
+    def swept_journeys(self) -> DataFrame:
+        """Journeys of the base and every swept linger window from one stitching job, written once.
+
+        Journey ids depend only on the entry, so each window's journeys carry the
+        same ids; the base window's slice is the journeys table.
+        """
+        windows = sorted({float(w) for w in self.sweep_params.linger_windows} | {float(self.stitch_params.linger_s)})
+        journeys = stitching.stitch(self.clean, self.stitch_params, self.by, lingers=windows).journeys
+        return self._keep(journeys, "swept-journeys")
+
     @cached_property
     def journeys_full(self) -> DataFrame:
-        """Journeys with helper columns (journey_key, week_start, congested, ...)."""
+        """Journeys with helper columns (journey_key, week_start, congested, ...).
+
+        With ``share_sweep`` they are the base window's slice of :attr:`swept_journeys`.
+        """
+        if self.share_sweep:
+            return self.swept_journeys.filter(F.col("linger_window") == float(self.stitch_params.linger_s))
         journeys = self.stitched.journeys
         return self._keep(journeys, "journeys") if self.materialize else journeys
 
@@ -139,10 +157,12 @@ class FootfallRun:
 
     @cached_property
     def sensitivity(self) -> DataFrame:
-        sweep = stitching.stitch(
-            self.clean, self.stitch_params, self.by, lingers=list(self.sweep_params.linger_windows), number=False
-        )
-        return quality.sensitivity_summary(sweep.journeys, self.by, self.sweep_params)
+        windows = [float(w) for w in self.sweep_params.linger_windows]
+        if self.share_sweep:
+            swept = self.swept_journeys.filter(F.col("linger_window").isin(windows))
+        else:
+            swept = stitching.stitch(self.clean, self.stitch_params, self.by, lingers=windows, number=False).journeys
+        return quality.sensitivity_summary(swept, self.by, self.sweep_params)
 
     # reports
     @cached_property
