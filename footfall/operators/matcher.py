@@ -12,6 +12,9 @@ Rules, per segment in (time, seq) order:
   linger window otherwise; with no such journey it is an orphan;
 - the candidate with the greatest t wins, ties to the earliest opened; it takes
   the event's time as its new t, and an exit closes it.
+
+Each accepted event also gets its zone visit: a journey's visit number grows by one
+whenever an accepted event's zone differs from the journey's previous one.
 """
 
 from __future__ import annotations
@@ -28,17 +31,19 @@ MATCH_COLUMNS = [
     pa.field("journey_key", pa.string()),
     pa.field("gap_s", pa.float64()),
     pa.field("candidates", pa.int64()),
+    pa.field("visit_no", pa.int64()),
+    pa.field("new_visit", pa.bool_()),
 ]
 
 
 def match_batches(batches: Iterator[pa.RecordBatch], exit_us: int) -> Iterator[pa.RecordBatch]:
-    """Append journey_key, gap_s and candidates to sorted event batches.
+    """Append journey_key, gap_s, candidates, visit_no and new_visit to sorted event batches.
 
-    Input columns used: run_linger_us, segment, ts_us, kind, event_id; all input
-    columns are passed through unchanged.
+    Input columns used: run_linger_us, segment, ts_us, kind, event_id, zone_id; all
+    input columns are passed through unchanged.
     """
     current = None
-    open_journeys: list[list] = []  # [last_us, key], in opening order
+    open_journeys: list[list] = []  # [last_us, key, last zone, visits], in opening order
     for batch in batches:
         n = batch.num_rows
         lingers = batch.column("run_linger_us").to_pylist()
@@ -46,9 +51,12 @@ def match_batches(batches: Iterator[pa.RecordBatch], exit_us: int) -> Iterator[p
         times = batch.column("ts_us").to_pylist()
         kinds = batch.column("kind").to_pylist()
         ids = batch.column("event_id").to_pylist()
+        zones = batch.column("zone_id").to_pylist()
         keys: list[str | None] = [None] * n
         gaps: list[float | None] = [None] * n
         cands = [0] * n
+        visit_nos: list[int | None] = [None] * n
+        new_visits: list[bool | None] = [None] * n
         for i in range(n):
             run = (lingers[i], segments[i])
             if run != current:
@@ -56,9 +64,11 @@ def match_batches(batches: Iterator[pa.RecordBatch], exit_us: int) -> Iterator[p
                 open_journeys = []
             t = times[i]
             if kinds[i] == ENTRY:
-                open_journeys.append([t, ids[i]])
+                open_journeys.append([t, ids[i], zones[i], 1])
                 keys[i] = ids[i]
                 gaps[i] = 0.0
+                visit_nos[i] = 1
+                new_visits[i] = True
                 continue
             window = exit_us if kinds[i] == EXIT else lingers[i]
             low = t - window
@@ -78,6 +88,12 @@ def match_batches(batches: Iterator[pa.RecordBatch], exit_us: int) -> Iterator[p
                 gaps[i] = (t - best_t) / 1_000_000.0
                 cands[i] = count
                 journey[0] = t
+                moved = zones[i] != journey[2]
+                if moved:
+                    journey[2] = zones[i]
+                    journey[3] += 1
+                visit_nos[i] = journey[3]
+                new_visits[i] = moved
                 if kinds[i] == EXIT:
                     del open_journeys[best]
             if len(open_journeys) > 64:
@@ -89,6 +105,8 @@ def match_batches(batches: Iterator[pa.RecordBatch], exit_us: int) -> Iterator[p
                 pa.array(keys, pa.string()),
                 pa.array(gaps, pa.float64()),
                 pa.array(cands, pa.int64()),
+                pa.array(visit_nos, pa.int64()),
+                pa.array(new_visits, pa.bool_()),
             ],
             names=list(batch.schema.names) + [f.name for f in MATCH_COLUMNS],
         )

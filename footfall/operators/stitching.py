@@ -102,7 +102,9 @@ def assign_events(
 ) -> DataFrame:
     """Every clean detection with its journey: ``journey_key`` (the owning entry's
     event_id, null for orphans), ``gap_s`` (ts minus the journey's previous time; 0 on
-    entries, null on orphans) and ``candidates`` (open journeys in range).
+    entries, null on orphans), ``candidates`` (open journeys in range), and the zone
+    visit of accepted events: ``visit_no`` (from 1) and ``new_visit`` (the zone differs
+    from the journey's previous event's).
 
     With ``lingers``, every event appears once per linger window, tagged by
     ``linger_window``; otherwise ``linger_window`` is ``params.linger_s``.
@@ -138,6 +140,8 @@ def assign_events(
             T.StructField("journey_key", T.StringType()),
             T.StructField("gap_s", T.DoubleType()),
             T.StructField("candidates", T.LongType()),
+            T.StructField("visit_no", T.LongType()),
+            T.StructField("new_visit", T.BooleanType()),
         ]
     )
     ordered = ev.repartition("run_linger_us", "segment").sortWithinPartitions("run_linger_us", "segment", "ts_us", "seq")
@@ -157,16 +161,8 @@ def _journey_keys(by: Sequence[str]) -> list[str]:
 
 
 def accepted_with_visits(assignments: DataFrame, by: Sequence[str] = ("store_id",)) -> DataFrame:
-    """Accepted events with ``new_visit`` (zone differs from the previous event's) and ``visit_no``."""
-    keys = _journey_keys(by)
-    in_journey = Window.partitionBy(*keys).orderBy("ts_us", "seq")
-    acc = assignments.filter(F.col("journey_key").isNotNull())
-    prev_zone = F.lag("zone_id").over(in_journey)
-    acc = acc.withColumn("new_visit", prev_zone.isNull() | (F.col("zone_id") != prev_zone))
-    return acc.withColumn(
-        "visit_no",
-        F.sum(F.col("new_visit").cast("long")).over(in_journey.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
-    )
+    """Accepted events, with the ``new_visit`` and ``visit_no`` the matcher gave them."""
+    return assignments.filter(F.col("journey_key").isNotNull())
 
 
 def zone_visits(assignments: DataFrame, by: Sequence[str] = ("store_id",)) -> DataFrame:
