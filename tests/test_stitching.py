@@ -227,3 +227,27 @@ def test_odd_feed_matches_sequential_model(spark, odd_dir):
     ids = sm.journey_ids(clean).set_index("event_id").sort_index()
     got_ids = st.journeys.select(F.col("journey_key").alias("event_id"), "journey_id").toPandas().set_index("event_id").sort_index()
     assert list(got_ids.journey_id) == list(ids.journey_id)
+
+
+def test_partition_count_does_not_change_results(spark, odd_dir):
+    from footfall.operators import metrics
+    from footfall.sources.tables import read_detections
+
+    def run(partitions):
+        spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
+        spark.conf.set("spark.sql.adaptive.enabled", "false")
+        try:
+            raw = read_detections(spark, odd_dir).repartition(partitions)
+            clean = clean_detections(raw)
+            st = stitch(clean, StitchParams())
+            cols = [c for c in st.journeys.columns if c not in ("last_us",)]
+            return st.journeys.select(*cols).toPandas(), metrics.by_zone(clean).toPandas()
+        finally:
+            spark.conf.set("spark.sql.shuffle.partitions", "8")
+            spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+    (j3, z3), (j13, z13) = run(3), run(13)
+    key = ["journey_id"]
+    pd.testing.assert_frame_equal(j3.sort_values(key).reset_index(drop=True), j13.sort_values(key).reset_index(drop=True))
+    zk = ["store_id", "week_start", "zone_id"]
+    pd.testing.assert_frame_equal(z3.sort_values(zk).reset_index(drop=True), z13.sort_values(zk).reset_index(drop=True))
