@@ -198,10 +198,52 @@ def close_reason_mix(journeys: DataFrame, by: Sequence[str] = ("store_id",)) ->
     )
 
 
+def exact_median(df: DataFrame, keys: list[str], value: str, name: str) -> DataFrame:
+    """Exact median of ``value`` per ``keys`` (the mean of the two middle values for an even count).
+
+    A group's values are never gathered in one place: equal values are counted
+    together, the counts are summed per whole-unit bin to find the bins holding the
+    middle ranks, and only the distinct values of those bins are ranked.
+    """
+    values = df.filter(F.col(value).isNotNull()).groupBy(*keys, F.col(value).alias("v")).agg(
+        F.count(F.lit(1)).alias("c")
+    )
+    values = values.withColumn("bin", F.floor("v"))
+    running = Window.partitionBy(*keys).orderBy("bin").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    bins = (
+        values.groupBy(*keys, "bin")
+        .agg(F.sum("c").alias("c"))
+        .withColumn("upto", F.sum("c").over(running))
+        .withColumn("n", F.sum("c").over(Window.partitionBy(*keys)))
+        .withColumn("lo", F.floor((F.col("n") + 1) / 2))
+        .withColumn("hi", F.floor(F.col("n") / 2) + 1)
+    )
+
+    def holds(rank: str, before: F.Column, upto: F.Column) -> F.Column:
+        return (before < F.col(rank)) & (F.col(rank) <= upto)
+
+    bin_before = F.col("upto") - F.col("c")
+    needed = bins.filter(holds("lo", bin_before, F.col("upto")) | holds("hi", bin_before, F.col("upto"))).select(
+        *keys, "bin", bin_before.alias("bin_before"), "lo", "hi"
+    )
+    in_bin = Window.partitionBy(*keys, "bin").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = (
+        values.join(needed, [*keys, "bin"])
+        .withColumn("upto_v", F.col("bin_before") + F.sum("c").over(in_bin))
+        .withColumn("before_v", F.col("upto_v") - F.col("c"))
+    )
+    return ranked.groupBy(*keys).agg(
+        ((F.min(F.when(holds("lo", F.col("before_v"), F.col("upto_v")), F.col("v")))
+          + F.min(F.when(holds("hi", F.col("before_v"), F.col("upto_v")), F.col("v")))) / 2).alias(name)
+    )
+
+
 def confidence_mix(journeys: DataFrame, by: Sequence[str] = ("store_id",)) -> DataFrame:
     """Journeys, unrounded share and median worst gap by confidence label per scope."""
-    m = _label_mix(journeys, by, "stitch_confidence", [F.median("max_gap_s").alias("median_max_gap_s")])
-    return m.select(*scope_of(by), "stitch_confidence", "journeys", "share_pct", "median_max_gap_s")
+    keys = [*scope_of(by), "stitch_confidence"]
+    m = _label_mix(journeys, by, "stitch_confidence", [])
+    medians = exact_median(journeys, keys, "max_gap_s", "median_max_gap_s")
+    return m.join(medians, keys, "left").select(*keys, "journeys", "share_pct", "median_max_gap_s")
 
 
 def zone_demographic_skew(clean: DataFrame, by: Sequence[str] = ("store_id",)) -> DataFrame:
