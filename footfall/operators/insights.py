@@ -227,11 +227,12 @@ def audit_metric_refs(insights: DataFrame, metrics: DataFrame, by: Sequence[str]
             out = F.when(F.col("field") == name, entry[name].cast("string")).otherwise(out)
         return out
 
-    hour_e = F.element_at(pick("by_hour", "hour", F.col("index")), 1)
-    zone_e = F.element_at(pick("by_zone", "zone_id", F.col("index")), 1)
-    day_e = F.element_at(pick("by_day", "date", F.col("index")), 1)
-    pos = F.when(F.col("index").rlike(r"^[0-9]+$"), F.col("index").cast("int") + 1)
-    seq_e = F.when(pos <= F.size("top_sequences"), F.element_at("top_sequences", pos))
+    # a key or position that the document lacks resolves to nothing
+    hour_e = F.try_element_at(pick("by_hour", "hour", F.col("index")), F.lit(1))
+    zone_e = F.try_element_at(pick("by_zone", "zone_id", F.col("index")), F.lit(1))
+    day_e = F.try_element_at(pick("by_day", "date", F.col("index")), F.lit(1))
+    pos = F.when(F.col("index").rlike(r"^[0-9]{1,9}$"), F.col("index").cast("int") + 1)
+    seq_e = F.try_element_at(F.col("top_sequences"), pos)
     value = (
         F.when(F.col("metrics_present").isNull(), F.lit(None).cast("string"))
         .when(~F.col("has_index") & (F.col("field") == "") & F.col("block").isin(
