@@ -102,3 +102,38 @@ def test_numbers_are_found_in_order(audited):
         mine = numbers[numbers.report_id == r.report_id].sort_values("position")
         assert list(mine.token) == _numbers(text)
         assert list(mine.value) == [float(t) for t in _numbers(text)]
+
+
+def test_metric_values_are_the_plain_leaf_sets(spark, audited, odd_dir):
+    docs = audited[0]
+    run = FootfallRun(spark, odd_dir)
+    got: dict = {}
+    for r in reports.metric_values(run.metrics_document).collect():
+        got.setdefault((r["store_id"], r["week_start"]), []).append(r["value"])
+    assert set(got) == set(docs)
+    for key, doc in docs.items():
+        assert len(got[key]) == len(set(got[key]))
+        assert set(got[key]) == _metric_values(doc), key
+
+
+def test_variant_summary_averages_the_newest_reports(spark, audited, odd_dir):
+    docs, found, raw, _, _ = audited
+    run = FootfallRun(spark, odd_dir)
+    newest = raw.sort_values(["created_at", "report_id"]).groupby(["store_id", "week_start", "variant"]).tail(1)
+    want = {}
+    for r in newest.itertuples():
+        text = None if r.text is None or (isinstance(r.text, float) and math.isnan(r.text)) else r.text
+        key = (r.store_id, r.week_start)
+        a = _audit(text, docs.get(key), found.get(key, []))
+        want.setdefault(r.variant, []).append(a)
+    got = {r["variant"]: r for r in reports.variant_audit_summary(run.reports, run.metrics_document, run.insights).collect()}
+    assert set(got) == set(want)
+    for variant, audits in want.items():
+        scored = [a for a in audits if not a[6]]
+        row = got[variant]
+        assert row["reports"] == len(audits) and row["skipped"] == len(audits) - len(scored)
+        if scored:
+            assert abs(row["mean_precision_pct"] - sum(a[2] for a in scored) / len(scored)) < 1e-9
+            assert abs(row["mean_grounding_pct"] - sum(a[5] for a in scored) / len(scored)) < 1e-9
+        else:
+            assert row["mean_precision_pct"] is None
