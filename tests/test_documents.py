@@ -83,3 +83,28 @@ def test_evaluation_holds_the_scores(run):
     sweep = ev.select(*SCOPE, F.inline("sensitivity"))
     _same(sweep, run.sensitivity)
     assert run.sensitivity.filter("delta_journeys_vs_base != 0").count() == 0
+
+
+def test_prompt_data_is_the_scope_document_and_insights(run):
+    import datetime as dt
+    import json
+
+    def plain(v):
+        if isinstance(v, dict):
+            return {k: plain(x) for k, x in v.items() if x is not None}
+        if isinstance(v, list):
+            return [plain(x) for x in v]
+        return v.isoformat() if isinstance(v, dt.date) else v
+
+    docs = {(r["store_id"], r["week_start"]): r.asDict(recursive=True) for r in run.metrics_document.collect()}
+    found: dict = {}
+    for r in run.insights.orderBy("id").collect():
+        found.setdefault((r["store_id"], r["week_start"]), []).append(plain(r.asDict(recursive=True)))
+    prompts = run.prompts.collect()
+    assert len(prompts) == len(docs) * run.templates.count()
+    for p in prompts:
+        key = (p["store_id"], p["week_start"])
+        data = json.loads(p["data_json"])
+        doc = {k: v for k, v in docs[key].items() if k not in SCOPE}
+        assert data["metrics"] == plain(doc)
+        assert data["insights"] == [{k: v for k, v in i.items() if k not in SCOPE} for i in found.get(key, [])]
