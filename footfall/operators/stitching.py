@@ -195,6 +195,20 @@ def zone_visits(assignments: DataFrame, by: Sequence[str] = ("store_id",)) -> Da
     )
 
 
+def zone_sequences(visits: DataFrame, by: Sequence[str] = ("store_id",)) -> DataFrame:
+    """Each journey's ordered zone path (``Z_E1>Z_N2>...``, revisits kept) and its number of visits.
+
+    Built from :func:`zone_visits`: one shuffle on the journey key, and each group
+    holds only that journey's visits.
+    """
+    keys = _journey_keys(by)
+    ordered = F.array_sort(F.collect_list(F.struct("visit_no", "zone_id")))
+    return visits.groupBy(*keys).agg(
+        F.array_join(F.transform(ordered, lambda v: v["zone_id"]), ">").alias("zone_sequence"),
+        F.count(F.lit(1)).alias("num_zone_visits"),
+    )
+
+
 def journey_summaries(assignments: DataFrame, params: StitchParams, by: Sequence[str] = ("store_id",)) -> DataFrame:
     """One row per journey with times, path, counts, worst gap, congestion and confidence.
 
@@ -380,6 +394,12 @@ SELECT store_id, journey_key, visit_no, zone_id, enter_ts, exit_ts, dwell_s
 FROM visits WHERE dwell_s >= 300 AND linger_events = 0
 """
 
+ZONE_SEQUENCES_SQL = JOURNEYS_SQL + """
+SELECT store_id, journey_key, string_agg(zone_id, '>' ORDER BY visit_no) AS zone_sequence,
+       count(*)::BIGINT AS num_zone_visits
+FROM visits GROUP BY store_id, journey_key
+"""
+
 CLOSE_REASONS_SQL = JOURNEYS_SQL + """
 SELECT store_id, journey_key, exit_ts AS last_ts, close_reason FROM journeys
 """

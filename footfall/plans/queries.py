@@ -56,6 +56,12 @@ def zone_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     return v.select("store_id", "journey_key", "visit_no", "zone_id", "enter_ts", "exit_ts", "dwell_s", "linger_events")
 
 
+def zone_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each journey's ordered zone path and number of zone visits, from its zone visits."""
+    v = _run(spark, data_dir, materialize=False).stitched.visits()
+    return stitching.zone_sequences(v).select("store_id", "journey_key", "zone_sequence", "num_zone_visits")
+
+
 def silent_visits(spark: SparkSession, data_dir: str, min_dwell_s: float = 300.0) -> DataFrame:
     """Long zone visits with no linger detection, a sign that cameras missed people."""
     v = _run(spark, data_dir, materialize=False).stitched.visits()

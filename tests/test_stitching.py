@@ -251,3 +251,13 @@ def test_partition_count_does_not_change_results(spark, odd_dir):
     pd.testing.assert_frame_equal(j3.sort_values(key).reset_index(drop=True), j13.sort_values(key).reset_index(drop=True))
     zk = ["store_id", "week_start", "zone_id"]
     pd.testing.assert_frame_equal(z3.sort_values(zk).reset_index(drop=True), z13.sort_values(zk).reset_index(drop=True))
+
+
+def test_zone_sequences_from_visits_match_the_journeys_table(spark, odd_dir):
+    from footfall.plans import queries as q
+
+    paths = q.zone_sequences(spark, odd_dir)
+    journeys = q.stitch_journeys(spark, odd_dir).select("store_id", "zone_sequence", "num_zone_visits")
+    assert paths.count() == journeys.count()
+    assert paths.drop("journey_key").exceptAll(journeys).count() == 0
+    assert journeys.exceptAll(paths.drop("journey_key")).count() == 0
