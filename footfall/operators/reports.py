@@ -269,13 +269,28 @@ BROADCAST_TEMPLATES_MAX = 1000
 def prepare_report_prompts(metrics: DataFrame, insights: DataFrame, templates: DataFrame) -> DataFrame:
     """Every template filled with each scope's data: every exact '{{DATA}}' is replaced.
 
-    The output has one row per scope and template by definition. Templates are
-    counted first: a table of at most ``BROADCAST_TEMPLATES_MAX`` rows is broadcast,
-    so scopes are never shuffled; a larger one is joined without a broadcast.
+    The output has one row per scope and template by definition; both joins below
+    are equi-joins whose sides are sized first, so no task ever pairs unbounded sides.
+
+    - At most ``BROADCAST_TEMPLATES_MAX`` templates: each scope row is repeated once
+      per variant (the distinct variant names, a list of proven size) and joined to
+      the broadcast templates on ``variant``, so scopes are never shuffled.
+    - More: templates are spread over ``ceil(n / BROADCAST_TEMPLATES_MAX)`` hash
+      buckets of their variant; each scope row is repeated once per bucket and
+      joined on the bucket number, a shuffle join in which every template row meets
+      every scope exactly once.
     """
     data = prompt_data(metrics, insights)
     small = templates.limit(BROADCAST_TEMPLATES_MAX + 1).count() <= BROADCAST_TEMPLATES_MAX
-    filled = data.join(F.broadcast(templates) if small else templates, how="cross")
+    if small:
+        variants = sorted(r["variant"] for r in templates.select("variant").distinct().collect())
+        per_variant = data.withColumn("variant", F.explode(F.array(*[F.lit(v) for v in variants])))
+        filled = per_variant.join(F.broadcast(templates), "variant")
+    else:
+        buckets = -(-templates.count() // BROADCAST_TEMPLATES_MAX)
+        bucket = F.pmod(F.xxhash64("variant"), F.lit(buckets))
+        per_bucket = data.withColumn("template_bucket", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1)).cast("array<long>")))
+        filled = per_bucket.join(templates.withColumn("template_bucket", bucket), "template_bucket")
     return filled.select(
         *SCOPE, "variant", "data_json", F.replace(F.col("template"), F.lit(SLOT), F.col("data_json")).alias("prompt")
     )

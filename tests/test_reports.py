@@ -158,6 +158,24 @@ def test_prompts_fill_every_exact_slot(spark):
     assert "detections" not in got["two"].data_json
 
 
+def test_prompts_pair_every_scope_with_every_template_once(spark, monkeypatch):
+    doc = metrics_doc(spark, zones=[("Z_A", 3, 0.0, 100.0)], hours=[(10, 3)]).unionByName(
+        metrics_doc(spark, zones=[("Z_B", 4, 0.0, 100.0)], hours=[(11, 4)], store="S2")
+    )
+    ins = _insights(spark, [])
+    # made-up templates; "dup" appears twice so both of its rows must be filled for each scope
+    rows = [(f"v{i}", f"t{i} {{{{DATA}}}}") for i in range(7)] + [("dup", "first {{DATA}}"), ("dup", "second {{DATA}}")]
+    templates = spark.createDataFrame(rows, TEMPLATES)
+    broadcast_way = reports.prepare_report_prompts(doc, ins, templates)
+    monkeypatch.setattr(reports, "BROADCAST_TEMPLATES_MAX", 2)
+    bucketed_way = reports.prepare_report_prompts(doc, ins, templates)
+    for got in (broadcast_way, bucketed_way):
+        pairs = sorted((r.store_id, r.variant, r.prompt.split(" ")[0]) for r in got.collect())
+        want = sorted((s, v, t.split(" ")[0]) for s in ("S1", "S2") for v, t in rows)
+        assert pairs == want
+    assert broadcast_way.exceptAll(bucketed_way).count() == 0
+
+
 def test_metric_values_are_distinct_and_rounded(spark):
     doc = metrics_doc(spark, zones=[("Z_A", 3, 2.123456, 100.0), ("Z_B", 3, 0.0, 100.0)], hours=[(10, 3)])
     vals = sorted(r.value for r in reports.metric_values(doc).collect())
