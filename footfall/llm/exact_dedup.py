@@ -47,7 +47,9 @@ def duplicate_groups(docs: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     best = rows.filter(F.col("full_hash").isNotNull()).groupBy("full_hash").agg(
         F.min(order).alias("best"), F.count(F.lit(1)).alias("group_size")
     ).filter("group_size > 1")
-    found = rows.join(best, "full_hash", "left")
+    # a row hashed only in part has no partner; its own number keeps such rows from meeting in one task
+    key = F.coalesce(F.col("full_hash"), F.col("_row").cast("string"))
+    found = rows.withColumn("full_hash", key).join(best, "full_hash", "left")
     return found.select(
         "doc_id", F.when(F.col("best").isNull(), F.col("doc_id")).otherwise(F.col("best.doc_id")).alias("keep_id"),
         F.coalesce("group_size", F.lit(1)).alias("group_size"),
