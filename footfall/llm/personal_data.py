@@ -180,5 +180,7 @@ def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Personal data of all documents: counts by kind of what stands undisguised, its checksum, and all spans."""
     found = personal_data(read_table(spark, data_dir, "documents"))
     joined = {c: F.array_join(F.transform(c, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",") for c in ("plain", "spans")}
-    counts = [F.size(F.filter("plain", lambda s, k=k: s.kind == k)).cast("long").alias(f"n_{k}") for k in KINDS]
+    kinds = F.transform("plain", lambda s: s.kind)
+    counts = [F.size(F.array_remove(kinds, k)) for k in KINDS]
+    counts = [(F.size("plain") - n).cast("long").alias(f"n_{k}") for k, n in zip(KINDS, counts)]
     return found.select("doc_id", *counts, F.sha2(joined["plain"], 256).alias("base_sha256"), joined["spans"].alias("spans"))
