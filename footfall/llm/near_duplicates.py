@@ -5,7 +5,7 @@ equal sets are one *set* from the start, so copies cost one row each.
 
 - **Tiles.** Sets are banded by size so that linked ones lie in the same or neighbouring
   bands. For a band, the threshold bounds how many shingles two linked sets can differ in.
-  Shingles are dealt by hash to two parts more than that bound, so linked sets agree in
+  Shingles are dealt by hash to a few parts more than that bound, so linked sets agree in
   whole parts, and sets meet only where a part is equal.
 - **Bitmaps.** Each set has a 256-bit parity bitmap. Bits in which two bitmaps differ bound
   the overlap from above; most pairs end there.
@@ -81,8 +81,10 @@ def _parts(found: np.ndarray, n: np.ndarray, percent: int) -> tuple[np.ndarray,
     hashes, owners = [], []
     doc = np.repeat(np.arange(len(n)), n)
     for band in (own, own + 1):
+        most = differ[np.minimum(band, len(differ) - 1)]
+        spare = 2 + most * 3 // 100
         # where no difference is allowed, only equal sets link
-        k = np.where((n > 0) & (differ[np.minimum(band, len(differ) - 1)] > 0), differ[np.minimum(band, len(differ) - 1)] + 2, 0)
+        k = np.where((n > 0) & (most > 0), most + 1 + spare, 0)
         used = k[doc] > 0
         base = np.cumsum(k) - k
         slot = base[doc[used]] + ((found[used] >> np.uint64(16)) % np.maximum(k[doc[used]], 1).astype(np.uint64)).astype(np.int64)
@@ -92,9 +94,9 @@ def _parts(found: np.ndarray, n: np.ndarray, percent: int) -> tuple[np.ndarray,
         number = np.arange(total) - base[owner]
         place = mix((band[owner] << 32 | number).astype(np.uint64))
         part = mix(high.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + low.astype(np.uint64) + place)
-        # linked sets agree in two parts at least, so a single empty part may be left out
+        # linked sets agree in more than the spare parts, so as many empty ones may be left out
         empty = np.bincount(slot, minlength=total) == 0
-        keep = ~empty | (np.bincount(owner[empty], minlength=len(n)) > 1)[owner]
+        keep = ~empty | (np.bincount(owner[empty], minlength=len(n)) > spare)[owner]
         hashes.append(part[keep])
         owners.append(owner[keep])
     owner = np.concatenate(owners)

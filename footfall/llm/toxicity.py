@@ -114,16 +114,22 @@ def _window_logits(network: RecurrentScorer, features: np.ndarray, sequence: np.
     logits, by_size = np.empty(len(start), np.float32), np.argsort(-size, kind="stable")  # full windows need no mask
     for at in (by_size[k : k + 1024] for k in range(0, len(start), 1024)):
         logits[at] = network.logits(*_gather(features, sequence, start[at], size[at]))
-    order = np.lexsort((logits, text))
-    last = order[np.flatnonzero(np.diff(text[order], append=-1))] if len(order) else order
+    last = _highest(logits, text)
     return logits[last], last
 
 
+def _highest(value: np.ndarray, text: np.ndarray) -> np.ndarray:
+    """The window with the highest value of each text."""
+    order = np.lexsort((value, text))
+    return order[np.flatnonzero(np.diff(text[order], append=-1))] if len(order) else order
+
+
 def fit(batch: pa.RecordBatch, toxic: np.ndarray) -> ToxicityModel:
     """Fit the tables and the network on labelled texts.
 
     A document's own words don't count towards its inputs, so the network learns from
-    evidence that other documents give. Each epoch trains on every document's highest window.
+    evidence that other documents give. Each epoch trains on every document's highest window:
+    at first the one with the strongest single word, later the network's own choice.
     """
     size, share = 1 << _TABLE_BITS, float(np.clip(toxic.mean() if len(toxic) else 0.5, 0.02, 0.98))
     docs = [read_words(batch.slice(i, 1)) for i in range(batch.num_rows)]
@@ -145,11 +151,13 @@ def fit(batch: pa.RecordBatch, toxic: np.ndarray) -> ToxicityModel:
     if len(docs) and 0 < toxic.sum() < len(toxic):
         every, sequence = np.concatenate(features), np.concatenate(sequences)
         n_words = np.array([len(s) for s in sequences])
-        start, length, _ = windows(n_words)
+        start, length, text = windows(n_words)
+        strength = every.sum(axis=1, keepdims=True)
+        strongest = _highest(np.array([strength[sequence[a : a + n]].max(initial=-9) for a, n in zip(start, length)]), text)
         rng, state = np.random.default_rng(11), {}
         epochs = int(np.clip(40_000 // len(docs), _EPOCHS, _MOST_EPOCHS))
         for epoch in range(epochs):
-            best = _window_logits(network, every, sequence, n_words)[1]
+            best = strongest if epoch < epochs // 3 else _window_logits(network, every, sequence, n_words)[1]
             for chosen in np.array_split(rng.permutation(len(docs)), max(1, len(docs) // 64)):
                 x, mask = _gather(every, sequence, start[best[chosen]], length[best[chosen]])
                 weight = np.where(toxic[chosen] > 0, 0.5 / share, 0.5 / (1 - share)).astype(np.float32)
