@@ -7,8 +7,8 @@ equal sets are one *set* from the start, so copies cost one row each.
   bands. For a band, the threshold bounds how many shingles two linked sets can differ in.
   Shingles are dealt by hash to a few parts more than that bound, so linked sets agree in
   whole parts, and sets meet only where a part is equal.
-- **Bitmaps.** Each set has a 256-bit parity bitmap. Bits in which two bitmaps differ bound
-  the overlap from above; most pairs end there.
+- **Bitmaps.** Each set has a parity bitmap of 256 bits or more, as its size asks for. Bits
+  in which two bitmaps differ bound the overlap from above; most pairs end there.
 - **Exact check.** What is left is decided on the sorted shingle arrays.
 
 Sets that meet are first compared with one of them, which joins a group of copies by a
@@ -31,8 +31,7 @@ from footfall.llm.word_arrays import mix, word_hashes
 
 WORDS, PERCENT = 5, 80
 BLOCK = 256  # sets of one part that a task compares with all others of the part at once
-_BITS = [f"bits{i}" for i in range(4)]
-SETS = "doc_id long, text_key long, n_shingles long, set_id long, " + ", ".join(f"{b} long" for b in _BITS) + ", parts array<long>"
+SETS = "doc_id long, text_key long, n_shingles long, set_id long, bits array<long>, parts array<long>"
 
 
 def size_bands(largest: int, percent: int) -> tuple[np.ndarray, np.ndarray]:
@@ -104,6 +103,15 @@ def _parts(found: np.ndarray, n: np.ndarray, percent: int) -> tuple[np.ndarray,
     return np.concatenate(hashes)[order].view(np.int64), np.bincount(owner, minlength=len(n))
 
 
+def _bitmaps(found: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Parity bitmaps as 64-bit words, and the number of words of each: a power of two that grows with the set."""
+    words = 4 << np.ceil(np.log2(np.maximum(n * 0.8 / 256, 1))).astype(np.int64)
+    doc = np.repeat(np.arange(len(n)), n)
+    at = (found >> np.uint64(24)).astype(np.int64) & (64 * words[doc] - 1)
+    odd = np.bincount(64 * (np.cumsum(words) - words)[doc] + at, minlength=64 * int(words.sum())) % 2
+    return np.packbits(odd.astype(bool)).view(np.int64), words
+
+
 def _lists(values: np.ndarray, n: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.append(0, np.cumsum(n)).astype(np.int32), pa.array(values))
 
@@ -114,10 +122,7 @@ def shingle_sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (s for b in batches for s in slices(b)):
             found, n = shingles(batch, words)
-            doc = np.repeat(np.arange(len(n)), n)
-            odd = np.bincount(doc * 256 + (found >> np.uint64(56)).astype(np.int64), minlength=256 * len(n)) % 2
-            bits = np.packbits(odd.astype(bool).reshape(-1, 256), axis=1).view(np.int64)
-            columns = [pa.array(n), pa.array(_set_ids(found, n), mask=n == 0), *map(pa.array, np.ascontiguousarray(bits.T))]
+            columns = [pa.array(n), pa.array(_set_ids(found, n), mask=n == 0), _lists(*_bitmaps(found, n))]
             columns = [batch.column("doc_id"), batch.column("text_key"), *columns, _lists(*_parts(found, n, percent))]
             yield pa.RecordBatch.from_arrays(columns, names=[c.split()[0] for c in SETS.split(", ")])
 
@@ -135,8 +140,19 @@ def _text_key() -> Column:
 def _may_link(percent: int) -> Column:
     """Whether sizes and bitmaps of sets a and b allow a link."""
     a, b = F.col("a.n_shingles"), F.col("b.n_shingles")
-    differ = sum((F.bit_count(F.col(f"a.{c}").bitwiseXOR(F.col(f"b.{c}"))) for c in _BITS), F.lit(0))
-    return (differ * (100 + percent) <= (a + b) * (100 - percent)) & (F.least(a, b) * 100 >= F.greatest(a, b) * percent)
+    near = F.least(a, b) * 100 >= F.greatest(a, b) * percent
+    left, right = _folded("a.bits", "b.bits"), _folded("b.bits", "a.bits")
+    counts = F.zip_with(left, right, lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    differ = F.aggregate(counts, F.lit(0), lambda total, n: total + n)
+    # bitmaps whose widths are further apart say nothing
+    return F.when(near, F.coalesce(differ * (100 + percent) <= (a + b) * (100 - percent), F.lit(True))).otherwise(False)
+
+
+def _folded(bits: str, other: str) -> Column:
+    """A bitmap twice as wide as the other one, folded to its width; parities of both halves add up."""
+    width = F.size(other)
+    halves = F.zip_with(F.slice(bits, F.lit(1), width), F.slice(bits, width + 1, width), lambda x, y: x.bitwiseXOR(y))
+    return F.when(F.size(bits) > width, halves).otherwise(F.col(bits))
 
 
 def _exact_links(docs: DataFrame, sets: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
@@ -175,7 +191,7 @@ def near_groups(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) ->
     """
     sets = store(shingle_sets(docs, words, percent), "shingle-sets")
     distinct = sets.filter("set_id is not null").dropDuplicates(["set_id"])
-    nodes = store(distinct.select("set_id", "n_shingles", *_BITS, "parts"), "distinct-sets")
+    nodes = store(distinct.select("set_id", "n_shingles", "bits", "parts"), "distinct-sets")
     parts = nodes.select("set_id", F.explode("parts").alias("part"))
     shared = parts.groupBy("part").agg(F.min("set_id").alias("pivot"), F.max("set_id").alias("last"), F.count(F.lit(1)).alias("members"))
     shared = store(shared.filter("pivot < last").drop("last"), "shared-parts")
@@ -185,7 +201,7 @@ def near_groups(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) ->
 
     # every set of a part against one of them
     pairs = met.filter("set_id <> pivot").select(F.col("pivot").alias("a"), F.col("set_id").alias("b")).distinct()
-    a, b = (marks.select(F.col("set_id").alias(x), F.struct("n_shingles", *_BITS).alias(f"{x}_")) for x in "ab")
+    a, b = (marks.select(F.col("set_id").alias(x), F.struct("n_shingles", "bits").alias(f"{x}_")) for x in "ab")
     described = pairs.join(b, "b").join(a, "a").select(F.struct("a", "a_.*").alias("a"), F.struct("b", "b_.*").alias("b"))
     first = _exact_links(docs, sets, described.filter(_may_link(percent)).select("a.a", "b.b"), words, percent)
     first = store(first, "links")
