@@ -73,7 +73,7 @@ def match_batches(batches: Iterator[pa.RecordBatch], exit_us: int) -> Iterator[p
             window = exit_us if kinds[i] == EXIT else lingers[i]
             low = t - window
             best = -1
-            best_t = -1
+            best_t = low - 1  # any journey within the window is later, also before 1970
             count = 0
             for j, journey in enumerate(open_journeys):
                 last = journey[0]

@@ -284,7 +284,7 @@ def prepare_report_prompts(metrics: DataFrame, insights: DataFrame, templates: D
     small = templates.limit(BROADCAST_TEMPLATES_MAX + 1).count() <= BROADCAST_TEMPLATES_MAX
     if small:
         variants = sorted({r["variant"] for r in templates.select("variant").collect()})
-        per_variant = data.withColumn("variant", F.explode(F.array(*[F.lit(v) for v in variants])))
+        per_variant = data.withColumn("variant", F.explode(F.array(*[F.lit(v) for v in variants]).cast("array<string>")))
         filled = per_variant.join(F.broadcast(templates), "variant")
     else:
         buckets = -(-templates.count() // BROADCAST_TEMPLATES_MAX)

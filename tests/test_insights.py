@@ -53,24 +53,24 @@ def test_peak_hour_tie_goes_to_the_earliest_hour(spark):
 
 
 def test_quiet_hour_and_its_tie(spark):
-    row = insights.insight_quiet_hour(_by_hour(spark, [(21, 928), (9, 928), (12, 5000)])).first()
+    row = insights.insight_quiet_hour(_by_hour(spark, [(21, 846), (9, 846), (12, 5000)])).first()
     assert row["hour"] == 9
-    row = insights.insight_quiet_hour(_by_hour(spark, [(21, 928), (9, 1000)])).first()
-    assert row["headline"] == "Hour 21:00 is the quietest hour (928 journeys)"
+    row = insights.insight_quiet_hour(_by_hour(spark, [(21, 846), (9, 1000)])).first()
+    assert row["headline"] == "Hour 21:00 is the quietest hour (846 journeys)"
 
 
 ZONES = [
-    ("Z_C2", 17976, 24.6, 21.06),
+    ("Z_C2", 16420, 31.4, 19.37),
     ("Z_N10", 3000, 0.0, 3.51),
     ("Z_N2", 3000, 150.0, 3.51),
-    ("Z_S2", 2000, 198.9, 2.34),
+    ("Z_S2", 2000, 187.3, 2.34),
     ("Z_E1", 5000, 120.0, 20.0),
 ]
 
 
 def test_hot_zone_headline_keeps_the_shortest_share_text(spark):
     row = insights.insight_hot_zone(_by_zone(spark, ZONES)).first()
-    assert row["headline"] == "Zone Z_C2 has the most entries (17976, 21.06% of total)"
+    assert row["headline"] == "Zone Z_C2 has the most entries (16420, 19.37% of total)"
     row = insights.insight_hot_zone(_by_zone(spark, [("Z_E1", 5, 1.0, 20.0)])).first()
     assert row["headline"] == "Zone Z_E1 has the most entries (5, 20.0% of total)"
 
@@ -82,9 +82,9 @@ def test_hot_zone_tie_goes_to_the_smaller_zone_as_text(spark):
 
 def test_sticky_zone_rounds_headline_numbers_half_even(spark):
     row = insights.insight_sticky_zone(_by_zone(spark, ZONES)).first()
-    # mean of the five dwells is 98.7
-    assert row["zone_id"] == "Z_S2" and row["weekly_avg"] == 98.7
-    assert row["headline"] == "Zone Z_S2 has the highest avg dwell (199s vs network avg 99s)"
+    # mean of the five dwells is 97.74
+    assert row["zone_id"] == "Z_S2" and row["weekly_avg"] == 97.7
+    assert row["headline"] == "Zone Z_S2 has the highest avg dwell (187s vs network avg 98s)"
 
 
 def test_sticky_zone_silent_when_all_dwells_equal(spark):
@@ -94,9 +94,9 @@ def test_sticky_zone_silent_when_all_dwells_equal(spark):
 
 def test_bounce_zone_needs_low_dwell_and_above_mean_entries(spark):
     row = insights.insight_bounce_zone(_by_zone(spark, ZONES)).first()
-    assert row["zone_id"] == "Z_C2" and row["journeys"] == 17976
+    assert row["zone_id"] == "Z_C2" and row["journeys"] == 16420
     assert row["headline"] == (
-        "Zone Z_C2 has high traffic (17976 entries) but very low dwell (25s) — possible layout or signage issue"
+        "Zone Z_C2 has high traffic (16420 entries) but very low dwell (31s) — possible layout or signage issue"
     )
     # Z_N10 has a filled-in dwell of 0 but fewer entries than the mean: not a candidate
     only_low = [("Z_N10", 3000, 0.0, 30.0), ("Z_E1", 7000, 120.0, 70.0)]
@@ -119,11 +119,11 @@ def test_demographic_skew_silent_when_even(spark):
 
 def test_common_path(spark):
     top = spark.createDataFrame(
-        [("S1", WEEK, 1, "Z_C2", 8795), ("S1", WEEK, 2, "Z_E1>Z_C2", 10)],
+        [("S1", WEEK, 1, "Z_C2", 7310), ("S1", WEEK, 2, "Z_E1>Z_C2", 10)],
         "store_id string, week_start date, rank int, sequence string, count long",
     )
     row = insights.insight_common_path(top).first()
-    assert row["headline"] == "Most common journey path is 'Z_C2' (8795 occurrences)"
+    assert row["headline"] == "Most common journey path is 'Z_C2' (7310 occurrences)"
     assert list(row["metric_refs"]) == ["top_sequences[0].sequence", "top_sequences[0].count"]
 
 
@@ -132,9 +132,9 @@ def test_detect_insights_puts_evidence_in_one_sparse_struct(spark):
         _by_hour(spark, [(9, 30), (10, 10), (11, 5)]),
         _by_zone(spark, ZONES),
         _by_demographic(spark, [("F", "adult", 50), ("M", "adult", 55)]),
-        spark.createDataFrame([("S1", WEEK, 1, "Z_C2", 8795)], "store_id string, week_start date, rank int, sequence string, count long"),
+        spark.createDataFrame([("S1", WEEK, 1, "Z_C2", 7310)], "store_id string, week_start date, rank int, sequence string, count long"),
     )
     rows = {r["id"]: r for r in found.collect()}
     assert sorted(rows) == ["I001", "I002", "I003", "I004", "I005", "I007"]
     assert rows["I003"]["evidence"]["zone_id"] == "Z_C2" and rows["I003"]["evidence"]["hour"] is None
-    assert rows["I007"]["evidence"]["count"] == 8795
+    assert rows["I007"]["evidence"]["count"] == 7310

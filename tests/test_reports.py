@@ -43,7 +43,7 @@ def report_frame(spark, texts, store="S1"):
 @pytest.mark.parametrize(
     "text,tokens",
     [
-        ("198.9s", ["198"]),
+        ("187.3s", ["187"]),
         ("199s and Z_C2", []),
         ("85,347", ["85", "347"]),
         ("-5", ["5"]),
@@ -109,8 +109,8 @@ def _insights(spark, rows):
 
 
 def test_evidence_mentions_and_grounding(spark):
-    ev_hot = (None, "Z_C2", None, None, 17976, None, None, 21.06, None, None, None)
-    ev_quiet = (9, None, None, None, 928, None, None, None, None, None, None)
+    ev_hot = (None, "Z_C2", None, None, 16420, None, None, 19.37, None, None, None)
+    ev_quiet = (9, None, None, None, 846, None, None, None, None, None, None)
     ins = _insights(
         spark,
         [
@@ -118,11 +118,11 @@ def test_evidence_mentions_and_grounding(spark):
             ("S1", WEEK, "I002", "quiet_hour", "h", ev_quiet, ["by_hour[9].journey_count"], "high"),
         ],
     )
-    doc = metrics_doc(spark, zones=[("Z_C2", 17976, 24.6, 21.06)])
-    texts = ["Z_C2 had 17976 entries, 21.1% of all; 928 at 09:00. Z_C9 is new.", "", None]
+    doc = metrics_doc(spark, zones=[("Z_C2", 16420, 31.4, 19.37)])
+    texts = ["Z_C2 had 16420 entries, 19.4% of all; 846 at 09:00. Z_C9 is new.", "", None]
     rep = report_frame(spark, texts)
     mentions = reports.evidence_mentions(rep, ins).toPandas()
-    assert sorted(mentions.value_text) == ["17976", "21.1", "928"]
+    assert sorted(mentions.value_text) == ["16420", "19.4", "846"]
     g = reports.grounding(rep, doc, ins).orderBy("report_id").toPandas()
     assert (g.verified_claims[0], g.total_claims[0]) == (4, 5)
     assert g.pct[0] == 80.0
