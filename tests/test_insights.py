@@ -60,7 +60,7 @@ def test_quiet_hour_and_its_tie(spark):
 
 
 ZONES = [
-    ("Z_C2", 16420, 31.4, 19.37),
+    ("Z_C2", 16420, 23.8, 19.37),
     ("Z_N10", 3000, 0.0, 3.51),
     ("Z_N2", 3000, 150.0, 3.51),
     ("Z_S2", 2000, 187.3, 2.34),
@@ -82,9 +82,9 @@ def test_hot_zone_tie_goes_to_the_smaller_zone_as_text(spark):
 
 def test_sticky_zone_rounds_headline_numbers_half_even(spark):
     row = insights.insight_sticky_zone(_by_zone(spark, ZONES)).first()
-    # mean of the five dwells is 97.74
-    assert row["zone_id"] == "Z_S2" and row["weekly_avg"] == 97.7
-    assert row["headline"] == "Zone Z_S2 has the highest avg dwell (187s vs network avg 98s)"
+    # mean of the five dwells is 96.22
+    assert row["zone_id"] == "Z_S2" and row["weekly_avg"] == 96.2
+    assert row["headline"] == "Zone Z_S2 has the highest avg dwell (187s vs network avg 96s)"
 
 
 def test_sticky_zone_silent_when_all_dwells_equal(spark):
@@ -96,7 +96,7 @@ def test_bounce_zone_needs_low_dwell_and_above_mean_entries(spark):
     row = insights.insight_bounce_zone(_by_zone(spark, ZONES)).first()
     assert row["zone_id"] == "Z_C2" and row["journeys"] == 16420
     assert row["headline"] == (
-        "Zone Z_C2 has high traffic (16420 entries) but very low dwell (31s) — possible layout or signage issue"
+        "Zone Z_C2 has high traffic (16420 entries) but very low dwell (24s) — possible layout or signage issue"
     )
     # Z_N10 has a filled-in dwell of 0 but fewer entries than the mean: not a candidate
     only_low = [("Z_N10", 3000, 0.0, 30.0), ("Z_E1", 7000, 120.0, 70.0)]

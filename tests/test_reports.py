@@ -118,7 +118,7 @@ def test_evidence_mentions_and_grounding(spark):
             ("S1", WEEK, "I002", "quiet_hour", "h", ev_quiet, ["by_hour[9].journey_count"], "high"),
         ],
     )
-    doc = metrics_doc(spark, zones=[("Z_C2", 16420, 31.4, 19.37)])
+    doc = metrics_doc(spark, zones=[("Z_C2", 16420, 23.8, 19.37)])
     texts = ["Z_C2 had 16420 entries, 19.4% of all; 846 at 09:00. Z_C9 is new.", "", None]
     rep = report_frame(spark, texts)
     mentions = reports.evidence_mentions(rep, ins).toPandas()
