@@ -31,7 +31,7 @@ from footfall.llm.word_arrays import mix, word_hashes
 
 WORDS, PERCENT = 5, 80
 BLOCK = 256  # sets of one part that a task compares with all others of the part at once
-SETS = "doc_id long, text_key long, n_shingles long, set_id long, bits array<long>, parts array<long>"
+SETS = "doc_id long, text_key long, n_shingles long, set_id long, small array<long>, bits array<long>, parts array<long>"
 
 
 def size_bands(largest: int, percent: int) -> tuple[np.ndarray, np.ndarray]:
@@ -103,9 +103,9 @@ def _parts(found: np.ndarray, n: np.ndarray, percent: int) -> tuple[np.ndarray,
     return np.concatenate(hashes)[order].view(np.int64), np.bincount(owner, minlength=len(n))
 
 
-def _bitmaps(found: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Parity bitmaps as 64-bit words, and the number of words of each: a power of two that grows with the set."""
-    words = 4 << np.ceil(np.log2(np.maximum(n * 0.8 / 256, 1))).astype(np.int64)
+def _bitmaps(found: np.ndarray, n: np.ndarray, wide: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Parity bitmaps as 64-bit words, and the number of words of each: four, or if ``wide`` a power of two that grows with the set."""
+    words = 4 << (np.ceil(np.log2(np.maximum(n * 0.8 / 256, 1))).astype(np.int64) * wide)
     doc = np.repeat(np.arange(len(n)), n)
     at = (found >> np.uint64(24)).astype(np.int64) & (64 * words[doc] - 1)
     odd = np.bincount(64 * (np.cumsum(words) - words)[doc] + at, minlength=64 * int(words.sum())) % 2
@@ -122,7 +122,7 @@ def shingle_sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (s for b in batches for s in slices(b)):
             found, n = shingles(batch, words)
-            columns = [pa.array(n), pa.array(_set_ids(found, n), mask=n == 0), _lists(*_bitmaps(found, n))]
+            columns = [pa.array(n), pa.array(_set_ids(found, n), mask=n == 0), _lists(*_bitmaps(found, n, False)), _lists(*_bitmaps(found, n, True))]
             columns = [batch.column("doc_id"), batch.column("text_key"), *columns, _lists(*_parts(found, n, percent))]
             yield pa.RecordBatch.from_arrays(columns, names=[c.split()[0] for c in SETS.split(", ")])
 
@@ -144,6 +144,9 @@ def _may_link(percent: int) -> Column:
     left, right = _folded("a.bits", "b.bits"), _folded("b.bits", "a.bits")
     counts = F.zip_with(left, right, lambda x, y: F.bit_count(x.bitwiseXOR(y)))
     differ = F.aggregate(counts, F.lit(0), lambda total, n: total + n)
+    # four words decide most pairs at little cost
+    first = sum((F.bit_count(F.get("a.small", F.lit(k)).bitwiseXOR(F.get("b.small", F.lit(k)))) for k in range(4)), F.lit(0))
+    near = near & (first * (100 + percent) <= (a + b) * (100 - percent))
     # bitmaps whose widths are further apart say nothing
     return F.when(near, F.coalesce(differ * (100 + percent) <= (a + b) * (100 - percent), F.lit(True))).otherwise(False)
 
@@ -191,7 +194,7 @@ def near_groups(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) ->
     """
     sets = store(shingle_sets(docs, words, percent), "shingle-sets")
     distinct = sets.filter("set_id is not null").dropDuplicates(["set_id"])
-    nodes = store(distinct.select("set_id", "n_shingles", "bits", "parts"), "distinct-sets")
+    nodes = store(distinct.select("set_id", "n_shingles", "small", "bits", "parts"), "distinct-sets")
     parts = nodes.select("set_id", F.explode("parts").alias("part"))
     shared = parts.groupBy("part").agg(F.min("set_id").alias("pivot"), F.max("set_id").alias("last"), F.count(F.lit(1)).alias("members"))
     shared = store(shared.filter("pivot < last").drop("last"), "shared-parts")
@@ -201,7 +204,7 @@ def near_groups(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) ->
 
     # every set of a part against one of them
     pairs = met.filter("set_id <> pivot").select(F.col("pivot").alias("a"), F.col("set_id").alias("b")).distinct()
-    a, b = (marks.select(F.col("set_id").alias(x), F.struct("n_shingles", "bits").alias(f"{x}_")) for x in "ab")
+    a, b = (marks.select(F.col("set_id").alias(x), F.struct("n_shingles", "small", "bits").alias(f"{x}_")) for x in "ab")
     described = pairs.join(b, "b").join(a, "a").select(F.struct("a", "a_.*").alias("a"), F.struct("b", "b_.*").alias("b"))
     first = _exact_links(docs, sets, described.filter(_may_link(percent)).select("a.a", "b.b"), words, percent)
     first = store(first, "links")
