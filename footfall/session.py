@@ -8,13 +8,14 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings every job assumes: UTC instants, adaptive execution, Arrow transfer.
+# Settings every job assumes: UTC instants, adaptive execution, Arrow transfer in batches that stay small however long the texts.
 REQUIRED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
 
 
