@@ -203,8 +203,13 @@ def toxicity_scores(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """``docs`` without the texts that score ``threshold`` or more."""
-    rows = docs.select(F.struct(*docs.columns).alias("row"), "text")
-    return toxicity_scores(rows, train(docs, labels)).filter(F.col("score") < threshold).select("row.*")
+    shared = docs.sparkSession.sparkContext.broadcast(train(docs, labels))
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (s for b in batches for s in slices(b)):
+            yield batch.filter(pa.array(shared.value.score(batch).astype(np.float64) < threshold))
+
+    return docs.mapInArrow(keep, docs.schema)
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
