@@ -31,7 +31,7 @@ from footfall.llm.word_arrays import mix, word_hashes
 
 WORDS, PERCENT = 5, 80
 BLOCK = 256  # sets of one part that a task compares with all others of the part at once
-SETS = "doc_id long, text_key long, n_shingles long, set_id long, small array<long>, bits array<long>, parts array<long>"
+SETS = "doc_id long, text_key long, n_shingles long, set_id long, small array<long>, bits array<long>"
 
 
 def size_bands(largest: int, percent: int) -> tuple[np.ndarray, np.ndarray]:
@@ -116,19 +116,37 @@ def _lists(values: np.ndarray, n: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.append(0, np.cumsum(n)).astype(np.int32), pa.array(values))
 
 
-def shingle_sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """One row per document: its set's size, id, bitmap and part hashes."""
+def shingle_sets(docs: DataFrame, words: int) -> DataFrame:
+    """One row per document: its set's size, id and bitmaps."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (s for b in batches for s in slices(b)):
             found, n = shingles(batch, words)
             columns = [pa.array(n), pa.array(_set_ids(found, n), mask=n == 0), _lists(*_bitmaps(found, n, False)), _lists(*_bitmaps(found, n, True))]
-            columns = [batch.column("doc_id"), batch.column("text_key"), *columns, _lists(*_parts(found, n, percent))]
+            columns = [batch.column("doc_id"), batch.column("text_key"), *columns]
             yield pa.RecordBatch.from_arrays(columns, names=[c.split()[0] for c in SETS.split(", ")])
 
     return _keyed(docs).mapInArrow(describe, SETS)
 
 
+def set_parts(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """The part hashes of every set: (set_id, part), once in each input partition however many copies it has there."""
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
+        for batch in (s for b in batches for s in slices(b)):
+            found, n = shingles(batch, words)
+            ids = _set_ids(found, n)
+            new = np.zeros(len(n), bool)
+            for row in np.flatnonzero(n):
+                new[row] = ids[row] not in seen
+                seen.add(ids[row])
+            parts, n_parts = _parts(found[np.repeat(new, n)], n[new], percent)
+            yield pa.RecordBatch.from_arrays([pa.array(np.repeat(ids[new], n_parts)), pa.array(parts)], names=["set_id", "part"])
+
+    return docs.select("text").mapInArrow(deal, "set_id long, part long")
+
+
 def _keyed(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), _text_key().alias("text_key"), "text")
 
@@ -192,15 +210,15 @@ def near_groups(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) ->
     text or one without words links with nothing. Rows without an id take part and get
     the smallest id of their group, or null. Other columns are ignored.
     """
-    sets = store(shingle_sets(docs, words, percent), "shingle-sets")
-    distinct = sets.filter("set_id is not null").dropDuplicates(["set_id"])
-    nodes = store(distinct.select("set_id", "n_shingles", "small", "bits", "parts"), "distinct-sets")
-    parts = nodes.select("set_id", F.explode("parts").alias("part"))
-    shared = parts.groupBy("part").agg(F.min("set_id").alias("pivot"), F.max("set_id").alias("last"), F.count(F.lit(1)).alias("members"))
+    sets = store(shingle_sets(docs, words), "shingle-sets")
+    marks = sets.filter("set_id is not null").dropDuplicates(["set_id"]).select("set_id", "n_shingles", "small", "bits")
+    marks = store(marks, "distinct-sets")
+    # there are many parts and few are shared: dealing them twice takes less than keeping them
+    parts = set_parts(docs, words, percent)
+    shared = parts.groupBy("part").agg(F.min("set_id").alias("pivot"), F.max("set_id").alias("last"))
     shared = store(shared.filter("pivot < last").drop("last"), "shared-parts")
     met = may_contain(parts, shared, "part", "shared").filter("shared").drop("shared").join(shared, "part")
-    met = store(met, "part-members")
-    marks = nodes.drop("parts")
+    met = store(met.distinct(), "part-members")
 
     # every set of a part against one of them
     pairs = met.filter("set_id <> pivot").select(F.col("pivot").alias("a"), F.col("set_id").alias("b")).distinct()
@@ -213,7 +231,8 @@ def near_groups(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) ->
     # sets of a part that are in different groups still, against each other
     grouped = met.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
     grouped = store(grouped, "grouped-members")
-    mixed = grouped.groupBy("part").agg(F.min("root").alias("r0"), F.max("root").alias("r1")).filter("r0 < r1").select("part")
+    mixed = grouped.groupBy("part").agg(F.min("root").alias("r0"), F.max("root").alias("r1"), F.count(F.lit(1)).alias("members"))
+    mixed = mixed.filter("r0 < r1").select("part", "members")
     open_members = grouped.join(mixed, "part").join(marks, "set_id").withColumn("blocks", F.ceil(F.col("members") / BLOCK).cast("int"))
     left = open_members.withColumn("block", F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int")).alias("a")
     right = open_members.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).alias("b")
