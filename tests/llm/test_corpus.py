@@ -4,6 +4,7 @@ import math
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from footfall.llm import language_model, toxicity
@@ -86,3 +87,41 @@ def test_language_model_sums(spark):
     after = [(i, f"the {w or ''}") for i, w in enumerate(sorted(filter(None, counts)))]
     start = language_model.text_scores(spark.createDataFrame([(0, "the")], "doc_id long, text string"), model).first().score
     assert start < 0 and language_model.text_scores(spark.createDataFrame(after, "doc_id long, text string"), model).count() == len(after)
+
+
+def test_language_model_learns_rare_contexts(spark):
+    # made-up texts: "quince" is far below a hundredth of all words; "jelly" and "plum" are equally common
+    filler = " ".join(f"w{k}" for k in range(60))
+    rows = [(i, f"{filler} quince jelly {filler} fresh plum {filler}") for i in range(30)]
+    model = language_model.train(spark.createDataFrame(rows, "doc_id long, text string"))
+    texts = spark.createDataFrame([(0, "quince jelly"), (1, "quince plum"), (2, "w7 jelly"), (3, "w7 plum")], "doc_id long, text string")
+    score = {r.doc_id: r.score for r in language_model.text_scores(texts, model).collect()}
+    assert score[0] > score[1] + 1 and score[2] == pytest.approx(score[3])
+
+
+def test_language_model_scores_every_pair(spark):
+    rows = [(i, " ".join(f"w{(i * k * k + k) % (7 + i)}" for k in range(40))) for i in range(30)]
+    pairs = Counter(p for _, t in rows for p in zip([None, *t.split()], [*t.split(), None]))
+    seating, d, strength = language_model.Seating(), language_model.DISCOUNT, language_model.STRENGTH
+    seats = lambda customers, weight: float(seating.mean_tables(np.array([customers]), np.array([weight]))[0])
+    total, kinds, sent, opened = Counter(), Counter(), Counter(), Counter()
+    for (before, word), n in pairs.items():
+        total[word] += n
+        kinds[before] += 1
+    own = {p: seats(n, (strength + d * kinds[p[0]]) * total[p[1]] / total.total()) for p, n in pairs.items()}
+    for (before, word), n in own.items():
+        sent[word] += n
+        opened[before] += n
+    tables = {w: seats(n, (strength + d * len(total)) / (len(total) + 1)) for w, n in sent.items()}
+    new = (strength + d * sum(tables.values())) / (len(total) + 1)
+
+    def chance(before, word):
+        parent = (sent[word] - d * tables.get(word, 0) + new) / (strength + sum(sent.values()))
+        return (pairs[before, word] - d * own.get((before, word), 0) + (strength + d * opened[before]) * parent) / (strength + total[before])
+
+    assert all(sum(chance(w, x) for x in [*total, "unseen"]) == pytest.approx(1) for w in [*total, "unseen"])
+    model = language_model.train(spark.createDataFrame(rows, "doc_id long, text string"))
+    texts = dict([*rows, (90, "w1 unseen w2 w2"), (91, "")])
+    for r in language_model.text_scores(spark.createDataFrame(list(texts.items()), "doc_id long, text string"), model).collect():
+        words = texts[r.doc_id].split()
+        assert r.score == pytest.approx(sum(math.log10(chance(*p)) for p in zip([None, *words], [*words, None])))
