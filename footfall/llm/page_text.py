@@ -14,7 +14,7 @@ from __future__ import annotations
 import html
 import json
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from zlib import crc32
 
@@ -102,22 +102,52 @@ def parse(source: str) -> Node:
     return root
 
 
-def _pieces(node: Node, skip: frozenset[str], path: str, inside_main: bool, out: list[str]) -> None:
+# Checksums of template texts by the path of the elements that hold them.
+Template = dict[str, set[int]]
+
+
+def _runs(node: Node) -> list[list[Node]]:
+    """The block elements of a node; neighbours of one kind are a single slot, as lists and paragraphs vary in length."""
+    runs: list[list[Node]] = []
+    for child in node.children:
+        if isinstance(child, Node) and child.tag not in _INLINE and child.tag not in _VOID:
+            if runs and runs[-1][0].key == child.key:
+                runs[-1].append(child)
+            else:
+                runs.append([child])
+    return runs
+
+
+def _checksum(run: list[Node]) -> int:
+    return crc32(" ".join(_text(n, inside_main=True) for n in run).encode("utf-8", "replace"))
+
+
+def _template_nodes(node: Node, template: Template, path: str) -> set[int]:
+    """Ids of the children that hold a template text of their path, alone or as a whole run."""
+    found = set()
+    for run in _runs(node) if template else ():
+        if texts := template.get(f"{path}/{run[0].key}"):
+            found.update(id(n) for n in run if _checksum(run) in texts or _checksum([n]) in texts)
+    return found
+
+
+def _pieces(node: Node, template: Template, path: str, inside_main: bool, out: list[str]) -> None:
+    skip = _template_nodes(node, template, path)
     for child in node.children:
         if isinstance(child, str):
             out.append(child)
-        elif not child.dropped(inside_main) and (below := f"{path}/{child.key}") not in skip:
+        elif not child.dropped(inside_main) and id(child) not in skip:
             apart = child.tag not in _INLINE
             if apart:
                 out.append(" ")
-            _pieces(child, skip, below, inside_main or child.tag in ("article", "main"), out)
+            _pieces(child, template, f"{path}/{child.key}", inside_main or child.tag in ("article", "main"), out)
             if apart:
                 out.append(" ")
 
 
-def _text(node: Node, skip: frozenset[str] = frozenset(), path: str = "", inside_main: bool = False) -> str:
+def _text(node: Node, template: Template | None = None, path: str = "", inside_main: bool = False) -> str:
     out: list[str] = []
-    _pieces(node, skip, path, inside_main, out)
+    _pieces(node, template or {}, path, inside_main, out)
     return " ".join("".join(out).split())
 
 
@@ -126,16 +156,9 @@ Tree = list
 
 
 def skeleton(node: Node) -> Tree:
-    """The tree of a page's elements; neighbours of one kind are a single slot, as lists and paragraphs vary in length."""
-    runs: list[list[Node]] = []
-    for child in node.children:
-        if isinstance(child, Node) and child.tag not in _INLINE and child.tag not in _VOID:
-            if runs and runs[-1][0].key == child.key:
-                runs[-1].append(child)
-            else:
-                runs.append([child])
-    children = [skeleton(r[0]) if len(r) == 1 else [r[0].key, crc32(" ".join(map(_text, r)).encode("utf-8", "replace")), 1, []] for r in runs]
-    return [node.key, crc32(_text(node).encode("utf-8", "replace")), 1, children]
+    """The tree of a page's block elements."""
+    children = [skeleton(r[0]) if len(r) == 1 else [r[0].key, _checksum(r), 1, []] for r in _runs(node)]
+    return [node.key, _checksum([node]), 1, children]
 
 
 def match(a: Tree, b: Tree) -> tuple[int, list]:
@@ -173,8 +196,8 @@ def align(a: Tree, b: Tree, pairs: list | None = None) -> Tree:
     return [a[0], a[1] if a[1] == b[1] else None, a[2] + b[2], children]
 
 
-def template_paths(tree: Tree, path: str = "") -> list[str]:
-    """Paths of nodes that are the same on all of a host's pages, where text beside them varies."""
+def template_texts(tree: Tree, path: str = "") -> list[tuple[str, int]]:
+    """Path and checksum of nodes that are the same on all of a host's pages, where text beside them varies."""
     if tree[1] is not None:
         return []
     found = []
@@ -182,8 +205,8 @@ def template_paths(tree: Tree, path: str = "") -> list[str]:
     for child in tree[3]:
         below = f"{path}/{child[0]}"
         if varies and child[1] is not None and child[2] >= max(ENOUGH_PAGES, tree[2] // 2):
-            found.append(below)
-        found += template_paths(child, below)
+            found.append((below, child[1]))
+        found += template_texts(child, below)
     return found
 
 
@@ -197,7 +220,7 @@ def _main(node: Node, path: str = "") -> Iterator[tuple[Node, str]]:
                 yield from _main(child, below)
 
 
-def main_text(source: str | None, template: frozenset[str] = frozenset()) -> str:
+def main_text(source: str | None, template: Template | None = None) -> str:
     """The page's article: its main regions, or else the whole body, without template and boilerplate."""
     root = parse(source or "")
     texts = [_text(node, template, path, True) for node, path in _main(root)]
@@ -205,7 +228,7 @@ def main_text(source: str | None, template: frozenset[str] = frozenset()) -> str
 
 
 def host_templates(pages: DataFrame) -> DataFrame:
-    """host and ``template``: paths of the nodes that its pages share."""
+    """host and ``template``: path and checksum of the texts that its pages share."""
 
     def trees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[str, Tree] = {}
@@ -227,10 +250,10 @@ def host_templates(pages: DataFrame) -> DataFrame:
         tree, *rest = map(json.loads, sorted(group["tree"]))
         for other in rest:
             tree = align(tree, other)
-        return pd.DataFrame({"host": [key[0]], "template": [template_paths(tree)]})
+        return pd.DataFrame({"host": [key[0]], "template": [[{"path": p, "checksum": c} for p, c in template_texts(tree)]]})
 
     found = pages.select("host", "html").mapInArrow(trees, "host string, tree string")
-    return found.groupBy("host").applyInPandas(join, "host string, template array<string>")
+    return found.groupBy("host").applyInPandas(join, "host string, template array<struct<path:string,checksum:long>>")
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
@@ -241,10 +264,16 @@ def extract_text(pages: DataFrame) -> DataFrame:
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1)), F.lit(""))
     pages = pages.select("page_id", "url", "html", host.alias("host"))
 
+    def by_path(template: Iterable[dict]) -> Template:
+        found: Template = {}
+        for text in template:
+            found.setdefault(text["path"], set()).add(text["checksum"])
+        return found
+
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (s for b in batches for s in slices(b, "html")):
             rows = zip(batch.column("html").to_pylist(), batch.column("template").to_pylist())
-            texts = pa.array([main_text(source, frozenset(template or ())) for source, template in rows], pa.string())
+            texts = pa.array([main_text(source, by_path(template or ())) for source, template in rows], pa.string())
             yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), texts], names=["page_id", "url", "text"])
 
     schema = pages.select("page_id", "url").schema.add("text", "string")

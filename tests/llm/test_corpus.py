@@ -54,6 +54,20 @@ def test_page_text(spark):
     assert texts == Counter([(i, f"Title {i} One two &amp; three {i} Four five") for i in range(4)] + [(8, ""), (9, "plain <text"), (9, "")])
 
 
+def texts_of_pages(spark, pages):
+    rows = [(i, "http://h.example/%d" % i, page) for i, page in enumerate(pages)]
+    return [r.text for r in extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).orderBy("page_id").collect()]
+
+
+def test_constant_text_leaves_others_on_its_path(spark):
+    page = (
+        "<article><h1>Title {0}</h1><p>Body {0}</p><ul><li>Item {0}</ul><h2>Summary</h2><p>More {0}<h2>Part {0}</h2>"
+        "<div><header>Head {0}</header></div><p>Thanks for reading.</p></article>"
+    )
+    expected = [f"Title {i} Body {i} Item {i} More {i} Part {i} Head {i}" for i in range(4)]
+    assert texts_of_pages(spark, [page.format(i) for i in range(4)]) == expected
+
+
 def test_toxicity_on_held_out_documents(spark):
     # made-up words stand for insults
     rows = [(i, " ".join(f"w{(i * k) % 97}" for k in range(2, 90)) + (" grobnik!" if i % 4 == 0 else "")) for i in range(400)]
