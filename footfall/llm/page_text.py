@@ -42,9 +42,15 @@ _INLINE = set(
 _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 _HOLDERS = {"ul", "ol", "dl", "table", "article", "main", "section", "div", "body", "td"}
 _BOILERPLATE = {"nav", "footer", "aside", "form", "button", "select", "dialog", "menu", "head"}
+_BOILERPLATE_WORD = (
+    r"(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|disqus|footer|masthead|menu|modal|nav\w*|newsletter|notice|"
+    r"popup|promo\w*|related|share|sharing|sidebar|signup|social|sponsor\w*|subscribe|widget|complementary|contentinfo)"
+)
+# A whole class, id or role: such a word, perhaps with where it stands and what kind of box it is; "no-sidebar" describes a page's layout.
 _BOILERPLATE_NAME = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|disqus|footer|masthead|menu|modal|nav\w*|newsletter|notice|"
-    r"popup|promo\w*|related|share|sharing|sidebar|signup|social|sponsor\w*|subscribe|widget|navigation|complementary|contentinfo)(?:$|[\s_-])", re.I
+    rf"(?<!\S)(?:(?:site|page|main|global|top|post|article|entry|blog)[_-]+)?{_BOILERPLATE_WORD}"
+    rf"(?:[_-]+(?:{_BOILERPLATE_WORD}|area|articles|bar|block|body|box|buttons?|container|form|icons|inner|items?|links?|list|panel|posts|section|slot|"
+    r"text|title|unit|wrap|wrapper))*[_-]*(?!\S)", re.I
 )
 
 
@@ -53,6 +59,7 @@ class Node:
     tag: str
     name: str = ""
     children: list[Node | str] = field(default_factory=list)
+    holds_main: bool = False  # the page's first article or main element is inside
 
     @property
     def key(self) -> str:
@@ -60,13 +67,18 @@ class Node:
 
     def dropped(self, inside_main: bool) -> bool:
         # a heading block inside the article belongs to it; the page's own header doesn't
-        return self.tag in _BOILERPLATE or (self.tag == "header" and not inside_main) or bool(self.name and _BOILERPLATE_NAME.search(self.name))
+        if self.tag in _BOILERPLATE or (self.tag == "header" and not inside_main):
+            return True
+        # names of what surrounds the text tell of the page; later articles may be comments or teasers, whose box is dropped
+        named = self.name and not self.holds_main and self.tag not in ("html", "body", "main", "article")
+        return bool(named and _BOILERPLATE_NAME.search(self.name))
 
 
 def parse(source: str) -> Node:
     """The page's DOM tree; unclosed and stray tags are put right as browsers do for common cases."""
     root = Node("#root")
     stack, at = [root], 0
+    awaited = {"article", "main"}
 
     def add_text(text: str) -> None:
         if text:
@@ -96,6 +108,10 @@ def parse(source: str) -> Node:
         names = " ".join(sorted(filter(None, (a or b or c for a, b, c in _NAMES.findall(m[4]))))) if m[4] else ""
         node = Node(tag, re.sub(r"\d+", "", names))
         stack[-1].children.append(node)
+        if tag in awaited:
+            awaited.remove(tag)
+            for around in stack:
+                around.holds_main = True
         if tag not in _VOID:
             stack.append(node)
     add_text(source[at:])

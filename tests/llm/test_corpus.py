@@ -9,7 +9,7 @@ import pytest
 
 from footfall.llm import language_model, toxicity
 from footfall.llm.exact_dedup import drop_duplicates, duplicate_groups
-from footfall.llm.page_text import extract_text
+from footfall.llm.page_text import extract_text, main_text
 from footfall.llm.phrase_fingerprints import compare_with_edited, fingerprint, likeness, parse
 
 ROWS = [(4, "a b", "x"), (2, "ab", "y"), (3, "a\tb", "z"), (7, None, "x"), (6, " ", "x"), (6, " ", "x"), (None, "q", "x"), (1, "Ab", "x")]
@@ -68,6 +68,15 @@ def test_constant_text_leaves_others_on_its_path(spark):
     assert texts_of_pages(spark, [page.format(i) for i in range(4)]) == expected
 
 
+@pytest.mark.parametrize("page", [
+    "<body class='single no-sidebar'><p>Text</p>", "<body class=sidebar><p>Text</p>", "<div class='content with-sidebar'><p>Text</p></div>",
+    "<div class=widget><article class=sponsor><p>Text</p></article></div><div class=comments><article>First!</article></div>",
+    "<div id=site-footer>Imprint</div><p>Text</p><div class='x ad-box'>Buy</div><div class=related-posts>More</div>",
+])
+def test_names_of_page_parts(page):
+    assert main_text(page) == "Text"
+
+
 def test_toxicity_on_held_out_documents(spark):
     # made-up words stand for insults
     rows = [(i, " ".join(f"w{(i * k) % 97}" for k in range(2, 90)) + (" grobnik!" if i % 4 == 0 else "")) for i in range(400)]
