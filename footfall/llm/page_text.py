@@ -5,8 +5,9 @@ pairwise into one tree per host: nodes whose text is the same on every page are
 slots whose text varies hold content. A page's text is that of its main region without
 template nodes and without menus, adverts, forms, comments and the like.
 
-Trees are aligned inside each task first, so a host's pages reduce to a few small trees
-before they meet, however many there are.
+Pages of a host with the same text count once, so that copies of a page don't make its text
+template. Trees are aligned inside each task first, so a host's pages reduce to a few small
+trees before they meet, however many there are.
 """
 
 from __future__ import annotations
@@ -23,10 +24,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.llm.storage import read_table, slices
+from footfall.llm.storage import read_table, slices, texts_of
 
 ENOUGH_PAGES = 3  # pages that must agree before a constant node counts as template
-_HELD_HOSTS = 2000  # trees that a task keeps before passing them on
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|title|iframe|svg)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</\1\s*>|\Z)"
@@ -247,20 +247,28 @@ def host_templates(pages: DataFrame) -> DataFrame:
     """host and ``template``: path and checksum of the texts that its pages share."""
 
     def trees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: dict[str, Tree] = {}
-
-        def flush() -> pa.RecordBatch:
-            rows = {"host": list(held), "tree": [json.dumps(t) for t in held.values()]}
-            held.clear()
-            return pa.RecordBatch.from_pydict(rows, schema=pa.schema([("host", pa.string()), ("tree", pa.string())]))
+        for batch in batches:
+            found = [skeleton(root) for root in map(parse, texts_of(batch, "html"))]
+            columns = [batch.column("host"), pa.array([t[1] for t in found], pa.int64()), pa.array(map(json.dumps, found), pa.string())]
+            yield pa.RecordBatch.from_arrays(columns, names=["host", "content", "tree"])
 
+    def align_distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """One tree for each host from rows in order of host and content."""
+        host, content, tree = None, None, None
         for batch in batches:
-            for host, source in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist()):
-                tree = skeleton(parse(source or ""))
-                held[host] = align(held[host], tree) if host in held else tree
-            if len(held) > _HELD_HOSTS:
-                yield flush()
-        yield flush()
+            done = []
+            for row in zip(*(batch.column(c).to_pylist() for c in ("host", "content", "tree"))):
+                if row[0] != host:
+                    done += [(host, json.dumps(tree))] if tree else []
+                    tree = json.loads(row[2])
+                elif row[1] != content:
+                    tree = align(tree, json.loads(row[2]))
+                host, content = row[:2]
+            yield as_batch(done)
+        yield as_batch([(host, json.dumps(tree))] if tree else [])
+
+    def as_batch(rows: list[tuple[str, str]]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], pa.string()) for k in (0, 1)], names=["host", "tree"])
 
     def join(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
         tree, *rest = map(json.loads, sorted(group["tree"]))
@@ -268,8 +276,9 @@ def host_templates(pages: DataFrame) -> DataFrame:
             tree = align(tree, other)
         return pd.DataFrame({"host": [key[0]], "template": [[{"path": p, "checksum": c} for p, c in template_texts(tree)]]})
 
-    found = pages.select("host", "html").mapInArrow(trees, "host string, tree string")
-    return found.groupBy("host").applyInPandas(join, "host string, template array<struct<path:string,checksum:long>>")
+    each = pages.select("host", "html").mapInArrow(trees, "host string, content long, tree string")
+    each = each.repartition("host", "content").sortWithinPartitions("host", "content", "tree")
+    return each.mapInArrow(align_distinct, "host string, tree string").groupBy("host").applyInPandas(join, "host string, template array<struct<path:string,checksum:long>>")
 
 
 def extract_text(pages: DataFrame) -> DataFrame:

@@ -68,6 +68,13 @@ def test_constant_text_leaves_others_on_its_path(spark):
     assert texts_of_pages(spark, [page.format(i) for i in range(4)]) == expected
 
 
+def test_copies_of_a_page_are_no_template(spark):
+    other = "<article><h1>Title {0}</h1><p>Body {0}</p></article><footer>{0}</footer>"
+    copied = "<article><h1>Own</h1><p>Text</p><table><tr><td>Only here</table></article><footer>{0}</footer>"
+    texts = texts_of_pages(spark, [*(other.format(i) for i in range(4)), *(copied.format(i) for i in range(5))])
+    assert texts == [f"Title {i} Body {i}" for i in range(4)] + ["Own Text Only here"] * 5
+
+
 @pytest.mark.parametrize("page", [
     "<body class='single no-sidebar'><p>Text</p>", "<body class=sidebar><p>Text</p>", "<div class='content with-sidebar'><p>Text</p></div>",
     "<div class=widget><article class=sponsor><p>Text</p></article></div><div class=comments><article>First!</article></div>",
