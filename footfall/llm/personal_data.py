@@ -4,7 +4,7 @@ Identifiers are first found as they stand. Then an offset-preserving transducer
 disguised stretches (full-width and look-alike characters, digits spelled as words, "at"
 and "dot" in brackets or between spaces) and keeps, for every normalised character, the
 source characters it came from. Identifiers found in the normalised text are mapped back
-to source spans; one that overlaps a span found before adds nothing.
+to source spans; one that adds no letter or digit to the spans found before is left out.
 """
 
 from __future__ import annotations
@@ -122,6 +122,16 @@ def normalise(text: str) -> tuple[str, list[int], list[int]]:
     return "".join([*parts, text[at:]]), starts, ends
 
 
+def _reaches_beyond(text: str, span: Span, taken: list[Span]) -> bool:
+    """Whether a letter or digit of ``span`` lies outside all ``taken`` ones."""
+    at = span[0]
+    for start, end in sorted(s for s in taken if s[0] < span[1] and span[0] < s[1]):
+        if any(map(str.isalnum, text[at:start])):
+            return True
+        at = max(at, end)
+    return any(map(str.isalnum, text[at : span[1]]))
+
+
 def find_spans(text: str) -> tuple[dict[str, list[Span]], dict[str, list[Span]]]:
     """Spans of each kind as they stand, and all spans with the disguised ones."""
     plain = plain_spans(text)
@@ -132,14 +142,14 @@ def find_spans(text: str) -> tuple[dict[str, list[Span]], dict[str, list[Span]]]
     every = {}
     for kind, spans in plain_spans(clear).items():
         mapped = [(starts[a], ends[b - 1]) for a, b in spans]
-        new = [s for s in mapped if not any(s[0] < b and a < s[1] for a, b in taken)]
+        new = [s for s in mapped if _reaches_beyond(text, s, taken)]
         taken += new
         every[kind] = sorted(plain[kind] + new)
     return plain, every
 
 
 def mask(text: str | None) -> str | None:
-    """The text with each span replaced by its kind, such as ``<email>``; null stays null."""
+    """The text with each span, or spans that overlap, replaced by the first one's kind, such as ``<email>``; null stays null."""
     if not text:
         return text
     out, at = [], 0

@@ -18,10 +18,14 @@ def found(text):
     ("аnn@mаil.example.com", "email", "аnn@mаil.example.com"),
     ("call plus one two six two five five five three seven five two", "phone", "plus one two six two five five five three seven five two"),
     ("pay ４１１１ 1111 1111 1111 x", "card", "４１１１ 1111 1111 1111"),
+    ("to аnn@mail.example.com now", "email", "аnn@mail.example.com"),
+    ("to ann@mail.example [dot] com now", "email", "ann@mail.example [dot] com"),
+    ("call +1 262 555 37５２ now", "phone", "+1 262 555 37５２"),
+    ("call +1 262 555 37 five two one now", "phone", "+1 262 555 37 five two one"),
 ])
 def test_disguised(text, kind, source):
     plain, every = found(text)
-    assert every[kind][0] == source or source.endswith(every[kind][0])
+    assert source in every[kind] and mask(text) == text.replace(source, f"<{kind}>")
     for k, spans in plain.items():
         assert set(spans) <= set(every[k])
 
