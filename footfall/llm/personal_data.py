@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.llm.storage import read_table, slices, texts_of
+from footfall.llm.top_level_domains import TOP_LEVEL_DOMAINS
 
 KINDS = {
     "email": re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"),
@@ -45,11 +46,20 @@ SPELLED = {
 }
 _AT, _DOT = "at|arroba|arobase|ät", "dot|punkt|punto|point"
 _WORD = "[A-Za-z0-9_%+-]+"
-# Endings that mark a spoken address; other words after "dot" are taken as prose.
+# Endings that mark a spoken address whatever stands around it.
 _ENDING = "com|org|net|edu|gov|info|biz|dev|app|ai|io|eu|uk|de|fr|es|it|nl|ch|at|ca|us"
+# Many other top-level domains are words too: "at some point in time" and "at the dot in the middle" are prose.
+_ARTICLE = "(?:an?|the|this|that|these|those|each|every|any|some|one|no|what|which|its|his|her|their|my|our|your)"
+_OTHER_ENDING = (
+    rf"(?!{_ARTICLE} |{_WORD} point (?:am|as|by|do|for|in|is|my|no|now|so|to)(?!\w)){_WORD}(?:\.{_WORD})* (?:{_DOT}) "
+    rf"(?:{'|'.join(TOP_LEVEL_DOMAINS)})(?!\w)(?! {_ARTICLE}(?!\w))"
+)
+# With two spoken dots the shape is clear enough for any ending.
+_TWO_DOTS = rf"{_WORD}(?:\.{_WORD})*(?: (?:{_DOT}) {_WORD}(?:\.{_WORD})*)+ (?:{_DOT}) [a-z]{{2,}}(?!\w)"
 # name at host dot com, without brackets: the whole shape must be there
 _SPOKEN = re.compile(
-    rf"(?<![\w.])(?:{_WORD}(?:\.| (?:{_DOT}) ))*{_WORD}( (?:{_AT}) ){_WORD}(?:(?: (?:{_DOT}) |\.){_WORD})* (?:{_DOT}) (?:{_ENDING})(?!\w)", re.I
+    rf"(?<![\w.])(?:{_WORD}(?:\.| (?:{_DOT}) ))*{_WORD}( (?:{_AT}) )"
+    rf"(?:{_TWO_DOTS}|{_WORD}(?:(?: (?:{_DOT}) |\.){_WORD})* (?:{_DOT}) (?:{_ENDING})(?!\w)|{_OTHER_ENDING})", re.I
 )
 _BRACKETED = re.compile(rf"\s*[\[({{<]\s*(?:({_AT}|@)|({_DOT}|\.))\s*[\])}}>]\s*", re.I)
 _SPOKEN_DOT = re.compile(rf" (?:{_DOT}) ", re.I)

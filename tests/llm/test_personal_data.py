@@ -37,7 +37,18 @@ def test_plain_rules():
     }
 
 
-@pytest.mark.parametrize("text", ["", "Look at the dot on the map.", "one two buckle my shoe", "meet me at noon (at the gate)", "ratio 3.5"])
+@pytest.mark.parametrize("address", [
+    *(f"ann at example dot {e}" for e in ("pl", "se", "jp", "br", "in", "me", "xyz", "com")), "ann at mail dot example dot pl",
+    "ann dot b at mail dot example dot internal", "ann arobase exemple point be", "ann at mail.example dot se",
+])
+def test_spoken_addresses(address):
+    assert mask(f"write to {address}, please") == "write to <email>, please" and mask(f"{address} is mine") == "<email> is mine"
+
+
+@pytest.mark.parametrize("text", [
+    "Look at the dot in the middle.", "It was at some point in time.", "We are at boiling point in May.", "She looked at polka dot dresses.",
+    "", "Look at the dot on the map.", "one two buckle my shoe", "meet me at noon (at the gate)", "ratio 3.5",
+])
 def test_ordinary_text(text):
     assert found(text) == ({}, {}) and mask(text) == text
 
