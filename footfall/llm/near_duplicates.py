@@ -210,6 +210,11 @@ def near_groups(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) ->
     text or one without words links with nothing. Rows without an id take part and get
     the smallest id of their group, or null. Other columns are ignored.
     """
+    return _rooted_groups(docs, words, percent).drop("root")
+
+
+def _rooted_groups(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """``near_groups`` with ``root``, which tells groups apart that have no id or share one."""
     sets = store(shingle_sets(docs, words), "shingle-sets")
     marks = sets.filter("set_id is not null").dropDuplicates(["set_id"]).select("set_id", "n_shingles", "small", "bits")
     marks = store(marks, "distinct-sets")
@@ -250,24 +255,28 @@ def near_groups(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) ->
     rows = store(rows.withColumn("root", F.coalesce("root", "set_id", alone)), "document-sets")
     smallest = rows.groupBy("root").agg(F.min("doc_id").alias("smallest"))
     component = F.when(F.col("set_id").isNull(), F.col("doc_id")).otherwise(F.col("smallest"))
-    return rows.join(smallest, "root").select("doc_id", "n_shingles", component.alias("component_id"), "text_key")
+    return rows.join(smallest, "root").select("doc_id", "n_shingles", component.alias("component_id"), "text_key", "root")
 
 
 def keep_one_of_each(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
     """``docs`` without the near-duplicates of a document that stays: the one with the smallest id of each group.
 
     Rows with the same id and the same text are one document here and stay or go together.
+    Rows without an id are documents of their own; one stays if no row of its group has an id.
     """
-    groups = store(near_groups(docs, words, percent).filter("n_shingles > 0 and component_id is not null"), "near-groups")
-    keeper = groups.filter("doc_id = component_id").groupBy("component_id").agg(F.min("text_key").alias("kept_text"))
-    lost = F.col("doc_id").isNull() | (F.col("doc_id") != F.col("component_id")) | (F.col("text_key") != F.col("kept_text"))
-    gone = groups.join(keeper, "component_id").filter(lost).select(
-        F.xxhash64("doc_id", "text_key").alias("_row_key")
-    ).distinct()
-    gone = store(gone, "near-copies")
-    marked = may_contain(docs.withColumn("_row_key", F.xxhash64(F.col("doc_id").cast("long"), _text_key())), gone, "_row_key", "_maybe")
-    rest = marked.filter("_maybe").join(gone, "_row_key", "left_anti")
-    return marked.filter("not _maybe").select(*docs.columns).unionByName(rest.select(*docs.columns))
+    groups = store(_rooted_groups(docs, words, percent).filter("n_shingles > 0"), "near-groups")
+    document = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key")
+    keeper = groups.groupBy("root").agg(F.min(document).alias("kept"))
+    row_key = F.xxhash64("doc_id", "text_key").alias("_row_key")
+    gone = groups.join(keeper, "root").filter(~document.eqNullSafe(F.col("kept"))).select(row_key, F.lit(False).alias("_once")).distinct()
+    # equal texts without an id share a key, so one of their rows is picked
+    several = groups.filter("doc_id is null").groupBy(row_key).count().filter("count > 1").select("_row_key", F.lit(True).alias("_once"))
+    copies = store(gone.unionByName(several).groupBy("_row_key").agg(F.min("_once").alias("_once")), "near-copies")
+    marked = may_contain(docs.withColumn("_row_key", F.xxhash64(F.col("doc_id").cast("long"), _text_key())), copies, "_row_key", "_maybe")
+    rest = marked.filter("_maybe").join(copies, "_row_key", "left_anti")
+    one = marked.filter("doc_id is null and _maybe").join(copies.filter("_once"), "_row_key", "left_semi").dropDuplicates(["_row_key"])
+    untouched, rest, one = (k.select(*docs.columns) for k in (marked.filter("not _maybe"), rest, one))
+    return untouched.unionByName(rest).unionByName(one)
 
 
 def document_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -64,3 +64,11 @@ def test_one_of_each_group_stays(spark):
     kept = keep_one_of_each(docs)
     assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [1, 2, 3, 9]
     assert keep_one_of_each(docs.limit(0)).count() == 0
+
+
+def test_one_stays_of_groups_without_ids(spark):
+    first, second = (" ".join(f"{w}{i}" for i in range(60)) for w in "wv")
+    rows = [(None, first), (None, first), (None, first + " more"), (None, second), (None, second), (7, second + " more"), (None, None), (None, None)]
+    kept = keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert [r.text for r in kept if r.doc_id == 7] == [second + " more"] and sum(r.text is None for r in kept) == 2
+    assert len(kept) == 4 and sum((r.text or "").startswith(first) for r in kept) == 1
