@@ -2,7 +2,7 @@
 
 Documents are written in ascending ``doc_id`` order. Each shard holds whole documents
 and a Re-Pair grammar: frequent neighbouring ids are replaced by a new symbol, again
-and again, until none is frequent. A shard row stores the remaining symbols, the rules
+and again, until none is frequent or a round saves under a hundredth. A shard row stores the remaining symbols, the rules
 (two symbols each) and every rule's expanded length, so any stretch of ids can be read
 by expanding only the symbols that cover it.
 """
