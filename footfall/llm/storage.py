@@ -32,9 +32,28 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 def store(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once below the shared work folder and read it back, which cuts its lineage."""
+    return store_at(df, name)[0]
+
+
+def store_at(df: DataFrame, name: str) -> tuple[DataFrame, str]:
+    """:func:`store`, and the path of the new table for :func:`remove`."""
     path = scratch_path(df.sparkSession, name)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path), path
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a table that the same run wrote with :func:`store_at` and doesn't read any more."""
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    where.getFileSystem(spark._jsc.hadoopConfiguration()).delete(where, True)
+
+
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores added until no column of ``df`` is called that."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
 
 
 def slices(batch: pa.RecordBatch, column: str = "text", limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
