@@ -2,6 +2,7 @@
 
 from footfall.functions.columns import (
     exact_mean,
+    exact_sum,
     fixed_text,
     join_null_safe,
     micros,
@@ -14,6 +15,7 @@ from footfall.functions.text import NUMBER_PATTERN, ascii_digits, word_bounded
 
 __all__ = [
     "exact_mean",
+    "exact_sum",
     "NUMBER_PATTERN",
     "ascii_digits",
     "fixed_text",

@@ -37,16 +37,68 @@ def shortest_decimal_text(col: Column | str, max_digits: int = 2) -> Column:
     return F.when(c.isNotNull(), out)
 
 
-def exact_mean(col: Column | str) -> Column:
-    """Mean of a double column that does not depend on row order or partitioning.
+# Doubles are summed as whole numbers of these units; each holds 56 bits of a value.
+_UNITS = (2.0**56, 1.0, 2.0**-56, 2.0**-112)
+_BASE = 1 << 56
+
+
+def exact_sum(col: Column | str) -> Column:
+    """Exact sum of the stored doubles, rounded once to the nearest one; null and NaN are skipped.
 
-    Values are summed exactly as DECIMAL(38,18), the sum is rounded once to the
-    nearest double (as ``math.fsum`` does), then divided by the count of non-null
-    values. A plain ``avg`` adds in arrival order, so a mean that is a decimal tie
-    (60.05) could round either way from one run to the next.
+    A plain ``sum`` rounds after every addition, so it depends on the order of rows. Here each
+    value is cut into whole numbers of four units, from 2**56 down to 2**-112. These are added
+    as decimals, then carried, and the total is rounded once, as ``math.fsum`` does. Bits below
+    the last unit are dropped. Values of 2**84 and more are added as doubles.
     """
     c = F.col(col) if isinstance(col, str) else col
-    return F.sum(c.cast("decimal(38,18)")).cast("double") / F.count(c)
+    huge = F.abs(c) >= F.lit(2.0**84)
+    rest, sums = F.when(~huge & ~F.isnan(c), c), []
+    for unit in _UNITS:
+        whole = (rest / F.lit(unit)).cast("long")
+        sums.append(F.coalesce(F.sum(whole.cast("decimal(20,0)")), F.lit(0)).cast("decimal(38,0)"))
+        rest = rest - whole * F.lit(unit)
+    large = F.sum(F.when(huge & ~F.isnan(c), c))
+    return F.when(F.count(F.when(~F.isnan(c), c)) > 0, _rounded_once(sums) + F.coalesce(large, F.lit(0.0)))
+
+
+def _carried(sums: Column) -> Column:
+    """The same total with all but the first number from 0 to below the base."""
+    base = F.lit(_BASE).cast("decimal(38,0)")
+
+    def carry(done: Column, x: Column) -> Column:
+        total = (x + done["up"]).cast("decimal(38,0)")
+        digit = F.pmod(total, base).cast("decimal(38,0)")
+        up = ((total - digit) / base).cast("decimal(38,0)")
+        return F.struct(up.alias("up"), F.concat(F.array(digit), done["digits"]).alias("digits"))
+
+    start = F.struct(F.lit(0).cast("decimal(38,0)").alias("up"), F.array().cast("array<decimal(38,0)>").alias("digits"))
+    lower = F.aggregate(F.reverse(F.slice(sums, 2, len(_UNITS) - 1)), start, carry)
+    return F.transform(F.array(lower), lambda x: F.concat(F.array((sums[0] + x["up"]).cast("decimal(38,0)")), x["digits"]))[0]
+
+
+def _rounded_once(sums: list[Column]) -> Column:
+    """The nearest double to a total given in ``_UNITS``."""
+
+    def leading(digits: Column, k: int) -> Column:
+        """The total from its first two numbers, the ``k``-th and the next; a last bit tells that something follows them."""
+        follows = F.exists(F.slice(digits, k + 3, len(_UNITS)), lambda x: x > 0).cast("int")
+        both = digits[k] * F.lit(2 * _BASE).cast("decimal(18,0)") + digits[k + 1] * 2 + follows
+        return both.cast("decimal(38,0)").cast("double") * F.lit(_UNITS[k + 1] / 2)
+
+    def nearest(digits: Column) -> Column:
+        return F.when(digits[0] > 0, leading(digits, 0)).when(digits[1] > 0, leading(digits, 1)).otherwise(leading(digits, 2))
+
+    def signed(digits: Column) -> Column:
+        turned = _carried(F.transform(digits, lambda x: (-x).cast("decimal(38,0)")))
+        return F.when(digits[0] < 0, -nearest(turned)).otherwise(nearest(digits))
+
+    return F.transform(F.array(_carried(F.array(*sums))), signed)[0]
+
+
+def exact_mean(col: Column | str) -> Column:
+    """:func:`exact_sum` divided by the number of values that are neither null nor NaN."""
+    c = F.col(col) if isinstance(col, str) else col
+    return exact_sum(c) / F.count(F.when(~F.isnan(c), c))
 
 
 def micros(col: Column | str) -> Column:

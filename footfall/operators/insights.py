@@ -298,7 +298,7 @@ SELECT store_id, week_start, 'I004' AS id, 'sticky_zone' AS type,
               printf('%.0f', mean)) AS headline,
        zone_id, avg_dwell_s, printf('%.1f', mean)::DOUBLE AS weekly_avg,
        ['by_zone[' || zone_id || '].avg_dwell_s'] AS metric_refs, 'medium' AS confidence
-FROM (SELECT *, (sum(avg_dwell_s::VARCHAR::DECIMAL(38,18)) OVER s)::VARCHAR::DOUBLE / count(*) OVER s AS mean
+FROM (SELECT *, (sum((avg_dwell_s * 2::DOUBLE ** 60)::HUGEINT) OVER s)::DOUBLE / 2::DOUBLE ** 60 / count(*) OVER s AS mean
       FROM by_zone WINDOW s AS (PARTITION BY store_id, week_start)
       QUALIFY row_number() OVER (PARTITION BY store_id, week_start ORDER BY avg_dwell_s DESC, zone_id) = 1)
 WHERE avg_dwell_s > mean

@@ -344,8 +344,9 @@ by_zone AS (
          coalesce(printf('%.1f', dwell)::DOUBLE, 0.0) AS avg_dwell_s,
          printf('%.2f', entries / sum(entries) OVER (PARTITION BY store_id, week_start) * 100.0)::DOUBLE AS share_pct
   FROM (SELECT store_id, week_start, zone_id, count(*) FILTER (WHERE event_type = 'entry') AS entries,
-               sum(duration_s::VARCHAR::DECIMAL(38,18)) FILTER (WHERE event_type = 'linger')::VARCHAR::DOUBLE
-                 / count(duration_s) FILTER (WHERE event_type = 'linger') AS dwell
+               -- doubles as whole numbers of 2**-60, which add up exactly
+               sum((duration_s * 2::DOUBLE ** 60)::HUGEINT) FILTER (WHERE event_type = 'linger' AND NOT isnan(duration_s))::DOUBLE
+                 / 2::DOUBLE ** 60 / count(duration_s) FILTER (WHERE event_type = 'linger' AND NOT isnan(duration_s)) AS dwell
         FROM weekly_events GROUP BY ALL)
   WHERE entries > 0
 ),

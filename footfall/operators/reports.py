@@ -107,12 +107,14 @@ def metric_values(metrics: DataFrame) -> DataFrame:
     return metric_value_sets(metrics).select(*SCOPE, F.explode("metric_values").alias("value"))
 
 
-def _verified_count(numbers: F.Column, values: F.Column) -> F.Column:
-    def close(n: F.Column) -> F.Column:
-        tol = F.greatest(F.lit(1.0), F.abs(n) * F.lit(0.01))
-        return F.exists(values, lambda v: F.abs(n - v) <= tol)
+def _supported(number: F.Column, values: F.Column) -> F.Column:
+    """Whether some value is within 1 or 1% of the number, whichever is more."""
+    tol = F.greatest(F.lit(1.0), F.abs(number) * F.lit(0.01))
+    return F.exists(values, lambda v: F.abs(number - v) <= tol)
+
 
-    return F.size(F.filter(numbers, close)).cast("long")
+def _verified_count(numbers: F.Column, values: F.Column) -> F.Column:
+    return F.size(F.filter(numbers, lambda n: _supported(n, values))).cast("long")
 
 
 def _pct_or_100(verified: F.Column, total: F.Column) -> F.Column:
@@ -143,6 +145,38 @@ def numeric_precision(reports: DataFrame, metrics: DataFrame) -> DataFrame:
     )
 
 
+def _nearest(number: F.Column, values: F.Column) -> F.Column:
+    """The value closest to a number, compared as decimals, ties to the smaller; null without values."""
+    as_decimal = number.try_cast("decimal(38,10)")
+    distances = F.transform(
+        values, lambda v: F.struct(F.abs(v.try_cast("decimal(38,10)") - as_decimal).alias("away"), v.alias("value"))
+    )
+    # a number too long for a decimal is beyond every value
+    return F.when(as_decimal.isNull(), F.array_max(values)).otherwise(F.array_min(distances)["value"])
+
+
+def unsupported_numbers(reports: DataFrame, metrics: DataFrame) -> DataFrame:
+    """Every number of a report that its scope's metrics don't support, with its line and the nearest metric.
+
+    The counterpart of :func:`numeric_precision`: a report has as many rows as numbers that
+    aren't verified. ``position`` counts all numbers of the text from 0, ``line`` its lines
+    from 1. Lines end at a line feed only, and no number goes across one.
+    """
+    lines = F.transform(
+        F.split("text", "\n", -1),
+        lambda text, k: F.transform(
+            number_tokens(text), lambda t: F.struct(t.alias("token"), (k + 1).cast("int").alias("line"), text.alias("line_text"))
+        ),
+    )
+    numbers = reports.filter(F.col("text").isNotNull()).select("report_id", *SCOPE, F.posexplode(F.flatten(lines)).alias("position", "n"))
+    numbers = numbers.select("report_id", *SCOPE, F.col("position").cast("int").alias("position"), "n.*")
+    numbers = numbers.withColumn("value", number_value(F.col("token"))).join(metric_value_sets(metrics), SCOPE, "left")
+    values = F.coalesce("metric_values", F.array().cast("array<double>"))
+    return numbers.filter(~_supported(F.col("value"), values)).select(
+        "report_id", "position", "token", "value", "line", "line_text", _nearest(F.col("value"), values).alias("nearest_value")
+    )
+
+
 def known_zone_sets(metrics: DataFrame) -> DataFrame:
     """Per scope: known zones (by_zone ids) and the zone-token pattern built from their prefixes."""
     zones = F.transform(F.col("by_zone"), lambda z: z["zone_id"])

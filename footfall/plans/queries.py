@@ -7,13 +7,15 @@ entries is the point of the analysis.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.operators import cleaning, insights, metrics, quality, reports, stitching
+from footfall.operators import cleaning, insights, metrics, quality, reports, stitching, traffic
 from footfall.plans.run import FootfallRun
-from footfall.session import configure
-from footfall.sources import tables
+from footfall.session import configure, work_dir
+from footfall.sources import files, tables
 
 
 def _run(spark: SparkSession, data_dir: str, materialize: bool = True) -> FootfallRun:
@@ -93,6 +95,35 @@ def stitch_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
     return _run(spark, data_dir, materialize=False).journeys
 
 
+def journeys_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The journeys table written as headed CSV, in place of the last run's, and read back from there."""
+    path = os.path.join(work_dir(spark), "journeys-csv")
+    files.write_journeys_csv(stitch_journeys(spark, data_dir), path)
+    return files.read_journeys_csv(spark, path)
+
+
+# traffic
+def store_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Peak and average number of visitors in each store, hour by hour."""
+    return traffic.store_occupancy(_run(spark, data_dir, materialize=False).journeys)
+
+
+def zone_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Moves from zone to zone per store-week, and where those who leave a zone go next."""
+    return traffic.zone_flows(_run(spark, data_dir, materialize=False).stitched.visits())
+
+
+def checkout_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per store-week and zone: how many visitors go on to a checkout, and how many are last seen there."""
+    visits = _run(spark, data_dir, materialize=False).stitched.visits()
+    return traffic.checkout_conversion(visits, tables.read_zones(spark, data_dir))
+
+
+def zone_register_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Zones that cameras report against the zones each store has registered."""
+    return traffic.zone_register_check(_run(spark, data_dir).clean, tables.read_zones(spark, data_dir))
+
+
 # metrics
 def period(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.period(_run(spark, data_dir).journeys_full)
@@ -267,6 +298,12 @@ def numeric_precision(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.numeric_precision(run.reports, run.metrics_document)
 
 
+def unsupported_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Numbers in reports that their store-week's metrics don't support, each with the nearest metric."""
+    run = _run(spark, data_dir)
+    return reports.unsupported_numbers(run.reports, run.metrics_document)
+
+
 def zone_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     run = _run(spark, data_dir)
     return reports.zone_mentions(run.reports, run.metrics_document)

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+from datetime import datetime
 
 from footfall import schemas
 from footfall.operators.cleaning import clean_detections
@@ -55,13 +56,28 @@ def test_events_csv_reads_null_spellings_and_optional_duration(spark):
     assert clean["e1"]["zone_id"] == "Z_E1"
 
 
-def test_texts_read_whole_with_their_names(spark):
+def test_journeys_csv_keeps_every_character(spark):
+    odd = [None, "", "NA", "null", ' Z_E1 ,"x" ', "a\nb\r\nc\r", "\\", '"', "#é>Z_1", "\t"]
+    at = datetime(2026, 2, 9, 10, 15, 2, 123456)
+    rows = [("S1", f"J{k:06d}", g, odd[-1 - k], at, None if k else at, 0.1 + k, z, k, 1, [True, False, None][k % 3], "exit", "high", 1e-7)
+            for k, (g, z) in enumerate(zip(odd, odd[3:] + odd[:3]))]
+    types = "string string string string timestamp timestamp double string long long boolean string string double".split()
+    schema = ", ".join(f"{c} {t}" for c, t in zip(schemas.JOURNEY_COLUMNS, types, strict=True))
+    journeys = spark.createDataFrame(rows, schema).repartition(3)
+    path = os.path.join(tempfile.mkdtemp(prefix="odd-journeys-csv-"), "journeys")
+    files.write_journeys_csv(journeys, path)
+    assert sorted(files.read_journeys_csv(spark, path).collect(), key=str) == sorted(journeys.collect(), key=str)
+
+
+def test_texts_of_expected_files(spark):
     folder = tempfile.mkdtemp(prefix="texts-")
-    for name, body in {"naive": "Write a report.\\n{{DATA}}\\n", "grounded": "Use only:\\n\\n{{DATA}}"}.items():
-        with open(os.path.join(folder, f"{name}.txt"), "w") as f:
-            f.write(body)
-    got = {r["name"]: r["text"] for r in files.read_texts(spark, folder).collect()}
-    assert got == {"naive": "Write a report.\\n{{DATA}}\\n", "grounded": "Use only:\\n\\n{{DATA}}"}
+    texts = {"naive": "Write a report.\r\n{{DATA}}\n\n", "a b%20+é": " x\ry ", "a/b": "in a folder?", "empty": ""}
+    for name, text in texts.items():
+        with open(os.path.join(folder, name.replace("%", "%25").replace("/", "%2F") + ".txt"), "wb") as f:
+            f.write(text.encode())
+    expected = spark.createDataFrame([(n,) for n in [*texts, "missing"]], "name string")
+    got = {r["name"]: (r["found"], r["text"]) for r in files.read_texts(spark, expected, folder).collect()}
+    assert got == {n: (True, t) for n, t in texts.items()} | {"missing": (False, None)}
 
 
 def test_empty_rows_write_no_csv(spark):
