@@ -30,6 +30,7 @@ from footfall.llm.storage import may_contain, read_table, slices, store
 from footfall.llm.word_arrays import mix, word_hashes
 
 WORDS, PERCENT = 5, 80
+SLICE = 1 << 20  # bytes of text handled at once; each byte takes some hundred in work arrays
 BLOCK = 256  # sets of one part that a task compares with all others of the part at once
 SETS = "doc_id long, text_key long, n_shingles long, set_id long, small array<long>, bits array<long>"
 
@@ -120,7 +121,7 @@ def shingle_sets(docs: DataFrame, words: int) -> DataFrame:
     """One row per document: its set's size, id and bitmaps."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (s for b in batches for s in slices(b)):
+        for batch in (s for b in batches for s in slices(b, limit=SLICE)):
             found, n = shingles(batch, words)
             columns = [pa.array(n), pa.array(_set_ids(found, n), mask=n == 0), _lists(*_bitmaps(found, n, False)), _lists(*_bitmaps(found, n, True))]
             columns = [batch.column("doc_id"), batch.column("text_key"), *columns]
@@ -134,7 +135,7 @@ def set_parts(docs: DataFrame, words: int, percent: int) -> DataFrame:
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
-        for batch in (s for b in batches for s in slices(b)):
+        for batch in (s for b in batches for s in slices(b, limit=SLICE)):
             found, n = shingles(batch, words)
             ids = _set_ids(found, n)
             new = np.zeros(len(n), bool)
@@ -184,7 +185,7 @@ def _exact_links(docs: DataFrame, sets: DataFrame, pairs: DataFrame, words: int,
     chosen = may_contain(_keyed(docs), readers, "text_key", "wanted").filter("wanted").drop("wanted")
 
     def arrays(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (s for b in batches for s in slices(b)):
+        for batch in (s for b in batches for s in slices(b, limit=SLICE)):
             found, n = shingles(batch, words)
             ids = pa.array(_set_ids(found, n), mask=n == 0)
             yield pa.RecordBatch.from_arrays([ids, _lists(found.view(np.int64), n)], names=["set_id", "shingles"])
@@ -220,12 +221,16 @@ def _rooted_groups(docs: DataFrame, words: int, percent: int) -> DataFrame:
     marks = store(marks, "distinct-sets")
     # there are many parts and few are shared: dealing them twice takes less than keeping them
     parts = set_parts(docs, words, percent)
-    shared = parts.groupBy("part").agg(F.min("set_id").alias("pivot"), F.max("set_id").alias("last"))
-    shared = store(shared.filter("pivot < last").drop("last"), "shared-parts")
-    met = may_contain(parts, shared, "part", "shared").filter("shared").drop("shared").join(shared, "part")
+    shared = parts.groupBy("part").agg(F.min("set_id").alias("first"), F.max("set_id").alias("last"))
+    shared = store(shared.filter("first < last").select("part"), "shared-parts")
+    met = may_contain(parts, shared, "part", "shared").filter("shared").drop("shared").join(shared, "part", "left_semi")
     met = store(met.distinct(), "part-members")
 
-    # every set of a part against one of them
+    # every set of a part against one of them: the one that meets most others, which is in the middle of a group of copies
+    crowds = met.groupBy("part").agg(F.count(F.lit(1)).alias("members"))
+    meetings = met.join(crowds, "part").groupBy("set_id").agg(F.sum("members").alias("meetings"))
+    pivots = met.join(meetings, "set_id").groupBy("part").agg(F.max(F.struct("meetings", "set_id"))["set_id"].alias("pivot"))
+    met = met.join(store(pivots, "part-pivots"), "part")
     pairs = met.filter("set_id <> pivot").select(F.col("pivot").alias("a"), F.col("set_id").alias("b")).distinct()
     a, b = (marks.select(F.col("set_id").alias(x), F.struct("n_shingles", "small", "bits").alias(f"{x}_")) for x in "ab")
     described = pairs.join(b, "b").join(a, "a").select(F.struct("a", "a_.*").alias("a"), F.struct("b", "b_.*").alias("b"))
