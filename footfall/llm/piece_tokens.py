@@ -88,7 +88,9 @@ class PieceEncoder:
             active[at + 1] = False
             place = np.cumsum(active) - 1
             symbols, word, rank, merged = symbols[active], word[active], rank[active], merged[active]
-            changed = np.unique(np.concatenate([place[at], np.maximum(place[at] - 1, 0)]))
+            beside = np.zeros(len(symbols), bool)
+            beside[place[at]] = beside[np.maximum(place[at] - 1, 0)] = True
+            changed = np.flatnonzero(beside)
             inside = (changed + 1 < len(word)) & (word[np.minimum(changed + 1, len(word) - 1)] == word[changed]) if len(word) else []
             rank[changed] = _NEVER >> 32
             changed = changed[inside]

@@ -51,7 +51,6 @@ class Aligner:
         by_bytes = {t: i for i, t in reversed(list(enumerate(b_bytes))) if t}
         # B's id with the same bytes for each id of A, or -1
         self.same = np.array([by_bytes.get(t, -1) for t in a_bytes], np.int64)
-        self.bytes = np.array(a_bytes, object), np.array(b_bytes, object)
         self.sizes = tuple(np.array([len(t) for t in x], np.int64) for x in (a_bytes, b_bytes))
         # ids as text, by what follows: the same side's next token, the other side, the next group
         self.texts = np.array([f"{i}{end}" for end in ",|;" for i in range(max(len(a_bytes), len(b_bytes)))], object)
@@ -60,16 +59,11 @@ class Aligner:
         """Flat ids of A and B and their number per text; none for texts whose tokens' bytes aren't a space and the text."""
         a, n_a = self.a.encode([" " + t if t else "" for t in texts])
         b, n_b = self.b.encode(texts)
-        both = "".join([" " + t for t in texts if t]).encode("utf-8", "replace")
-        if not all(b"".join(table[ids].tolist()) == both for table, ids in zip(self.bytes, (a, b))):
-            ends_a, ends_b = (np.append(0, np.cumsum(n)).tolist() for n in (n_a, n_b))
-            kept = np.zeros(len(texts), bool)
-            for i, text in enumerate(texts):
-                wanted = (" " + text).encode("utf-8", "replace")
-                own = (a[ends_a[i] : ends_a[i + 1]], b[ends_b[i] : ends_b[i + 1]])
-                kept[i] = all(b"".join(table[ids].tolist()) == wanted for table, ids in zip(self.bytes, own))
-            a, b = a[np.repeat(kept, n_a)], b[np.repeat(kept, n_b)]
-            n_a, n_b = n_a * kept, n_b * kept
+        # both keep every byte, but for a space's mark in a text: it comes back as a space, which is shorter
+        size = np.array([len(t.encode("utf-8", "replace")) + 1 if t else 0 for t in texts], np.int64)
+        kept = (_sums(self.sizes[0][a], n_a) == size) & (_sums(self.sizes[1][b], n_b) == size)
+        if not kept.all():
+            a, b, n_a, n_b = a[np.repeat(kept, n_a)], b[np.repeat(kept, n_b)], n_a * kept, n_b * kept
         return a.astype(np.int64), n_a, b.astype(np.int64), n_b
 
 
@@ -95,6 +89,15 @@ def _per_document(owner: np.ndarray, documents: int) -> np.ndarray:
     return np.bincount(owner, minlength=documents)
 
 
+def _packed(values: np.ndarray, below: int) -> pa.Array:
+    """One binary value with all numbers, two bytes each if they all fit."""
+    return pa.array([values.astype("<u2" if below <= 1 << 16 else "<u4").tobytes()])
+
+
+def _unpacked(data: bytes, count: int) -> np.ndarray:
+    return np.frombuffer(data, f"<u{len(data) // count}") if count else np.zeros(0, np.int64)
+
+
 def _lists(values: np.ndarray) -> pa.Array:
     """One list with all values."""
     return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), pa.array(values))
@@ -141,8 +144,8 @@ def aligned_blocks(docs: DataFrame, byte_path: str, piece_path: str) -> DataFram
             rows = pa.StructArray.from_arrays(columns, names=[c.split()[0] for c in DOCUMENT.split(", ")])
             n_same, n_other = _per_document(a_doc[same], n).astype(np.int32), _per_document(a_doc[left], n).astype(np.int32)
             columns = [
-                pa.array([block]), pa.ListArray.from_arrays(pa.array([0, n], pa.int32()), rows), pa.array([a[same].astype("<u4").tobytes()]),
-                _lists(n_same), pa.array([place.astype("<u4").tobytes()]), _lists(n_other), _lists(pairs), _lists(counts),
+                pa.array([block]), pa.ListArray.from_arrays(pa.array([0, n], pa.int32()), rows), _packed(a[same], len(plain)),
+                _lists(n_same), _packed(place, len(pairs)), _lists(n_other), _lists(pairs), _lists(counts),
             ]
             found = pa.RecordBatch.from_arrays(columns, names=names)
             yield found
@@ -191,12 +194,12 @@ def align_tokens(docs: DataFrame, byte_path: str, piece_path: str) -> tuple[Data
         top[places] = best[totals.column("pair").to_numpy() & 0xFFFFFFFF] == n
         out = []
         for row in range(block.num_rows):
-            same, links = (np.frombuffer(block.column(c)[row].as_py(), "<u4") for c in ("same", "links"))
-            docs = block.column("docs")[row].values
-            sums = []
-            for of_same, of_links in ((is_best, top), (total, count)):
-                parts = (of_same[same], "n_same"), (of_links[links], "n_other")
-                sums.append(sum(_sums(values, block.column(c)[row].values.to_numpy()) for values, c in parts))
+            docs, n_same, n_other = (block.column(c)[row].values for c in ("docs", "n_same", "n_other"))
+            n_same, n_other = n_same.to_numpy().astype(np.int64), n_other.to_numpy().astype(np.int64)
+            same = _unpacked(block.column("same")[row].as_py(), n_same.sum())
+            links = _unpacked(block.column("links")[row].as_py(), n_other.sum())
+            pairs = ((is_best, top), (total, count))
+            sums = [_sums(of_same[same], n_same) + _sums(of_links[links], n_other) for of_same, of_links in pairs]
             out.append(pa.Table.from_arrays([*docs.flatten(), *map(pa.array, sums)], names=names))
         return pa.concat_tables(out)
 
@@ -222,7 +225,7 @@ def _by_id(table: DataFrame) -> np.ndarray:
 
 def _sums(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """Sums over runs of the given sizes."""
-    ends = np.cumsum(sizes, dtype=np.int64)
+    ends = np.cumsum(sizes)
     total = np.append(0, np.cumsum(values, dtype=np.int64))
     return total[ends] - total[ends - sizes]
 
