@@ -180,8 +180,8 @@ class _Fit:
                     yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(found, pa.string()), errors], names=coded)
                     continue
                 own = places * n_entries + codes
-                for k in range(width):
-                    np.add.at(sums[:, k], own, parts[:, k])
+                for k in range(width):  # a slice's sums stay whole as doubles
+                    sums[:, k] += np.bincount(own, parts[:, k], len(sums)).astype(np.int64)
                 sums[:, width] += np.bincount(own, minlength=len(sums))
                 nothing = pa.nulls(batch.num_rows, pa.list_(pa.int64()))
                 yield pa.RecordBatch.from_arrays([*batch.columns[:3], bounds.packed(batch.num_rows), nothing], names=names)
