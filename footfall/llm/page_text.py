@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from footfall.llm.storage import read_table, slices, texts_of
 
+DEPTH = 150  # elements nested deeper dissolve into what surrounds them, unless they decide what is text
 ENOUGH_PAGES = 3  # pages that must agree before a constant node counts as template
 
 _MARKUP = re.compile(
@@ -60,6 +61,8 @@ class Node:
     name: str = ""
     children: list[Node | str] = field(default_factory=list)
     holds_main: bool = False  # the page's first article or main element is inside
+    depth: int = 0
+    into: Node | None = None  # where text and elements inside this one go; itself but for dissolved ones
 
     @property
     def key(self) -> str:
@@ -77,12 +80,13 @@ class Node:
 def parse(source: str) -> Node:
     """The page's DOM tree; unclosed and stray tags are put right as browsers do for common cases."""
     root = Node("#root")
+    root.into = root
     stack, at = [root], 0
     awaited = {"article", "main"}
 
     def add_text(text: str) -> None:
         if text:
-            stack[-1].children.append(html.unescape(text))
+            stack[-1].into.children.append(html.unescape(text))
 
     for m in _MARKUP.finditer(source):
         add_text(source[at : m.start()])
@@ -94,6 +98,8 @@ def parse(source: str) -> Node:
             if any(n.tag == tag for n in stack[1:]):
                 while stack.pop().tag != tag:
                     pass
+                if tag not in _INLINE:
+                    stack[-1].into.children.append(" ")
             continue
         if tag not in _INLINE and tag not in _VOID:
             if any(n.tag == "p" for n in stack):  # a block ends an open paragraph, and what it holds open
@@ -107,7 +113,13 @@ def parse(source: str) -> Node:
                 break
         names = " ".join(sorted(filter(None, (a or b or c for a, b, c in _NAMES.findall(m[4]))))) if m[4] else ""
         node = Node(tag, re.sub(r"\d+", "", names))
-        stack[-1].children.append(node)
+        around = stack[-1].into
+        if around.depth < DEPTH or around.depth < 2 * DEPTH and (tag in ("article", "main") or node.dropped(False)):
+            node.into, node.depth = node, around.depth + 1
+            around.children.append(node)
+        else:
+            node.into = around
+            around.children += [] if tag in _INLINE else [" "]
         if tag in awaited:
             awaited.remove(tag)
             for around in stack:

@@ -68,6 +68,12 @@ def test_constant_text_leaves_others_on_its_path(spark):
     assert texts_of_pages(spark, [page.format(i) for i in range(4)]) == expected
 
 
+def test_deeply_nested_pages(spark):
+    page = "<div class=box>" * 5000 + "<nav>Menu</nav><article><h1>Title {0}</h1>" + "<div>" * 3000 + "<p>One <b>two</b>.</p>" + "</div>" * 3000
+    page += "<p>Last</p></article><aside>Advert</aside>" + "</div>" * 5000
+    assert texts_of_pages(spark, [page.format(i) for i in range(4)]) == [f"Title {i} One two. Last" for i in range(4)]
+
+
 def test_copies_of_a_page_are_no_template(spark):
     other = "<article><h1>Title {0}</h1><p>Body {0}</p></article><footer>{0}</footer>"
     copied = "<article><h1>Own</h1><p>Text</p><table><tr><td>Only here</table></article><footer>{0}</footer>"
