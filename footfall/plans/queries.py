@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.operators import cleaning, insights, metrics, quality, reports, stitching, traffic
+from footfall.operators import cleaning, insights, metrics, planning, quality, reports, stitching, traffic
 from footfall.plans.run import FootfallRun
 from footfall.session import configure, work_dir
 from footfall.sources import files, tables
@@ -124,6 +124,21 @@ def zone_register_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.zone_register_check(_run(spark, data_dir).clean, tables.read_zones(spark, data_dir))
 
 
+# planning
+def week_over_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each store's weekly figures next to those of the week before."""
+    run = _run(spark, data_dir)
+    volumes = metrics.volume(run.clean, run.journeys_full)
+    return planning.week_over_week(
+        {"volume": volumes, "by_hour": run.by_hour, "by_zone": run.by_zone, "by_demographic": run.by_demographic}
+    )
+
+
+def visitor_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visitors expected in each store for every hour of the coming week, and how the last whole week was met."""
+    return planning.visitor_forecast(_run(spark, data_dir).journeys_full)
+
+
 # metrics
 def period(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.period(_run(spark, data_dir).journeys_full)
