@@ -27,6 +27,9 @@ from footfall.llm.byte_tokens import byte_encoder
 from footfall.llm.piece_tokens import piece_encoder
 from footfall.llm.storage import read_table, slices, store, texts_of, tokenizer_file
 
+SLICE = 1 << 20  # bytes of text in a block; each takes some hundred in work arrays
+WORDS = 150_000  # words that each of the two encoders remembers per worker
+
 DOCUMENT = "doc_id long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string"
 # same: first ids of one-to-one groups; links: places of the other links' pairs in ``pairs``; both with their number per document
 BLOCK = f"block long, docs array<struct<{DOCUMENT.replace(' ', ':').replace(',:', ',')}>>, same binary, n_same array<int>, links binary, n_other array<int>"
@@ -44,6 +47,7 @@ class Aligner:
 
     def __init__(self, byte_path: str, piece_path: str) -> None:
         self.a, self.b = byte_encoder(byte_path), piece_encoder(piece_path)
+        self.a.words.limit = self.b.words.limit = WORDS
         values, tokenizer = byte_values(), self.a.tokenizer
         a_bytes = [bytes(values.get(c, 63) for c in tokenizer.id_to_token(i)) for i in range(tokenizer.get_vocab_size())]
         letters = self.b.letters.tobytes()
@@ -114,7 +118,7 @@ def aligned_blocks(docs: DataFrame, byte_path: str, piece_path: str) -> DataFram
         block = TaskContext.get().partitionId() << 32
         plain = np.zeros(len(tools.same), np.int64)
         empty = None
-        for batch in (s for x in batches for s in slices(x)):
+        for batch in (s for x in batches for s in slices(x, limit=SLICE)):
             a, n_a, b, n_b = tools.encode(texts_of(batch))
             n = len(n_a)
             a_group, b_group, left, right = grouped(tools.sizes[0][a], tools.sizes[1][b])
