@@ -1,9 +1,10 @@
-"""Byte-level BPE ids of whole texts, with repeated words encoded once per worker.
+"""Byte-level BPE ids of whole texts, with repeated pieces encoded once per worker.
 
-The tokenizer never merges across the place where a word ends and a single space
-begins the next one, so a text's ids are those of its space-led words in order.
-Words seen before come from a bounded store; new ones go through the ``tokenizers``
-library, many at a time.
+The tokenizer cuts a text into pieces (a run of letters, digits or signs, each with the
+space before it, or white space) and never merges across them. Texts of Latin letters and
+ASCII signs are cut here, and each new piece goes through the merges of the ``tokenizers``
+library alone. Any other text is cut where a single space begins a word, and new words go
+through the whole library. Pieces and words seen before come from a bounded store.
 """
 
 from __future__ import annotations
@@ -15,10 +16,25 @@ from itertools import chain
 
 import numpy as np
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
 # A space inside or at the end of a longer run of white space belongs to that run.
 _RUN_SPACE = re.compile(r"\s \s|\s \Z")
-_JOINED = 256  # words encoded in one call to the library
+_LETTERS = "A-Za-zÀ-ÖØ-öø-ɏ"
+_SIGNS = "!-/:-@\\[-`{-~"
+_LATIN_TEXT = re.compile(f"[\n 0-9{_LETTERS}{_SIGNS}]*\\Z")
+# How the vocabulary's tokenizer cuts a text of these characters
+_PIECES = re.compile(f"'(?:[stmd]|re|ve|ll)| ?[{_LETTERS}]+| ?[0-9]+| ?[{_SIGNS}]+|\\s+(?!\\S)|\\s+")
+_STORED = 600_000  # pieces and words that a worker keeps
+_JOINED = 1024  # pieces merged in one call to the library
+_BETWEEN = 0  # byte between joined pieces; none of them holds it
+_ONE_PIECE = re.compile(f" ?(?:[{_LETTERS}]+|[0-9]+|[{_SIGNS}]+)")
+
+
+def _byte_letters() -> np.ndarray:
+    """Code point that stands for each byte in a byte-level vocabulary: visible Latin-1 characters for themselves."""
+    visible = np.isin(np.arange(256), [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)])
+    return np.where(visible, np.arange(256), 0xFF + np.cumsum(~visible)).astype("<u4")
 
 
 class _Codes(dict):
@@ -73,39 +89,44 @@ class ByteEncoder:
     def __init__(self, path: str) -> None:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-        size = self.tokenizer.get_vocab_size()
-        # each character of a byte-level token stands for one byte
-        self.n_bytes = np.array([len(self.tokenizer.id_to_token(i)) for i in range(size)], np.int64)
-        self.words = WordStore(self._encode_words)
-
-    def _library(self, texts: list[str]) -> list[list[int]]:
-        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        # merges pieces that are already written in the vocabulary's letters, with spaces between them
+        self.merges = Tokenizer(self.tokenizer.model)
+        self.merges.pre_tokenizer = WhitespaceSplit()
+        self.letters = _byte_letters()
+        self.letters[_BETWEEN] = ord(" ")
+        self.n_bytes = np.array([len(self.tokenizer.id_to_token(i)) for i in range(self.tokenizer.get_vocab_size())], np.int64)
+        self.words = WordStore(self._encode_words, _STORED)
 
     def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         sizes = np.zeros(len(words), np.int64)
-        # words that begin with a space and don't end with one can be encoded side by side
-        joint = np.fromiter((w[0] == " " and not w[-1].isspace() if w else False for w in words), bool, len(words))
-        side = np.flatnonzero(joint)
-        groups = [[words[i] for i in side[k : k + _JOINED]] for k in range(0, len(side), _JOINED)]
-        together = np.fromiter(chain.from_iterable(self._library(["".join(g) for g in groups])), np.int64)
-        ends = np.cumsum(np.fromiter((len(w.encode()) for w in chain.from_iterable(groups)), np.int64, len(side)))
-        sizes[side] = np.diff(np.searchsorted(np.cumsum(self.n_bytes[together]), ends), prepend=-1) if len(side) else 0
-        alone = np.flatnonzero(~joint)
-        single = self._library([words[i] for i in alone])
-        sizes[alone] = [len(x) for x in single]
-        starts = np.cumsum(sizes) - sizes
-        flat = np.empty(int(sizes.sum()), np.int64)
-        for where, ids in ((side, together), (alone, np.fromiter(chain.from_iterable(single), np.int64))):
-            n = sizes[where]
-            flat[np.repeat(starts[where] - (np.cumsum(n) - n), n) + np.arange(len(ids))] = ids
+        single = np.fromiter(map(bool, map(_ONE_PIECE.fullmatch, words)), bool, len(words))
+        pieces, others = np.flatnonzero(single), np.flatnonzero(~single)
+        merged, sizes[pieces] = self._merge([words[i] for i in pieces])
+        whole = [e.ids for e in self.tokenizer.encode_batch_fast([words[i] for i in others], add_special_tokens=False)]
+        sizes[others] = [len(x) for x in whole]
+        is_piece = np.repeat(single, sizes)
+        flat = np.empty(len(is_piece), np.int64)
+        flat[is_piece], flat[~is_piece] = merged, np.fromiter(chain.from_iterable(whole), np.int64)
         return flat, sizes
 
+    def _merge(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Flat ids of single pieces and the number of ids of each."""
+        joined = [chr(_BETWEEN).join(pieces[k : k + _JOINED]).encode() for k in range(0, len(pieces), _JOINED)]
+        spelled = [self.letters[np.frombuffer(j, np.uint8)].tobytes().decode("utf-32-le") for j in joined]
+        found = self.merges.encode_batch_fast(spelled, add_special_tokens=False)
+        ids = np.fromiter(chain.from_iterable(e.ids for e in found), np.int64)
+        # a piece ends where its tokens have covered all its bytes
+        ends = [np.flatnonzero(np.frombuffer(j + bytes([_BETWEEN]), np.uint8) == _BETWEEN) for j in joined]
+        n_bytes = np.concatenate([np.diff(e, prepend=-1) - 1 for e in ends] or [np.empty(0, np.int64)])
+        last = np.searchsorted(np.cumsum(self.n_bytes[ids]), np.cumsum(n_bytes))
+        return ids, np.diff(last, prepend=-1)
+
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Flat ids of all texts and the number of ids of each; whole texts, an empty one has none."""
         parts = []
         for text in texts:
-            if not text:
-                parts.append([])
+            if _LATIN_TEXT.match(text):
+                parts.append(_PIECES.findall(text))
             elif _RUN_SPACE.search(text):
                 parts.append([text])
             else:

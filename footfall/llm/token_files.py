@@ -2,9 +2,9 @@
 
 Documents are written in ascending ``doc_id`` order. Each shard holds whole documents
 and a Re-Pair grammar: frequent neighbouring ids are replaced by a new symbol, again
-and again, until none is frequent or a round saves under a hundredth. A shard row stores the remaining symbols, the rules
-(two symbols each) and every rule's expanded length, so any stretch of ids can be read
-by expanding only the symbols that cover it.
+and again, until none is frequent. A shard row stores the remaining symbols, the rules (two
+symbols each) and every rule's expanded length, so any stretch of ids can be read by
+expanding only the symbols that cover it.
 """
 
 from __future__ import annotations
@@ -63,38 +63,34 @@ class Grammar:
         return symbols[start - skipped : stop - skipped]
 
 
-def compress(ids: np.ndarray, frequent: int = FREQUENT, least_saving: float = 0.01) -> Grammar:
-    """Replace frequent neighbouring pairs by new symbols, round after round.
+def compress(ids: np.ndarray, frequent: int = FREQUENT) -> Grammar:
+    """Replace frequent neighbouring pairs by new symbols, round after round, until none is left.
 
-    In each round, pairs are counted by hash and the pair of each full counter is
-    replaced wherever it stands, leftmost first where occurrences overlap. Rounds end
-    when no pair occurs ``frequent`` times or a round saves under ``least_saving``.
+    Many pairs are replaced in one round. Those are first found by hashed counters, and
+    once these find no more, by exact counts. At the end no pair occurs ``frequent``
+    times or more without overlapping itself.
     """
     symbols = np.asarray(ids).astype(np.int32)
-    slots = 1 << _HASH_BITS
     base = int(symbols.max(initial=0)) + 1
     rules, lengths = np.empty((0, 2), np.int64), np.empty(0, np.int64)
+    hashed = True
     while len(symbols) > 1:
-        mixed = (symbols[:-1] * np.int32(-1640531527)) ^ (symbols[1:] * np.int32(-2048144789))
-        slot = (mixed >> np.int32(32 - _HASH_BITS)) & np.int32(slots - 1)
-        last = np.zeros(slots, np.int32)
-        last[slot] = np.arange(len(slot), dtype=np.int32)
-        at = np.flatnonzero((np.bincount(slot, minlength=slots) >= frequent)[slot])
-        example = last[slot[at]]
-        at = at[(symbols[at] == symbols[example]) & (symbols[at + 1] == symbols[example + 1])]
-        if len(at):  # in a run of overlapping occurrences, every other one from the left
-            run_start = np.maximum.accumulate(np.where(np.diff(at, prepend=-2) != 1, np.arange(len(at)), 0))
-            at = at[(np.arange(len(at)) - run_start) % 2 == 0]
-        found = np.bincount(slot[at], minlength=slots)
-        at = at[found[slot[at]] >= frequent]
-        if len(at) <= least_saving * len(symbols):
+        slot = _pair_slots(symbols)
+        full = np.flatnonzero((np.bincount(slot) >= frequent)[slot])
+        at, pair = (_hashed_pairs if hashed else _exact_pairs)(symbols, slot, full, frequent)
+        if not hashed and not len(at):
             break
-        used = np.flatnonzero(found >= frequent)
-        number = np.zeros(slots, np.int32)
+        hashed = hashed and len(at) > len(symbols) // 100
+        if not len(at):
+            continue
+        place = np.zeros(int(pair.max()) + 1, np.int64)
+        place[pair] = at
+        used = np.flatnonzero(np.bincount(pair))
+        number = np.zeros(len(place), np.int32)
         number[used] = base + len(rules) + np.arange(len(used))
-        added = np.column_stack([symbols[last[used]], symbols[last[used] + 1]]).astype(np.int64)
+        added = np.column_stack([symbols[place[used]], symbols[place[used] + 1]]).astype(np.int64)
         grown = np.concatenate([np.ones(base, np.int64), lengths])
-        symbols[at] = number[slot[at]]
+        symbols[at] = number[pair]
         keep = np.ones(len(symbols), bool)
         keep[at + 1] = False
         symbols = symbols[keep]
@@ -103,6 +99,46 @@ def compress(ids: np.ndarray, frequent: int = FREQUENT, least_saving: float = 0.
     return Grammar(base, symbols, rules, lengths)
 
 
+def _pair_slots(symbols: np.ndarray) -> np.ndarray:
+    """A counter for each pair of neighbours; different pairs may share one."""
+    mixed = (symbols[:-1] * np.int32(-1640531527)) ^ (symbols[1:] * np.int32(-2048144789))
+    return (mixed >> np.int32(32 - _HASH_BITS)) & np.int32((1 << _HASH_BITS) - 1)
+
+
+def _hashed_pairs(symbols: np.ndarray, slot: np.ndarray, full: np.ndarray, frequent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Places of frequent pairs and a number of each place's pair: one pair of each full counter."""
+    last = np.zeros(1 << _HASH_BITS, np.int32)
+    last[slot] = np.arange(len(slot), dtype=np.int32)
+    example = last[slot[full]]
+    at = full[(symbols[full] == symbols[example]) & (symbols[full + 1] == symbols[example + 1])]
+    at = at[_every_other(np.diff(at, prepend=-2) != 1)]
+    at = at[(np.bincount(slot[at], minlength=1) >= frequent)[slot[at]]]
+    return at, slot[at]
+
+
+def _exact_pairs(symbols: np.ndarray, slot: np.ndarray, full: np.ndarray, frequent: int) -> tuple[np.ndarray, np.ndarray]:
+    """The same by exact counts. Where two pairs overlap, the more frequent one is taken, so that one goes everywhere."""
+    pair = symbols[full].astype(np.int64) << 32 | symbols[full + 1]
+    apart = _every_other((np.diff(full, prepend=-2) != 1) | (np.diff(pair, prepend=-1) != 0))
+    at = full[apart]
+    _, code, count = np.unique(pair[apart], return_inverse=True, return_counts=True)
+    at, code = at[count[code] >= frequent], code[count[code] >= frequent]
+    rank = count[code] * len(count) + code
+    beside = np.diff(at) == 1
+    taken = np.ones(len(at), bool)
+    taken[:-1] &= ~(beside & (rank[:-1] < rank[1:]))
+    taken[1:] &= ~(beside & (rank[1:] < rank[:-1]))
+    at, code = at[taken], code[taken]
+    enough = (np.bincount(code, minlength=1) >= frequent)[code]
+    return at[enough], code[enough]
+
+
+def _every_other(starts: np.ndarray) -> np.ndarray:
+    """Marks the first, third, ... member of each run; ``starts`` marks where runs begin."""
+    place = np.arange(len(starts))
+    return (place - np.maximum.accumulate(np.where(starts, place, 0))) % 2 == 0
+
+
 def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int = END_ID) -> None:
     """Encode every document, append ``end_id``, and write shards in ascending doc_id order to ``path``.
 

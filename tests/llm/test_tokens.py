@@ -9,6 +9,7 @@ import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
+from footfall.llm.byte_tokens import byte_encoder
 from footfall.llm.packing import bin_patterns, fullest, pack
 from footfall.llm.piece_tokens import decode_pieces, encode_pieces
 from footfall.llm.storage import tokenizer_file
@@ -93,6 +94,39 @@ def test_grammar_reads_any_stretch():
     assert len(compress(np.tile([7, 7, 8], 500)).symbols) < 100
 
 
+def most_frequent_pair(symbols):
+    """Occurrences of the commonest neighbouring pair, counted from the left without overlaps."""
+    counts, ends = Counter(), {}
+    for i, pair in enumerate(zip(symbols, symbols[1:])):
+        if ends.get(pair, -1) < i:
+            counts[pair] += 1
+            ends[pair] = i + 1
+    return max(counts.values(), default=0)
+
+
+def test_no_frequent_pair_is_left():
+    rng = np.random.default_rng(3)
+    words = [rng.integers(0, 300, n) for n in rng.integers(2, 9, 200)]
+    text = np.concatenate([words[i] for i in (200 * rng.random(9000) ** 3).astype(int)])
+    for ids in (text, np.tile([1, 2, 3], 30), np.zeros(5000, int), rng.integers(0, 40, 20000)):
+        grammar = compress(ids)
+        assert (grammar.read() == ids).all()
+        assert most_frequent_pair(grammar.symbols.tolist()) < 24
+
+
+def test_texts_of_all_kinds_encode_as_the_library_does():
+    path = tokenizer_file("byte_bpe_50k.json")
+    library = Tokenizer.from_file(path)
+    library.encode_special_tokens = True
+    rng = np.random.default_rng(4)
+    texts = ["x" * 50_000, "it's they've 's  ' 'll"]
+    for letters in ("ab Zéß \n  't's've'll!?.,_`~^[]\\@09", "ab Zé×÷ \n 's²½ªº\t\r\x1c日—\0"):
+        texts += ["".join(rng.choice(list(letters), rng.integers(0, 25))) for _ in range(4000)]
+    flat, sizes = byte_encoder(path).encode(texts)
+    expected = [e.ids for e in library.encode_batch(texts, add_special_tokens=False)]
+    assert [x.tolist() for x in np.split(flat, np.cumsum(sizes)[:-1])] == expected
+
+
 def test_pieces_equal_the_library(docs):
     model = tokenizer_file("piece_bpe_32k.model")
     library = sentencepiece.SentencePieceProcessor(model_file=model)
