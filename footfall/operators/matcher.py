@@ -13,12 +13,17 @@ Rules, per segment in (time, seq) order:
 - the candidate with the greatest t wins, ties to the earliest opened; it takes
   the event's time as its new t, and an exit closes it.
 
+Open journeys are kept in the order in which they would be chosen, so the next one is
+always at the end and those in range are a stretch before it. An event takes a binary
+search, however many people are in the bucket.
+
 Each accepted event also gets its zone visit: a journey's visit number grows by one
 whenever an accepted event's zone differs from the journey's previous one.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left, insort
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -36,6 +41,16 @@ MATCH_COLUMNS = [
 ]
 
 
+def take_latest(open_journeys: list[list], low: int) -> tuple[list | None, int]:
+    """Take out the journey that an event joins, if any was active at ``low`` or later; also how many were.
+
+    Each journey is a list that starts with its last time and then ranks earlier opened
+    ones higher; ``open_journeys`` is sorted.
+    """
+    in_range = len(open_journeys) - bisect_left(open_journeys, [low])
+    return (open_journeys.pop() if in_range else None), in_range
+
+
 def match_batches(batches: Iterator[pa.RecordBatch], exit_us: int) -> Iterator[pa.RecordBatch]:
     """Append journey_key, gap_s, candidates, visit_no and new_visit to sorted event batches.
 
@@ -43,7 +58,8 @@ def match_batches(batches: Iterator[pa.RecordBatch], exit_us: int) -> Iterator[p
     input columns are passed through unchanged.
     """
     current = None
-    open_journeys: list[list] = []  # [last_us, key, last zone, visits], in opening order
+    open_journeys: list[list] = []  # [last_us, -number, key, last zone, visits], sorted
+    opened = 0
     for batch in batches:
         n = batch.num_rows
         lingers = batch.column("run_linger_us").to_pylist()
@@ -64,41 +80,31 @@ def match_batches(batches: Iterator[pa.RecordBatch], exit_us: int) -> Iterator[p
                 open_journeys = []
             t = times[i]
             if kinds[i] == ENTRY:
-                open_journeys.append([t, ids[i], zones[i], 1])
+                opened += 1
+                insort(open_journeys, [t, -opened, ids[i], zones[i], 1])
                 keys[i] = ids[i]
                 gaps[i] = 0.0
                 visit_nos[i] = 1
                 new_visits[i] = True
                 continue
             window = exit_us if kinds[i] == EXIT else lingers[i]
-            low = t - window
-            best = -1
-            best_t = low - 1  # any journey within the window is later, also before 1970
-            count = 0
-            for j, journey in enumerate(open_journeys):
-                last = journey[0]
-                if last >= low:
-                    count += 1
-                    if last > best_t:
-                        best_t = last
-                        best = j
-            if best >= 0:
-                journey = open_journeys[best]
-                keys[i] = journey[1]
-                gaps[i] = (t - best_t) / 1_000_000.0
-                cands[i] = count
+            journey, in_range = take_latest(open_journeys, t - window)
+            if journey is None:
+                continue
+            keys[i] = journey[2]
+            gaps[i] = (t - journey[0]) / 1_000_000.0
+            cands[i] = in_range
+            moved = zones[i] != journey[3]
+            if moved:
+                journey[3] = zones[i]
+                journey[4] += 1
+            visit_nos[i] = journey[4]
+            new_visits[i] = moved
+            if kinds[i] != EXIT:
                 journey[0] = t
-                moved = zones[i] != journey[2]
-                if moved:
-                    journey[2] = zones[i]
-                    journey[3] += 1
-                visit_nos[i] = journey[3]
-                new_visits[i] = moved
-                if kinds[i] == EXIT:
-                    del open_journeys[best]
-            if len(open_journeys) > 64:
-                horizon = t - max(exit_us, lingers[i])
-                open_journeys = [jr for jr in open_journeys if jr[0] >= horizon]
+                insort(open_journeys, journey)
+        if n and open_journeys:  # forget journeys that no later event can join
+            del open_journeys[: bisect_left(open_journeys, [times[-1] - max(exit_us, lingers[-1])])]
         yield pa.RecordBatch.from_arrays(
             list(batch.columns)
             + [
