@@ -31,7 +31,7 @@ _BETWEEN = 0  # byte between joined pieces; none of them holds it
 _ONE_PIECE = re.compile(f" ?(?:[{_LETTERS}]+|[0-9]+|[{_SIGNS}]+)")
 
 
-def _byte_letters() -> np.ndarray:
+def byte_letters() -> np.ndarray:
     """Code point that stands for each byte in a byte-level vocabulary: visible Latin-1 characters for themselves."""
     visible = np.isin(np.arange(256), [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)])
     return np.where(visible, np.arange(256), 0xFF + np.cumsum(~visible)).astype("<u4")
@@ -92,7 +92,7 @@ class ByteEncoder:
         # merges pieces that are already written in the vocabulary's letters, with spaces between them
         self.merges = Tokenizer(self.tokenizer.model)
         self.merges.pre_tokenizer = WhitespaceSplit()
-        self.letters = _byte_letters()
+        self.letters = byte_letters()
         self.letters[_BETWEEN] = ord(" ")
         self.n_bytes = np.array([len(self.tokenizer.id_to_token(i)) for i in range(self.tokenizer.get_vocab_size())], np.int64)
         self.words = WordStore(self._encode_words, _STORED)

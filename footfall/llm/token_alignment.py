@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.llm.byte_tokens import byte_encoder
+from footfall.llm.byte_tokens import byte_encoder, byte_letters
 from footfall.llm.piece_tokens import piece_encoder
 from footfall.llm.storage import read_table, slices, store, texts_of, tokenizer_file
 
@@ -35,20 +35,14 @@ DOCUMENT = "doc_id long, n_a long, n_b long, n_groups long, n_links long, groups
 BLOCK = f"block long, docs array<struct<{DOCUMENT.replace(' ', ':').replace(',:', ',')}>>, same binary, n_same array<int>, links binary, n_other array<int>"
 
 
-def byte_values() -> dict[str, int]:
-    """The byte that each character of a byte-level token stands for: printable ones themselves, then the rest from 256 on."""
-    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    others = [b for b in range(256) if b not in printable]
-    return {chr(b): b for b in printable} | {chr(256 + k): b for k, b in enumerate(others)}
-
-
 class Aligner:
     """Encodes texts with a byte-level and a SentencePiece vocabulary, A and B, and groups their tokens."""
 
     def __init__(self, byte_path: str, piece_path: str) -> None:
         self.a, self.b = byte_encoder(byte_path), piece_encoder(piece_path)
         self.a.words.limit = self.b.words.limit = WORDS
-        values, tokenizer = byte_values(), self.a.tokenizer
+        values = {chr(c): b for b, c in enumerate(byte_letters().tolist())}
+        tokenizer = self.a.tokenizer
         a_bytes = [bytes(values.get(c, 63) for c in tokenizer.id_to_token(i)) for i in range(tokenizer.get_vocab_size())]
         letters = self.b.letters.tobytes()
         b_bytes = [letters[s : s + n] for s, n in zip(self.b.starts.tolist(), self.b.sizes.tolist())]
