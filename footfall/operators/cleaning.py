@@ -24,8 +24,11 @@ REQUIRED = ("event_id", "timestamp", "zone_id", "event_type")
 
 
 def parse_timestamp(text: F.Column) -> F.Column:
-    """ISO-8601 text to a timestamp; a zone suffix is honoured, naive text is read in the session zone (UTC)."""
-    return text.try_cast("timestamp")
+    """ISO-8601 text to a timestamp; a zone suffix is honoured, naive text is read in the session zone (UTC).
+
+    Text without a date is null: a cast alone would place a time of day on the current date.
+    """
+    return F.when(text.try_cast("date").isNotNull(), text.try_cast("timestamp"))
 
 
 def parse_detections(raw: DataFrame) -> DataFrame:

@@ -74,3 +74,12 @@ def test_ingest_summary_matches_sql_and_adds_up(spark, request, folder):
     assert_same(s, d, cleaning.INGEST_SUMMARY_SQL)
     bad = s.filter(F.col("rows_read") != F.col("rows_kept") + F.col("rows_incomplete") + F.col("rows_duplicate"))
     assert bad.count() == 0
+
+
+def test_a_time_without_a_date_is_no_timestamp(spark):
+    texts = ["10:15:02", "T10:15:02", "2024-03-01T10:15:02", "2024-03-01 10:15:02.5+02:00", "2024-03-01", "soon", None]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "n int, text string")
+    found = rows.select("n", cleaning.parse_timestamp(F.col("text")).cast("string").alias("ts")).orderBy("n").collect()
+    assert [r.ts for r in found] == [
+        None, None, "2024-03-01 10:15:02", "2024-03-01 08:15:02.5", "2024-03-01 00:00:00", None, None,
+    ]
