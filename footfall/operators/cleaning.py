@@ -40,10 +40,11 @@ def parse_detections(raw: DataFrame) -> DataFrame:
     return raw.withColumn("ts", ts).withColumn("complete", complete)
 
 
-def clean_detections(raw: DataFrame) -> DataFrame:
+def clean_detections(raw: DataFrame, within: tuple[str, ...] = ()) -> DataFrame:
     """Clean, typed detections: one row per kept event_id (see the module rules).
 
-    One shuffle on event_id; ``min_by`` is combined map-side, so an id repeated
+    Feeds that number their events independently pass the columns that tell them apart
+    as ``within``; an id is then kept once in each. One shuffle on event_id; ``min_by`` is combined map-side, so an id repeated
     many times costs one row per input partition in the shuffle.
     """
     parsed = parse_detections(raw).filter("complete")
@@ -57,7 +58,7 @@ def clean_detections(raw: DataFrame) -> DataFrame:
         F.col("age_range"),
         F.col("seq"),
     )
-    kept = parsed.groupBy("event_id").agg(F.min_by(row, F.col("seq")).alias("r"))
+    kept = parsed.groupBy(*within, "event_id").agg(F.min_by(row, F.col("seq")).alias("r"))
     return kept.select("event_id", "r.*").select(*CLEAN_COLUMNS)
 
 

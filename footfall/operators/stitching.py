@@ -241,6 +241,13 @@ def journey_summaries(assignments: DataFrame, params: StitchParams, by: Sequence
     return j.withColumn("stitch_confidence", confidence)
 
 
+def _join_scopes(left: DataFrame, right: DataFrame, by: Sequence[str], how: str) -> DataFrame:
+    """Join on the scope's columns; a feed without any is a single scope."""
+    if by:
+        return left.join(right, list(by), how)
+    return left.withColumn("scope", F.lit(0)).join(right.withColumn("scope", F.lit(0)), "scope", how).drop("scope")
+
+
 def sweep_times(clean: DataFrame, params: StitchParams, by: Sequence[str] = ("store_id",)) -> DataFrame:
     """Each scope's last sweep time ``sweep_us``.
 
@@ -255,7 +262,7 @@ def sweep_times(clean: DataFrame, params: StitchParams, by: Sequence[str] = ("st
     latest = Window.partitionBy(*by).orderBy(F.col("ts_us").desc(), F.col("seq").desc())
     top = ev.withColumn("rn", F.row_number().over(latest)).filter(F.col("rn") <= k)
     return (
-        top.join(counts, list(by))
+        _join_scopes(top, counts, by, "inner")
         .filter(F.col("rn") == ((F.col("n_events") - 1) % k) + 1)
         .select(*by, F.col("ts_us").alias("sweep_us"))
     )
@@ -265,7 +272,7 @@ def with_close_reasons(journeys: DataFrame, sweeps: DataFrame, params: StitchPar
     """Add ``close_reason``: 'exit' if an exit was accepted, else 'stale' when idle more than
     S at the last sweep, else 'end_of_data' however old."""
     stale_us = int(round(params.stale_s * US))
-    j = journeys.join(sweeps, list(by), "left")
+    j = _join_scopes(journeys, sweeps, by, "left")
     reason = (
         F.when(F.col("has_exit"), F.lit("exit"))
         .when(F.col("sweep_us") - F.col("last_us") > F.lit(stale_us), F.lit("stale"))
@@ -274,8 +281,10 @@ def with_close_reasons(journeys: DataFrame, sweeps: DataFrame, params: StitchPar
     return j.withColumn("close_reason", reason).drop("sweep_us")
 
 
-def journey_ranks(clean: DataFrame, params: StitchParams, by: Sequence[str] = ("store_id",)) -> DataFrame:
-    """Rank every clean entry among all entries of all scopes by (timestamp, seq).
+def journey_ranks(
+    clean: DataFrame, params: StitchParams, by: Sequence[str] = ("store_id",), number_within: Sequence[str] = ()
+) -> DataFrame:
+    """Rank every clean entry by (timestamp, seq), among all entries or among those equal in ``number_within``.
 
     Entries are counted per small time slot; a running sum over the slot counts
     (one row per slot) gives each slot's offset, and a row_number within the slot
@@ -286,15 +295,16 @@ def journey_ranks(clean: DataFrame, params: StitchParams, by: Sequence[str] = ("
         "event_id", *by, F.unix_micros("timestamp").alias("ts_us"), "seq"
     )
     e = e.withColumn("id_slot", F.floor(F.col("ts_us") / F.lit(slot_us)).cast("long"))
-    counts = e.groupBy("id_slot").agg(F.count(F.lit(1)).alias("n"))
+    counts = e.groupBy(*number_within, "id_slot").agg(F.count(F.lit(1)).alias("n"))
     offsets = counts.select(
+        *number_within,
         "id_slot",
         F.coalesce(
-            F.sum("n").over(Window.orderBy("id_slot").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+            F.sum("n").over(Window.partitionBy(*number_within).orderBy("id_slot").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
         ).alias("offset"),
     )
-    in_slot = Window.partitionBy("id_slot").orderBy("ts_us", "seq")
-    ranked = e.withColumn("rn", F.row_number().over(in_slot)).join(offsets, "id_slot")
+    in_slot = Window.partitionBy(*number_within, "id_slot").orderBy("ts_us", "seq")
+    ranked = e.withColumn("rn", F.row_number().over(in_slot)).join(offsets, [*number_within, "id_slot"])
     rank = (F.col("offset") + F.col("rn")).cast("long")
     return ranked.select(
         "event_id", *by, rank.alias("rank"), F.format_string("J%06d", rank).alias("journey_id")
@@ -325,12 +335,14 @@ def stitch(
     lingers: Sequence[float] | None = None,
     assignments: DataFrame | None = None,
     number: bool = True,
+    number_within: Sequence[str] = (),
 ) -> Stitched:
     """Stitch clean detections into journeys.
 
     ``journeys`` has the journeys table columns plus ``journey_key``, ``linger_window``,
     ``last_us``, ``congested`` and ``week_start`` (Monday of the UTC entry date).
-    With ``number=False`` the global numbering is skipped and ``journey_id`` is null.
+    With ``number=False`` the numbering is skipped and ``journey_id`` is null. Journeys are
+    numbered over all scopes, or from 1 in each value of ``number_within``, within which event ids must be unique.
     """
     by = tuple(by)
     if assignments is None:
@@ -338,11 +350,17 @@ def stitch(
     summaries = journey_summaries(assignments, params, by)
     closed = with_close_reasons(summaries, sweep_times(clean, params, by), params, by)
     if number:
-        ranks = journey_ranks(clean, params, by).select(F.col("event_id").alias("journey_key"), "journey_id")
-        j = closed.join(ranks, "journey_key")
+        ranks = journey_ranks(clean, params, by, number_within)
+        ranks = ranks.select(*number_within, F.col("event_id").alias("journey_key"), "journey_id")
+        j = closed.join(ranks, [*number_within, "journey_key"])
     else:
         j = closed.withColumn("journey_id", F.lit(None).cast("string"))
-    journeys = j.select(
+    return Stitched(clean=clean, assignments=assignments, journeys=journey_table(j, by), params=params, by=by)
+
+
+def journey_table(closed: DataFrame, by: Sequence[str] = ("store_id",)) -> DataFrame:
+    """Columns of the journeys table, and helpers, from summaries with close reasons and ids."""
+    return closed.select(
         *by,
         "journey_id",
         "gender",
@@ -363,7 +381,6 @@ def stitch(
         "congested",
         week_start(F.timestamp_micros("entry_us")).alias("week_start"),
     )
-    return Stitched(clean=clean, assignments=assignments, journeys=journeys, params=params, by=by)
 
 
 # The same results stated in DuckDB SQL over the raw detections table (see journeys.sql);

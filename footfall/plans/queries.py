@@ -12,9 +12,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from footfall import schemas
 from footfall.operators import cleaning, insights, metrics, planning, quality, reports, stitching, traffic
 from footfall.plans.run import FootfallRun
-from footfall.session import configure, work_dir
+from footfall.session import configure, scratch_path, work_dir
 from footfall.sources import files, tables
 
 
@@ -102,6 +103,18 @@ def journeys_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return files.read_journeys_csv(spark, path)
 
 
+def event_file_journeys(spark: SparkSession, folder: str) -> DataFrame:
+    """Journeys of stores that deliver headed CSV files, each store with its own event ids and journey numbers.
+
+    ``folder`` holds a folder ``store_id=<id>`` for each store (see :func:`footfall.sources.files.read_events_csv`).
+    """
+    raw = files.read_events_csv(configure(spark), folder)
+    path = scratch_path(spark, "event-file-detections")
+    cleaning.clean_detections(raw, within=("store_id",)).write.parquet(path)
+    journeys = stitching.stitch(spark.read.parquet(path), number_within=("store_id",)).journeys
+    return journeys.select(*schemas.JOURNEY_COLUMNS)
+
+
 # traffic
 def store_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Peak and average number of visitors in each store, hour by hour."""

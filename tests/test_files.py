@@ -9,8 +9,12 @@ import os
 import tempfile
 from datetime import datetime
 
+import pytest
+from pyspark.sql import functions as F
+
 from footfall import schemas
 from footfall.operators.cleaning import clean_detections
+from footfall.operators.stitching import stitch
 from footfall.plans.run import FootfallRun
 from footfall.sources import files
 
@@ -56,6 +60,30 @@ def test_events_csv_reads_null_spellings_and_optional_duration(spark):
     assert clean["e1"]["zone_id"] == "Z_E1"
 
 
+def test_events_csv_takes_the_place_in_the_files_as_order(spark):
+    folder = tempfile.mkdtemp(prefix="ordered-events-csv-")
+    header = "zone_id,event_id,timestamp,event_type,gender,age_range"
+    rows = {2: ["Z_2,a,2026-02-09T10:00:00Z,entry,F,adult"], 10: ["Z_10,a,2026-02-09T10:00:00Z,entry,F,adult", '" Z\n""1",b,2026-02-09T10:00:00Z,exit,"None",']}
+    for k, lines in rows.items():
+        with open(os.path.join(folder, f"part-{k}.csv"), "w") as f:
+            f.write("\n".join([header, *lines]) + "\n")
+    raw = files.read_events_csv(spark, folder)
+    assert [r["zone_id"] for r in raw.orderBy("seq").collect()] == ["Z_2", "Z_10", ' Z\n"1']
+    assert {r["event_id"]: r["zone_id"] for r in clean_detections(raw).collect()} == {"a": "Z_2", "b": ' Z\n"1'}
+    with open(os.path.join(folder, "part-11.csv"), "w") as f:
+        f.write("event_id,timestamp,event_type,gender,age_range\n")
+    with pytest.raises(Exception, match="header|column"):
+        files.read_events_csv(spark, folder).collect()
+
+
+def test_one_feed_without_stores_gives_the_journeys_of_one_store(spark, odd_dir):
+    raw = FootfallRun(spark, odd_dir).raw_detections
+    store = raw.groupBy("store_id").count().orderBy("count").first()["store_id"]
+    clean = clean_detections(raw.filter(F.col("store_id") == store))
+    named = stitch(clean).journeys.drop("store_id")
+    assert named.count() > 0 and _same(stitch(clean.drop("store_id"), by=()).journeys, named)
+
+
 def test_journeys_csv_keeps_every_character(spark):
     odd = [None, "", "NA", "null", ' Z_E1 ,"x" ', "a\nb\r\nc\r", "\\", '"', "#é>Z_1", "\t"]
     at = datetime(2026, 2, 9, 10, 15, 2, 123456)
