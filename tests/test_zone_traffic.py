@@ -40,3 +40,14 @@ def test_copies_and_late_rows_across_batches_and_restarts(spark):
     counts = current_counts(spark, os.path.join(base, "counts"))
     assert sorted(map(tuple, counts.collect())) == expected(raw_frame(spark, sum(parts, [])))
     assert counts.agg(F.sum("detections")).first()[0] == 6
+
+
+def test_ids_are_kept_on_disk_and_the_session_keeps_its_settings(spark):
+    base = tempfile.mkdtemp(prefix="zone-traffic-state-")
+    _append_file(spark, os.path.join(base, "data", "detections.parquet"), raw_rows([("E", "A", 0)]), "part-0.parquet")
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(provider)
+    run_zone_traffic(spark, os.path.join(base, "data"), os.path.join(base, "counts"), os.path.join(base, "checkpoint"))
+    assert spark.conf.get(provider) == before
+    state = [f for _, _, files in os.walk(os.path.join(base, "checkpoint", "state")) for f in files]
+    assert any(f.endswith((".changelog", ".zip")) for f in state) and not any(f.endswith(".delta") for f in state)
