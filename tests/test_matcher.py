@@ -5,7 +5,7 @@ import random
 import pyarrow as pa
 import pytest
 
-from footfall.operators.matcher import ENTRY, EXIT, match_batches
+from footfall.operators.matcher import ENTRY, EXIT, match_batches, match_windows
 
 
 def scanned(rows, linger, exit_window):
@@ -42,3 +42,16 @@ def test_sorted_journeys_choose_as_a_scan_does(span, exit_window):
         found = pa.Table.from_batches(match_batches(iter([batch[:120], batch[120:120], batch[120:]]), exit_window)).to_pylist()
         gaps = [None if r["gap_s"] is None else round(r["gap_s"] * 1e6) for r in found]
         assert [(r["journey_key"], g, r["candidates"]) for r, g in zip(found, gaps)] == scanned(rows, 600, exit_window)
+
+
+def test_windows_are_matched_side_by_side():
+    rng = random.Random(5)
+    times = sorted((rng.randrange(3), rng.randrange(3_000_000_000)) for _ in range(300))
+    rows = [(segment, t, rng.choice([0, 0, 1, 2, 2]), str(i)) for i, (segment, t) in enumerate(times)]
+    columns = dict(zip(("segment", "ts_us", "kind", "event_id"), map(list, zip(*rows))))
+    batch = pa.record_batch(columns | {"zone_id": ["Z"] * len(rows)})
+    found = pa.Table.from_batches(match_windows(iter([batch[:120], batch[120:120], batch[120:]]), 90_000_000, [5.0, 60.0])).to_pylist()
+    assert len(found) == 2 * len(rows)
+    for linger in (5, 60):
+        run = [r for r in found if r["linger_window"] == linger]
+        assert [(r["journey_key"], r["candidates"]) for r in run] == [(k, n) for k, _, n in scanned(rows, linger * 1_000_000, 90_000_000)]

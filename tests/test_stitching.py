@@ -261,3 +261,13 @@ def test_zone_sequences_from_visits_match_the_journeys_table(spark, odd_dir):
     assert paths.count() == journeys.count()
     assert paths.drop("journey_key").exceptAll(journeys).count() == 0
     assert journeys.exceptAll(paths.drop("journey_key")).count() == 0
+
+
+def test_several_linger_windows_shuffle_each_event_once(spark):
+    from footfall.operators.stitching import assign_events
+
+    clean = clean_detections(raw_frame(spark, raw_rows([("E", "A", 0), ("L", "B", 400), ("X", "B", 500)])))
+    assigned = assign_events(clean, lingers=[300, 600])
+    assert "Generate" not in assigned._jdf.queryExecution().optimizedPlan().toString()
+    found = sorted((r.linger_window, r.event_id, r.journey_key) for r in assigned.collect())
+    assert found == [(300.0, "e0", "e0"), (300.0, "e1", None), (300.0, "e2", "e0"), (600.0, "e0", "e0"), (600.0, "e1", "e0"), (600.0, "e2", "e0")]
