@@ -22,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from footfall.llm.components import connected_components
@@ -31,6 +31,7 @@ from footfall.llm.word_arrays import mix, word_hashes
 
 WORDS, PERCENT = 5, 80
 SLICE = 1 << 20  # bytes of text handled at once; each byte takes some hundred in work arrays
+SPARE = 5  # parts more than needed for linked sets to agree in one, at least
 BLOCK = 256  # sets of one part that a task compares with all others of the part at once
 SETS = "doc_id long, text_key long, n_shingles long, set_id long, small array<long>, bits array<long>"
 
@@ -74,15 +75,17 @@ def _set_ids(found: np.ndarray, n: np.ndarray) -> np.ndarray:
     return mix(sums[ends] - sums[ends - n] + n.astype(np.uint64)).view(np.int64)
 
 
-def _parts(found: np.ndarray, n: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of each set's parts, in its own band and as the smaller set of the next; and their number."""
+def _parts(found: np.ndarray, n: np.ndarray, percent: int) -> tuple[np.ndarray, ...]:
+    """Each set's parts, in its own band and as the smaller set of the next: their hashes, bands, how many
+    more of that band the set may leave out, and the number of parts of each set.
+    """
     edges, differ = size_bands(int(n.max(initial=0)), percent)
     own = np.searchsorted(edges, n, side="right") - 1
-    hashes, owners = [], []
+    hashes, bands, spares, owners = [], [], [], []
     doc = np.repeat(np.arange(len(n)), n)
     for band in (own, own + 1):
         most = differ[np.minimum(band, len(differ) - 1)]
-        spare = 2 + most * 3 // 100
+        spare = SPARE + most * 3 // 100
         # where no difference is allowed, only equal sets link
         k = np.where((n > 0) & (most > 0), most + 1 + spare, 0)
         used = k[doc] > 0
@@ -94,14 +97,20 @@ def _parts(found: np.ndarray, n: np.ndarray, percent: int) -> tuple[np.ndarray,
         number = np.arange(total) - base[owner]
         place = mix((band[owner] << 32 | number).astype(np.uint64))
         part = mix(high.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + low.astype(np.uint64) + place)
-        # linked sets agree in more than the spare parts, so as many empty ones may be left out
+        # linked sets agree in more than the spare parts, so each may leave out as many: the first of an order
+        # that all sets share, which begins with the empty parts by their number
         empty = np.bincount(slot, minlength=total) == 0
-        keep = ~empty | (np.bincount(owner[empty], minlength=len(n)) > spare)[owner]
+        n_empty = np.bincount(owner[empty], minlength=len(n))
+        earlier = np.cumsum(empty) - empty - (np.cumsum(n_empty) - n_empty)[owner]
+        keep = ~empty | (earlier >= spare[owner])
         hashes.append(part[keep])
+        bands.append(band[owner[keep]])
+        spares.append(np.maximum(spare - n_empty, 0)[owner[keep]])
         owners.append(owner[keep])
     owner = np.concatenate(owners)
     order = np.argsort(owner, kind="stable")
-    return np.concatenate(hashes)[order].view(np.int64), np.bincount(owner, minlength=len(n))
+    parts, bands, spares = (np.concatenate(x)[order] for x in (hashes, bands, spares))
+    return parts.view(np.int64), bands, spares, np.bincount(owner, minlength=len(n))
 
 
 def _bitmaps(found: np.ndarray, n: np.ndarray, wide: bool) -> tuple[np.ndarray, np.ndarray]:
@@ -131,7 +140,10 @@ def shingle_sets(docs: DataFrame, words: int) -> DataFrame:
 
 
 def set_parts(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """The part hashes of every set: (set_id, part), once in each input partition however many copies it has there."""
+    """The parts of every set, once in each input partition however many copies it has there.
+
+    Linked sets still share a part if each leaves out ``spare`` parts of a ``band``, chosen in an order that all sets share.
+    """
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
@@ -142,10 +154,22 @@ def set_parts(docs: DataFrame, words: int, percent: int) -> DataFrame:
             for row in np.flatnonzero(n):
                 new[row] = ids[row] not in seen
                 seen.add(ids[row])
-            parts, n_parts = _parts(found[np.repeat(new, n)], n[new], percent)
-            yield pa.RecordBatch.from_arrays([pa.array(np.repeat(ids[new], n_parts)), pa.array(parts)], names=["set_id", "part"])
+            parts, bands, spares, n_parts = _parts(found[np.repeat(new, n)], n[new], percent)
+            columns = [np.repeat(ids[new], n_parts), parts, bands.astype(np.int16), spares.astype(np.int32)]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["set_id", "part", "band", "spare"])
+
+    return docs.select("text").mapInArrow(deal, "set_id long, part long, band short, spare int")
 
-    return docs.select("text").mapInArrow(deal, "set_id long, part long")
+
+def without_commonest(met: DataFrame) -> DataFrame:
+    """(set_id, part) without the parts that most sets have, as many as each set may leave out.
+
+    A passage that many texts quote fills a part or two of each; texts that share no more than it don't meet.
+    """
+    crowds = met.groupBy("part").agg(F.count(F.lit(1)).alias("members"))
+    commonest = Window.partitionBy("set_id", "band").orderBy(F.desc("members"), "part")
+    ranked = met.join(crowds, "part").withColumn("rank", F.row_number().over(commonest))
+    return ranked.filter("rank > spare").select("set_id", "part")
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
@@ -224,7 +248,7 @@ def _rooted_groups(docs: DataFrame, words: int, percent: int) -> DataFrame:
     shared = parts.groupBy("part").agg(F.min("set_id").alias("first"), F.max("set_id").alias("last"))
     shared = store(shared.filter("first < last").select("part"), "shared-parts")
     met = may_contain(parts, shared, "part", "shared").filter("shared").drop("shared").join(shared, "part", "left_semi")
-    met = store(met.distinct(), "part-members")
+    met = store(without_commonest(store(met.distinct(), "shared-part-members")), "part-members")
 
     # every set of a part against one of them: the one that meets most others, which is in the middle of a group of copies
     crowds = met.groupBy("part").agg(F.count(F.lit(1)).alias("members"))

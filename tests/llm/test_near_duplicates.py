@@ -4,8 +4,9 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from footfall.llm.near_duplicates import keep_one_of_each, near_groups
+from footfall.llm.near_duplicates import keep_one_of_each, near_groups, set_parts, shingle_sets, without_commonest
 
 
 def brute_force(rows, words, percent):
@@ -72,3 +73,32 @@ def test_one_stays_of_groups_without_ids(spark):
     kept = keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert [r.text for r in kept if r.doc_id == 7] == [second + " more"] and sum(r.text is None for r in kept) == 2
     assert len(kept) == 4 and sum((r.text or "").startswith(first) for r in kept) == 1
+
+
+def test_texts_that_quote_one_passage_rarely_meet(spark):
+    passage = " ".join(f"p{i}" for i in range(20))
+    rows = [(i, passage + "".join(f" t{i}w{k}" for k in range(80))) for i in range(60)]
+    parts = set_parts(spark.createDataFrame(rows, "doc_id long, text string"), 5, 80).distinct().localCheckpoint()
+    met = without_commonest(parts).localCheckpoint()
+
+    def pairs(members):
+        a, b = (members.select("part", F.col("set_id").alias(x)) for x in "ab")
+        return a.join(b, "part").filter("a < b")
+
+    assert pairs(met).count() * 5 < pairs(parts).count()
+
+
+@pytest.mark.parametrize("words, percent", [(3, 90), (5, 80)])
+def test_linked_sets_meet_without_the_commonest_parts(spark, words, percent):
+    rows = [(i, text) for i, (_, text) in enumerate(made_up_rows(0, 2))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    met = without_commonest(set_parts(docs, words, percent).distinct())
+    of_set = {r.set_id: set(r.parts) for r in met.groupBy("set_id").agg(F.collect_set("part").alias("parts")).collect()}
+    ids = {r.doc_id: r.set_id for r in shingle_sets(docs, words).collect()}
+    linked = 0
+    for i, a in rows:
+        for j, b in rows[:i]:
+            if ids[i] != ids[j] and len({c for *_, c in brute_force([(0, a), (1, b)], words, percent)}) == 1:
+                linked += 1
+                assert of_set[ids[i]] & of_set[ids[j]]
+    assert linked > 20
