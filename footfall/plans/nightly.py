@@ -80,8 +80,8 @@ def fold_in(clean: DataFrame, journeys: DataFrame, batch: DataFrame, params: Sti
     touched = in_segments.filter("change is not null").select("segment").distinct()
     near = _keep(in_segments.join(touched, "segment", "left_semi").select(*CLEAN_COLUMNS, "change"), "touched-segments")
     sweeps = _keep(stitching.sweep_times(after, params), "sweep-times")
-    assigned = stitching.assign_events(near.filter("change is null or change = 'in'").drop("change"), params)
-    closed = stitching.with_close_reasons(stitching.journey_summaries(assigned, params), sweeps, params)
+    again = stitching.matched_journeys(near.filter("change is null or change = 'in'").drop("change"), params)
+    closed = stitching.with_close_reasons(again, sweeps, params)
     matched = stitching.journey_table(closed.withColumn("journey_id", F.lit(None).cast("string"))).select(*STORED_COLUMNS)
 
     entries = near.filter("event_type = 'entry'").select(F.col("event_id").alias("journey_key"))
