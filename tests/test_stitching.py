@@ -12,7 +12,6 @@ import sequential_model as sm
 from footfall.operators.cleaning import clean_detections
 from footfall.operators.stitching import assign_events, journey_summaries, matched_journeys, stitch
 from footfall.params import StitchParams
-from footfall.sources.tables import read_detections
 from helpers import raw_frame, raw_rows
 
 # (name, events, expected journeys as (path, events, duration, max gap, close reason, confidence), orphans)
@@ -275,15 +274,15 @@ def test_several_linger_windows_shuffle_each_event_once(spark):
 
 
 @pytest.mark.parametrize("by", [("store_id",), ()])
-def test_journeys_are_added_up_while_matching(spark, odd_dir, by):
-    clean = clean_detections(read_detections(spark, odd_dir)).localCheckpoint()
+def test_journeys_are_added_up_while_matching(spark, by):
+    clean = clean_detections(raw_frame(spark, _random_feed(3, 3, 400))).localCheckpoint()
     params, lingers = StitchParams(), [120, 600]
     found = matched_journeys(clean, params, by, lingers)
     expected = journey_summaries(assign_events(clean, params, by, lingers), params, by).select(found.columns)
     assert found.count() > 0 and found.exceptAll(expected).isEmpty() and expected.exceptAll(found).isEmpty()
 
 
-def test_journeys_shuffle_their_events_no_further_than_the_matcher(spark, odd_dir):
-    clean = clean_detections(read_detections(spark, odd_dir)).localCheckpoint()
+def test_journeys_shuffle_their_events_no_further_than_the_matcher(spark):
+    clean = clean_detections(raw_frame(spark, raw_rows([("E", "A", 0), ("L", "B", 400), ("X", "B", 500)]))).localCheckpoint()
     plan = stitch(clean, number=False).journeys._jdf.queryExecution().optimizedPlan().toString()
     assert "Aggregate" not in plan[: plan.index("MapInArrow")] and "collect_list" not in plan
