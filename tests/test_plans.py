@@ -33,3 +33,14 @@ def test_report_scan_reads_only_needed_columns(spark, small_dir):
     plan = _plan(queries.past_journey_quality(spark, small_dir))
     scan = [line for line in plan.splitlines() if "FileScan" in line][0]
     assert "zone_sequence" not in scan and "gender" not in scan
+
+
+def test_cleaning_sorts_the_feed_once(spark, small_dir):
+    plan = _plan(queries.clean_detections(spark, small_dir))
+    assert plan.count("+- Sort [") + plan.count("- *(1) Sort [") + plan.count("- *(2) Sort [") == 1
+    assert plan.count("Exchange") == 1
+
+
+def test_events_are_not_sorted_to_find_their_segment(spark, small_dir):
+    plan = _plan(queries.assign_events(spark, small_dir))
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
