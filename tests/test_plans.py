@@ -44,3 +44,8 @@ def test_cleaning_sorts_the_feed_once(spark, small_dir):
 def test_events_are_not_sorted_to_find_their_segment(spark, small_dir):
     plan = _plan(queries.assign_events(spark, small_dir))
     assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_a_task_reads_little_of_the_shuffled_visits(spark, small_dir):
+    queries.zone_flows(spark, small_dir)
+    assert spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == "16m"
