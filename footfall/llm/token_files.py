@@ -51,8 +51,25 @@ class Grammar:
         ends = np.cumsum(self._sizes(self.symbols))
         stop = int(ends[-1]) if stop is None and len(ends) else stop or 0
         first, last = np.searchsorted(ends, start, side="right"), np.searchsorted(ends, stop, side="left") + 1
-        symbols = self.symbols[first:last]
         skipped = int(ends[first - 1]) if first else 0
+        return self._expand(self.symbols[first:last])[start - skipped : stop - skipped]
+
+    def _expand(self, symbols: np.ndarray) -> np.ndarray:
+        """The ids of some symbols. Each rule among them is expanded once, then copied to all its places."""
+        new = symbols >= self.base
+        if not new.any():
+            return symbols
+        used = np.flatnonzero(np.bincount(symbols[new] - self.base))
+        rules = self._expand_rules(used + self.base)
+        place = np.zeros(used[-1] + 1, np.int64)
+        place[used] = np.cumsum(self.lengths[used]) - self.lengths[used]
+        origin = len(rules) + np.arange(len(symbols))  # a plain id is copied from the symbols themselves
+        origin[new] = place[symbols[new] - self.base]
+        sizes = self._sizes(symbols)
+        ends = np.cumsum(sizes)
+        return np.concatenate([rules, symbols])[np.repeat(origin - (ends - sizes), sizes) + np.arange(ends[-1])]
+
+    def _expand_rules(self, symbols: np.ndarray) -> np.ndarray:
         while len(new := np.flatnonzero(symbols >= self.base)):
             width = np.ones(len(symbols), np.int64)
             width[new] = 2
@@ -60,7 +77,7 @@ class Grammar:
             pairs = self.rules[symbols[new] - self.base]
             symbols = np.repeat(symbols, width)
             symbols[at[new]], symbols[at[new] + 1] = pairs[:, 0], pairs[:, 1]
-        return symbols[start - skipped : stop - skipped]
+        return symbols
 
 
 def compress(ids: np.ndarray, frequent: int = FREQUENT) -> Grammar:
@@ -76,7 +93,7 @@ def compress(ids: np.ndarray, frequent: int = FREQUENT) -> Grammar:
     hashed = True
     while len(symbols) > 1:
         slot = _pair_slots(symbols)
-        full = np.flatnonzero((np.bincount(slot) >= frequent)[slot])
+        full = np.flatnonzero((np.bincount(slot) >= frequent).take(slot))
         at, pair = (_hashed_pairs if hashed else _exact_pairs)(symbols, slot, full, frequent)
         if not hashed and not len(at):
             break
@@ -102,7 +119,9 @@ def compress(ids: np.ndarray, frequent: int = FREQUENT) -> Grammar:
 def _pair_slots(symbols: np.ndarray) -> np.ndarray:
     """A counter for each pair of neighbours; different pairs may share one."""
     mixed = (symbols[:-1] * np.int32(-1640531527)) ^ (symbols[1:] * np.int32(-2048144789))
-    return (mixed >> np.int32(32 - _HASH_BITS)) & np.int32((1 << _HASH_BITS) - 1)
+    mixed >>= np.int32(32 - _HASH_BITS)
+    mixed &= np.int32((1 << _HASH_BITS) - 1)
+    return mixed.astype(np.intp)  # numpy would convert it again for every count and lookup
 
 
 def _hashed_pairs(symbols: np.ndarray, slot: np.ndarray, full: np.ndarray, frequent: int) -> tuple[np.ndarray, np.ndarray]:
