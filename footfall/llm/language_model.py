@@ -3,10 +3,10 @@
 Words are customers of restaurants: one for each previous word (a context), all with the
 same parent, whose own parent is uniform. A text's first word follows an end. A table
 opened in a context sends one customer to the parent. How many tables a word's customers
-occupy is found by Gibbs sampling of Chinese-restaurant seatings. Cells with equal
-customers and equal weight of a new table are exchangeable, so seatings are sampled on a
-grid of both and averaged; the predictive probability is linear in the number of tables,
-so this averages it too.
+occupy is found by Gibbs sampling of Chinese-restaurant seatings: those of every repeated
+pair given the parent restaurant, then the parent's given all pairs. Tasks seat pairs side
+by side, each given the tables of the last round. The predictive probability is linear in
+the number of tables, so their mean averages it too.
 
 The logarithm of a word's probability after a context is a sum of three parts: one of the
 context, one of the word, and for pairs seen in training a gain of the pair. So a text
@@ -22,8 +22,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from footfall.llm.storage import read_table, slices, store
 from footfall.llm.word_arrays import word_hashes
@@ -32,50 +34,105 @@ END = np.int64(-0x1234567890ABCDE)  # stands for the end of a text
 # Words and pairs of words this frequent are scored from a broadcast table: at most 20,000 and 100,000.
 FREQUENT_WORD, FREQUENT_PAIR = 1 / 20_000, 1 / 100_000
 DISCOUNT, STRENGTH = 0.6, 5.0
+_ROUNDS = 2  # times that the pairs are seated, each time by the parent restaurant that the last ones led to
+_SWEEPS, _BURN_IN = 6, 2
+_CROWD = 500  # customers of one word that enter one by one
+_HELD_CELLS = 200_000  # words or pairs that a task seats at once
 _HELD_WORDS = 500_000  # distinct words or pairs that a task counts before passing them on
 
 
-class Seating:
-    """Mean number of tables for ``customers`` of one word, by the weight of opening a new one."""
-
-    def __init__(self, discount: float = DISCOUNT, sweeps: int = 12, burn_in: int = 4, seed: int = 3) -> None:
-        self.discount = discount
-        self.counts = np.unique(np.geomspace(1, 1500, 16).astype(int))
-        self.weights = np.geomspace(1e-6, 1e3, 19)
-        rng = np.random.default_rng(seed)
-        self.tables = np.array([self._sample(int(c), rng, sweeps, burn_in) for c in self.counts])
-
-    def _sample(self, customers: int, rng: np.random.Generator, sweeps: int, burn_in: int) -> np.ndarray:
-        """Gibbs sampling for all weights at once: each customer leaves and sits down again."""
-        n, rows = len(self.weights), np.arange(len(self.weights))
-        seat = np.zeros((n, customers), np.int64)  # all start at one table
-        size = np.zeros((n, customers), np.float64)
-        size[:, 0] = customers
-        total = np.zeros(n)
-        for sweep in range(sweeps):
-            for who in range(customers if customers > 1 else 0):
-                size[rows, seat[:, who]] -= 1
-                open_tables = size > 0
-                chance = np.where(open_tables, size - self.discount, 0)
-                chance[rows, np.argmin(open_tables, axis=1)] = self.weights  # the first free table
-                place = np.cumsum(chance, axis=1)
-                seat[:, who] = (place < rng.random((n, 1)) * place[:, -1:]).sum(axis=1)
-                size[rows, seat[:, who]] += 1
-            if sweep >= burn_in:
-                total += (size > 0).sum(axis=1)
-        return np.maximum(total / (sweeps - burn_in), 1)
-
-    def mean_tables(self, customers: np.ndarray, weight: np.ndarray) -> np.ndarray:
-        """Interpolated in the logarithms; beyond the grid, tables grow as customers to the power of the discount."""
-        counts, weights = np.log(self.counts), np.log(self.weights)
-        inside = np.clip(np.log(np.maximum(customers, 1)), 0, counts[-1])
-        x = np.interp(inside, counts, np.arange(len(counts)))
-        y = np.interp(np.log(np.maximum(weight, 1e-300)), weights, np.arange(len(weights)))
-        i, j = np.minimum(x.astype(int), len(counts) - 2), np.minimum(y.astype(int), len(weights) - 2)
-        a, b, table = x - i, y - j, np.log(self.tables)
-        level = (1 - a) * ((1 - b) * table[i, j] + b * table[i, j + 1]) + a * ((1 - b) * table[i + 1, j] + b * table[i + 1, j + 1])
-        beyond = np.maximum(np.log(np.maximum(customers, 1)) - counts[-1], 0) * self.discount
-        return np.minimum(np.exp(level + beyond), np.maximum(customers, 1))
+def _log_gamma(x: np.ndarray) -> np.ndarray:
+    """Stirling's series for positive numbers, after moving them up by 8."""
+    shift = sum(np.log(x + k) for k in range(8))
+    y = x + 8
+    return (y - 0.5) * np.log(y) - y + 0.5 * math.log(2 * math.pi) + 1 / (12 * y) - 1 / (360 * y**3) - shift
+
+
+def _enter(customers: np.ndarray, strength: np.ndarray, rng: np.random.Generator) -> np.ndarray:
+    """Tables that customers open as they enter an empty restaurant each.
+
+    A crowd enters in halves. The share of the second half that sits at new tables has a beta
+    distribution, and among themselves these customers open tables like a crowd of their own.
+    """
+    tables = np.minimum(customers, 1)
+    crowd = np.flatnonzero(customers > _CROWD)
+    if len(crowd):
+        n, own = customers[crowd], strength[crowd]
+        first = _enter(n // 2, own, rng)
+        new = rng.binomial(n - n // 2, rng.beta(own + DISCOUNT * first, n // 2 - DISCOUNT * first))
+        tables[crowd] = first + _enter(new, own + DISCOUNT * first, rng)
+    few = np.flatnonzero((customers > 1) & (customers <= _CROWD))
+    few = few[np.argsort(-customers[few], kind="stable")]
+    n, own, found = customers[few], strength[few], np.ones(len(few))
+    for seated in range(1, int(n.max(initial=1))):
+        k = int(np.searchsorted(-n, -seated))  # restaurants that somebody else enters
+        found[:k] += rng.random(k) * (own[:k] + seated) < own[:k] + DISCOUNT * found[:k]
+    tables[few] = found
+    return tables
+
+
+def _usual_strength(customers: np.ndarray, chance: np.ndarray, shared: np.ndarray) -> np.ndarray:
+    """Strength of an own restaurant where each word's customers open about as many tables as in the shared one."""
+    first = np.log(DISCOUNT * chance * (shared + 1))  # weight of a second table
+    many = np.flatnonzero(customers > 3)
+    n, p, high = customers[many], chance[many], np.maximum(first[many], 0)
+    low = np.full(len(many), -12.0)
+    for _ in range(14 if len(many) else 0):
+        s = np.exp((low + high) / 2) - DISCOUNT
+        grown = np.exp(_log_gamma(s + DISCOUNT + n) - _log_gamma(s + n) + _log_gamma(s + 1) - _log_gamma(s + DISCOUNT))
+        enough = (grown - s) / DISCOUNT > np.maximum((p * shared[many] - s / DISCOUNT) / (1 - p), 1.3)
+        low, high = np.where(enough, low, (low + high) / 2), np.where(enough, (low + high) / 2, high)
+    first[many] = (low + high) / 2
+    return np.exp(first) - DISCOUNT
+
+
+def _sit_down(customers: np.ndarray, chance: np.ndarray, shared: np.ndarray, strength: np.ndarray, rng: np.random.Generator) -> tuple[np.ndarray, ...]:
+    """Tables that each word's customers open, and the logarithm of how much likelier this is than tried. Most customers first.
+
+    The first 32 enter one by one, the others in groups of a quarter of those seated.
+    """
+    weight = strength + DISCOUNT  # of a new table
+    tables, likelier, seated = np.ones(len(customers)), np.zeros(len(customers)), 1
+    while k := int(np.searchsorted(-customers, -seated)):  # words with more customers
+        t, s, new, old = tables[:k], strength[:k], weight[:k], seated - DISCOUNT * tables[:k]
+        if seated < 32:
+            opened = rng.random(k) * (new + old) < new
+            likelier[:k] += np.log(new + old) + np.where(opened, np.log(DISCOUNT * chance[:k] * (shared[:k] + t) / new), 0)
+            group = 1
+        else:
+            group = np.minimum(customers[:k] - seated, seated // 4)
+            # tables opened by a group attract more of it, so it starts with less
+            own = new * (1 + DISCOUNT * group / (s + seated) / 2)
+            own = np.maximum(own - DISCOUNT * group * own / (own + old + group / 2) / 2, own / 2)
+            opened = _enter(rng.binomial(group, rng.beta(own, old)), own, rng)
+            likelier[:k] += opened * np.log(chance[:k]) + _log_gamma(shared[:k] + t + opened) - _log_gamma(shared[:k] + t)
+            likelier[:k] += _log_gamma(own / DISCOUNT) - _log_gamma(own / DISCOUNT + opened) + _log_gamma(own + old + group) - _log_gamma(own + old)
+        tables[:k] += opened
+        weight[:k] *= (1 + group / (s + seated)) ** DISCOUNT
+        seated += seated // 4 if seated >= 32 else 1
+    return tables, likelier
+
+
+def sample_tables(customers: np.ndarray, chance: np.ndarray, others: np.ndarray, rng: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
+    """Gibbs sampling of the tables that each word's ``customers`` occupy: the mean, and the last sample.
+
+    ``chance`` is the word's probability in the parent restaurant, ``others`` the number of tables
+    of other words. In each sweep all customers of a word leave and sit down again, and the
+    Metropolis-Hastings rule makes up for the order in which they enter.
+    """
+    order = np.argsort(-customers, kind="stable")
+    n, p, shared = customers[order], chance[order], STRENGTH / DISCOUNT + others[order]
+    strength = _usual_strength(n, p, shared)
+    tables, now = _sit_down(n, p, shared, strength, rng)
+    total = np.zeros(len(n))
+    for sweep in range(_SWEEPS):
+        again, then = _sit_down(n, p, shared, strength, rng)
+        taken = np.log(1 - rng.random(len(n))) < then - now
+        tables, now = np.where(taken, again, tables), np.where(taken, then, now)
+        if sweep >= _BURN_IN:
+            total += tables
+    back = np.argsort(order)
+    return total[back] / (_SWEEPS - _BURN_IN), tables[back]
 
 
 @dataclass
@@ -146,16 +203,46 @@ def _count(docs: DataFrame, pairs: bool) -> DataFrame:
     return docs.select("text").mapInArrow(count, "before long, word long, n long").groupBy(*keys).agg(F.sum("n").alias("n"))
 
 
-def _seat(cells: DataFrame, seating: Seating) -> DataFrame:
-    """``cells`` with the mean number of tables for their ``customers``, by the ``weight`` of a new one, instead of the weight."""
+def _seat(cells: DataFrame) -> DataFrame:
+    """``cells`` with sampled tables instead of ``chance`` and ``others``: ``seats``, their mean number, and ``tables``, the last one."""
+    kept = cells.drop("chance", "others").schema.fields
+    names = [c.name for c in kept]
 
     def seat(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            customers, weight = (batch.column(c).to_numpy() for c in ("customers", "weight"))
-            at = batch.schema.get_field_index("weight")
-            yield batch.remove_column(at).append_column("seats", pa.array(seating.mean_tables(customers, weight)))
+        rng = np.random.default_rng([3, TaskContext.get().partitionId()])
+        held: list[pa.RecordBatch] = []
+
+        def flush() -> Iterator[pa.RecordBatch]:
+            rows = pa.Table.from_batches(held)
+            seats, tables = sample_tables(*(rows.column(c).to_numpy() for c in ("customers", "chance", "others")), rng)
+            rows = rows.select(names).append_column("seats", pa.array(seats)).append_column("tables", pa.array(tables.astype(np.int64)))
+            yield from rows.to_batches(max_chunksize=20_000)
 
-    return cells.mapInArrow(seat, cells.drop("weight").schema.add("seats", "double"))
+        for batch in batches:
+            held.append(batch)
+            if sum(b.num_rows for b in held) >= _HELD_CELLS:
+                yield from flush()
+                held.clear()
+        if held:
+            yield from flush()
+
+    return cells.mapInArrow(seat, T.StructType([*kept]).add("seats", "double").add("tables", "long"))
+
+
+def _seat_words(counts: DataFrame, pairs: DataFrame, words: int) -> DataFrame:
+    """Each word as a context and in the parent restaurant, given the tables of all repeated ``pairs``.
+
+    ``opened`` are the tables of its own restaurant. ``customers`` were sent to the parent by tables for this word,
+    where they occupy ``seats``. Every token has a word before it and, ends being followed by first words, one after
+    it. So both start from the word's count, less those who joined somebody's table.
+    """
+    joined = lambda word, tables, name: pairs.groupBy(F.col(word).alias("word")).agg(F.sum(F.col("n") - F.col(tables)).alias(name))
+    cells = counts.join(joined("before", "seats", "inside"), "word", "left").join(joined("word", "tables", "together"), "word", "left")
+    cells = cells.select(
+        "word", "n", (F.col("n") - F.coalesce("inside", F.lit(0.0))).alias("opened"), (F.col("n") - F.coalesce("together", F.lit(0))).alias("customers"),
+        F.lit(1 / (words + 1)).alias("chance"), F.lit(words - 1.0).alias("others"),
+    )
+    return store(_seat(cells.sortWithinPartitions("word")).drop("tables"), "seated-words")
 
 
 @dataclass
@@ -165,47 +252,51 @@ class Model:
     words: DataFrame
     pairs: DataFrame
     totals: Totals
+    seated: DataFrame  # before, word, n and mean tables (``seats``) of every pair
+    parents: DataFrame  # word, n, tables ``opened`` after it, and its ``customers`` and ``seats`` in the parent restaurant
 
 
 def train(docs: DataFrame) -> Model:
     """Count, seat and sum up all of ``docs``; null texts are empty, and an empty table gives a uniform model."""
-    seating = Seating()
     counts = store(_count(docs, False), "word-counts")
     pairs = store(_count(docs, True), "pair-counts")
     size = counts.agg(F.sum("n").alias("tokens"), F.count(F.lit(1)).alias("words")).first()
     tokens, words = size["tokens"] or 0, size["words"]
 
-    # a customer alone has one table; for others the weight of a new one starts from one table a word
-    kinds = pairs.groupBy("before").agg(F.count(F.lit(1)).alias("kinds"))
-    several = pairs.filter("n > 1").join(kinds, "before").join(counts.withColumnRenamed("n", "total"), "word")
-    weight = (STRENGTH + DISCOUNT * F.col("kinds")) * F.col("total") / max(tokens, 1)
-    several = several.select("before", "word", F.col("n").cast("double").alias("customers"), weight.alias("weight"))
-    alone = pairs.filter("n = 1").select("before", "word", F.lit(1.0).alias("customers"), F.lit(1.0).alias("seats"))
-    seated = alone.unionByName(store(_seat(several, seating), "seated-pairs"))
-
-    # every token has a word before it and, ends being followed by first words, one after it: a context's customers are its count
-    sent = seated.groupBy("word").agg(F.sum("seats").alias("customers"))
-    opened = seated.groupBy(F.col("before").alias("word")).agg(F.sum("seats").alias("opened"))
-    weight = F.lit((STRENGTH + DISCOUNT * words) / (words + 1))
-    parents = store(_seat(counts.join(sent, "word").join(opened, "word").withColumn("weight", weight), seating), "seated-words")
-    parent = parents.agg(F.sum("customers").alias("customers"), F.sum("seats").alias("tables")).first()
-    totals = Totals(tokens, words, parent["customers"] or 0.0, parent["tables"] or 0.0)
-
-    chance = (F.col("customers") - DISCOUNT * F.col("seats") + totals.new) / (STRENGTH + totals.customers)
+    def summed_up(parents: DataFrame) -> tuple[Totals, Column]:
+        """Totals, and each word's probability in the parent restaurant."""
+        parent = parents.agg(F.sum("customers").alias("customers"), F.sum("seats").alias("tables")).first()
+        totals = Totals(tokens, words, parent["customers"] or 0, parent["tables"] or 0.0)
+        return totals, (F.col("customers") - DISCOUNT * F.col("seats") + totals.new) / (STRENGTH + totals.customers)
+
+    # a customer alone has one table; the others start from one for each pair
+    alone, repeated = pairs.filter("n = 1"), pairs.filter("n > 1")
+    seated = repeated.select("*", F.lit(1.0).alias("seats"), F.lit(1).cast("long").alias("tables"))
+    parents = _seat_words(counts, seated, words)
+    for _ in range(_ROUNDS):
+        _, chance = summed_up(parents)
+        cells = seated.join(parents.select("word", chance.alias("chance")), "word")
+        cells = cells.join(parents.select(F.col("word").alias("before"), "opened"), "before").select(
+            "before", "word", "n", F.col("n").alias("customers"), "chance", F.greatest(F.col("opened") - F.col("seats"), F.lit(0.0)).alias("others")
+        )
+        seated = store(_seat(cells.sortWithinPartitions("before", "word")).drop("customers"), "seated-pairs")
+        parents = _seat_words(counts, seated, words)
+    totals, chance = summed_up(parents)
     passed_on = STRENGTH + DISCOUNT * F.col("opened")  # weight of the parent restaurant in the word's own
+    seated = alone.withColumn("seats", F.lit(1.0)).unionByName(seated.drop("tables"))
     unseen_base, unseen = totals.unseen
     base = F.log10((F.col("n") + 0.1) / (tokens + 0.1 * (words + 1))) - unseen_base
     score = F.log10(chance) + F.log10(passed_on / (STRENGTH + F.col("n"))) - unseen
     by_word = parents.select(F.col("word").alias("key"), "n", F.lit(1).cast("long").alias("known"), base.alias("base"), score.alias("score"))
-    gain = F.log10(1 + (F.col("customers") - DISCOUNT * F.col("seats")) / (F.col("chance") * F.col("passed_on")))
+    gain = F.log10(1 + (F.col("n") - DISCOUNT * F.col("seats")) / (F.col("chance") * F.col("passed_on")))
     by_pair = seated.join(parents.select("word", chance.alias("chance")), "word").join(
         parents.select(F.col("word").alias("before"), passed_on.alias("passed_on")), "before"
     )
     by_pair = by_pair.select(
-        _pair_column(F.col("before"), F.col("word")).alias("key"), F.col("customers").cast("long").alias("n"),
+        _pair_column(F.col("before"), F.col("word")).alias("key"), "n",
         F.lit(0).cast("long").alias("known"), F.lit(0.0).alias("base"), gain.alias("score"),
     )
-    return Model(by_word, by_pair, totals)
+    return Model(by_word, by_pair, totals, seated, parents)
 
 
 _SUMS = ["n_tokens", "n_known", "base_score", "score"]

@@ -5,12 +5,14 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from footfall.llm import language_model, toxicity
 from footfall.llm.exact_dedup import drop_duplicates, duplicate_groups
 from footfall.llm.page_text import extract_text, main_text
 from footfall.llm.phrase_fingerprints import compare_with_edited, fingerprint, likeness, parse
+from footfall.llm.word_arrays import word_hashes
 
 ROWS = [(4, "a b", "x"), (2, "ab", "y"), (3, "a\tb", "z"), (7, None, "x"), (6, " ", "x"), (6, " ", "x"), (None, "q", "x"), (1, "Ab", "x")]
 
@@ -138,17 +140,20 @@ def test_language_model_learns_rare_contexts(spark):
 def test_language_model_scores_every_pair(spark):
     rows = [(i, " ".join(f"w{(i * k * k + k) % (7 + i)}" for k in range(40))) for i in range(30)]
     pairs = Counter(p for _, t in rows for p in zip([None, *t.split()], [*t.split(), None]))
-    seating, d, strength = language_model.Seating(), language_model.DISCOUNT, language_model.STRENGTH
-    seats = lambda customers, weight: float(seating.mean_tables(np.array([customers]), np.array([weight]))[0])
-    total, kinds, sent, opened = Counter(), Counter(), Counter(), Counter()
-    for (before, word), n in pairs.items():
-        total[word] += n
-        kinds[before] += 1
-    own = {p: seats(n, (strength + d * kinds[p[0]]) * total[p[1]] / total.total()) for p, n in pairs.items()}
-    for (before, word), n in own.items():
-        sent[word] += n
-        opened[before] += n
-    tables = {w: seats(n, (strength + d * len(total)) / (len(total) + 1)) for w, n in sent.items()}
+    d, strength = language_model.DISCOUNT, language_model.STRENGTH
+    model = language_model.train(spark.createDataFrame(rows, "doc_id long, text string"))
+    total = Counter(w for _, w in pairs.elements())
+    names = sorted(w for w in total if w)
+    hashes = word_hashes(pa.record_batch({"text": [" ".join(names)]}))[0].view(np.int64).tolist()
+    name = dict(zip(hashes, names)) | {int(language_model.END): None}
+    seated = model.seated.collect()
+    own = {(name[r.before], name[r.word]): r.seats for r in seated}
+    assert {(name[r.before], name[r.word]): r.n for r in seated} == pairs and all(1 <= own[p] <= n for p, n in pairs.items())
+    sent, tables, opened = ({name[r.word]: r[c] for r in model.parents.collect()} for c in ("customers", "seats", "opened"))
+    for w in total:
+        assert opened[w] == pytest.approx(sum(n for p, n in own.items() if p[0] == w))
+        assert sum(p[1] == w for p in pairs) <= sent[w] <= total[w] and 1 <= tables[w] <= sent[w]
+    opened, sent = Counter(opened), Counter(sent)
     new = (strength + d * sum(tables.values())) / (len(total) + 1)
 
     def chance(before, word):
@@ -156,8 +161,38 @@ def test_language_model_scores_every_pair(spark):
         return (pairs[before, word] - d * own.get((before, word), 0) + (strength + d * opened[before]) * parent) / (strength + total[before])
 
     assert all(sum(chance(w, x) for x in [*total, "unseen"]) == pytest.approx(1) for w in [*total, "unseen"])
-    model = language_model.train(spark.createDataFrame(rows, "doc_id long, text string"))
     texts = dict([*rows, (90, "w1 unseen w2 w2"), (91, "")])
     for r in language_model.text_scores(spark.createDataFrame(list(texts.items()), "doc_id long, text string"), model).collect():
         words = texts[r.doc_id].split()
         assert r.score == pytest.approx(sum(math.log10(chance(*p)) for p in zip([None, *words], [*words, None])))
+
+
+@pytest.mark.parametrize("customers, chance, others", [(2, 0.05, 10), (9, 0.3, 12), (40, 0.02, 60), (90, 0.2, 20), (700, 0.01, 900)])
+def test_tables_of_seated_customers(customers, chance, others):
+    # weights of all table counts, by adding one customer after the other; independent of any sampling
+    d, strength = language_model.DISCOUNT, language_model.STRENGTH
+    ways = np.zeros(customers + 1)
+    ways[1] = 1
+    for seated in range(1, customers):
+        ways = np.append(0, ways[:-1]) + np.maximum(seated - d * np.arange(customers + 1), 0) * ways
+        ways /= ways.max()
+    logs = np.cumsum([0, *(math.log(chance * (strength + d * (others + t))) for t in range(customers))])
+    logs = np.log(np.maximum(ways, 1e-300)) + logs
+    weights = np.where(ways > 0, np.exp(np.minimum(logs - logs[ways > 0].max(), 0)), 0)
+    mean = (weights * np.arange(customers + 1)).sum() / weights.sum()
+    cells = [np.full(3000, x) for x in (customers, chance, others)]
+    found, last = language_model.sample_tables(*cells, np.random.default_rng(5))
+    assert found.mean() == pytest.approx(mean, rel=0.05) and last.mean() == pytest.approx(mean, rel=0.05)
+    assert last.min() >= 1 and last.max() <= customers and len(set(last)) > 1
+
+
+def test_seatings_depend_on_the_whole_corpus(spark):
+    # made-up texts: "b" follows "a" twice in both, but in the second corpus it is common elsewhere too
+    once = [(0, "a b"), (1, "a b"), *((i, f"x{i} y{i}") for i in range(2, 300))]
+    often = [(0, "a b"), (1, "a b"), *((i, f"x{i} b") for i in range(2, 300))]
+    a, b = word_hashes(pa.record_batch({"text": ["a b"]}))[0].view(np.int64).tolist()
+    sent = []
+    for rows in (once, often):
+        parents = language_model.train(spark.createDataFrame(rows, "doc_id long, text string")).parents
+        sent.append({r.word: r.customers for r in parents.collect()}[b])
+    assert 1 <= sent[0] <= 2 and 299 <= sent[1] <= 300
