@@ -30,7 +30,7 @@ from footfall.llm.storage import may_contain, read_table, slices, store
 from footfall.llm.word_arrays import mix, word_hashes
 
 WORDS, PERCENT = 5, 80
-SLICE = 1 << 20  # bytes of text handled at once; each byte takes some hundred in work arrays
+SLICE = 1 << 19  # bytes of text handled at once; each byte takes some hundred in work arrays
 SPARE = 5  # parts more than needed for linked sets to agree in one, at least
 BLOCK = 256  # sets of one part that a task compares with all others of the part at once
 SETS = "doc_id long, text_key long, n_shingles long, set_id long, small array<long>, bits array<long>"

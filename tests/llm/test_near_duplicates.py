@@ -2,11 +2,15 @@
 
 import random
 import re
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from footfall.llm import near_duplicates
 from footfall.llm.near_duplicates import keep_one_of_each, near_groups, set_parts, shingle_sets, without_commonest
+from footfall.llm.storage import slices
 
 
 def brute_force(rows, words, percent):
@@ -102,3 +106,18 @@ def test_linked_sets_meet_without_the_commonest_parts(spark, words, percent):
                 linked += 1
                 assert of_set[ids[i]] & of_set[ids[j]]
     assert linked > 20
+
+
+def test_work_arrays_stay_small():
+    texts = [" ".join(f"w{(i * 7919 + k * k) % 9973}" for k in range(400)) for i in range(1200)]
+    batch = pa.record_batch({"text": texts})
+    near_duplicates.shingles(batch.slice(0, 1), 5)  # tables that are made once
+    tracemalloc.start()
+    try:
+        for part in slices(batch, limit=near_duplicates.SLICE):
+            found, n = near_duplicates.shingles(part, 5)
+            near_duplicates._parts(found, n, 80)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 15 << 20
