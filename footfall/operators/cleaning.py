stitch_journeys: stitch in smaller tasks, and sort the raw feed less

Symptom: stitch_journeys spilled to disk once a task's share of the feed outgrew its memory. With a 1 GB heap, 3.9 million detections spilled 495 MB.
Evidence: Spark's event log showed five stages spilling: two self-joins that sorted the whole raw feed to find repeated ids, cleaning, matching, and adding up journeys while reading the stored events. A task used up to 115 MB.
Fix: The number of shuffle partitions now grows with the feed, and a task reads at most 8 MB. Only ids that were delivered more than once are looked up, by hashing. The log counts the stored quarantine instead of flagging the feed again, and journeys are added up from shorter rows.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2734 -> 2775 s, shuffle 10.79 -> 11.14 GB, spill 0.00 -> 0.00 GB, read 7.22 -> 6.13 GB, longest task 16 -> 10 s, peak JVM execution memory of a task 336 -> 75 MB; at 6 GB of input CPU 15738 -> 13739 s, shuffle 67.95 -> 67.52 GB, spill 7.12 -> 0.00 GB, read 40.37 -> 35.94 GB, longest task 42 -> 12 s, peak JVM execution memory of a task 942 -> 252 MB; with hot keys, at 1 GB of input CPU 3221 -> 2811 s, shuffle 11.28 -> 11.14 GB, spill 0.00 -> 0.00 GB, read 7.22 -> 6.13 GB, longest task 30 -> 9 s, peak JVM execution memory of a task 404 -> 75 MB.

@@ -63,10 +63,14 @@ def clean_detections(raw: DataFrame, within: tuple[str, ...] = ()) -> DataFrame:
 
 
 def flag_raw_rows(raw: DataFrame) -> DataFrame:
-    """Every raw row with ``reason`` (null if kept, 'incomplete' or 'duplicate') and ``kept_seq``."""
+    """Every raw row with ``reason`` (null if kept, 'incomplete' or 'duplicate') and ``kept_seq``.
+
+    Only ids that were delivered more than once are looked up. They are hashed, which spares a sort of the whole feed.
+    """
     parsed = parse_detections(raw)
-    kept = parsed.filter("complete").groupBy("event_id").agg(F.min("seq").alias("kept_seq"))
-    flagged = parsed.join(kept, "event_id", "left").withColumn(
+    ids = parsed.filter("complete").groupBy("event_id").agg(F.min("seq").alias("kept_seq"), F.max("seq").alias("last_seq"))
+    repeated = ids.filter("kept_seq < last_seq").drop("last_seq")
+    flagged = parsed.join(repeated.hint("shuffle_hash"), "event_id", "left").withColumn(
         "kept_seq", F.when(F.col("complete"), F.col("kept_seq"))
     )
     reason = (
@@ -90,15 +94,23 @@ def quarantined_detections(raw: DataFrame) -> DataFrame:
     )
 
 
-def ingest_summary(raw: DataFrame, by: tuple[str, ...] = ("store_id",)) -> DataFrame:
-    """Rows read, kept, incomplete and duplicate per scope; read = kept + incomplete + duplicate."""
-    flagged = flag_raw_rows(raw)
-    return flagged.groupBy(*by).agg(
-        F.count(F.lit(1)).alias("rows_read"),
-        F.count_if(F.col("reason").isNull()).alias("rows_kept"),
+def ingest_summary(raw: DataFrame, by: tuple[str, ...] = ("store_id",), removed: DataFrame | None = None) -> DataFrame:
+    """Rows read, kept, incomplete and duplicate per scope; read = kept + incomplete + duplicate.
+
+    If the feed's :func:`quarantined_detections` are already stored, pass them as ``removed``: rows are then only counted.
+    """
+    if removed is None:
+        rows = flag_raw_rows(raw).select(*by, "reason", F.lit(True).alias("read"))
+    else:
+        rows = raw.select(*by, F.lit(None).cast("string").alias("reason"), F.lit(True).alias("read"))
+        rows = rows.unionByName(removed.select(*by, "reason", F.lit(False).alias("read")))
+    counts = rows.groupBy(*by).agg(
+        F.count_if("read").alias("rows_read"),
         F.count_if(F.col("reason") == "incomplete").alias("rows_incomplete"),
         F.count_if(F.col("reason") == "duplicate").alias("rows_duplicate"),
     )
+    kept = F.col("rows_read") - F.col("rows_incomplete") - F.col("rows_duplicate")
+    return counts.select(*by, "rows_read", kept.alias("rows_kept"), "rows_incomplete", "rows_duplicate")
 
 
 CLEAN_DETECTIONS_SQL = """

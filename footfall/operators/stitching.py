@@ -235,24 +235,27 @@ def journey_summaries(assignments: DataFrame, params: StitchParams, by: Sequence
     Close reasons need the scope's sweep time and are added by :func:`with_close_reasons`.
     """
     keys = _journey_keys(by)
-    acc = accepted_with_visits(assignments, by)
-    path = F.array_join(
-        F.transform(
-            F.array_sort(F.collect_list(F.when(F.col("new_visit"), F.struct("visit_no", "zone_id")))),
-            lambda v: v["zone_id"],
-        ),
-        ">",
+    # zones are gathered in lists, for which Spark sorts whole rows, so these are kept short
+    acc = accepted_with_visits(assignments, by).select(
+        *keys,
+        *BUCKET,
+        "ts_us",
+        "gap_s",
+        ((F.col("kind") != ENTRY) & (F.col("candidates") >= 2)).alias("ambiguous"),
+        (F.col("kind") == EXIT).alias("is_exit"),
+        F.when(F.col("new_visit"), F.struct("visit_no", "zone_id")).alias("visit"),
     )
+    path = F.array_join(F.transform(F.array_sort(F.collect_list("visit")), lambda v: v["zone_id"]), ">")
     j = acc.groupBy(*keys).agg(
         F.any_value("gender").alias("gender"),
         F.any_value("age_range").alias("age_range"),
         F.min("ts_us").alias("entry_us"),
         F.max("ts_us").alias("last_us"),
         F.count(F.lit(1)).alias("num_events"),
-        F.max("visit_no").alias("num_zone_visits"),
+        F.count("visit").alias("num_zone_visits"),
         F.max("gap_s").alias("max_gap_s"),
-        F.bool_or((F.col("kind") != ENTRY) & (F.col("candidates") >= 2)).alias("congested"),
-        F.bool_or(F.col("event_type") == "exit").alias("has_exit"),
+        F.bool_or("ambiguous").alias("congested"),
+        F.bool_or("is_exit").alias("has_exit"),
         path.alias("zone_sequence"),
     )
     return _with_confidence(j, params)

@@ -5,8 +5,10 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job assumes: UTC instants, adaptive execution, Arrow transfer in batches that stay small however long the texts.
 REQUIRED_CONF = {
@@ -25,6 +27,36 @@ def configure(spark: SparkSession) -> SparkSession:
         spark.conf.set(key, value)
     return spark
 
+# What a task reads under small_tasks: files and shuffled data are packed far tighter than the rows that a task sorts or groups.
+TASK_BYTES = 8 << 20
+
+
+@contextmanager
+def small_tasks(spark: SparkSession, source: DataFrame) -> Iterator[None]:
+    """Jobs run inside cut their work finely enough for tasks to sort and group it in memory, however large ``source`` is.
+
+    Adaptive execution only joins shuffle partitions, so there must be enough of them to begin with: their number
+    grows with the size of ``source``, whose rows take more room in a shuffle than in columnar files.
+    """
+    size = source._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    number = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    set_before = int(spark.conf.get(number, None) or spark.conf.get("spark.sql.shuffle.partitions"))
+    settings = {number: max(set_before, -(-2 * size // TASK_BYTES))}
+    in_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    for key in ("spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes"):
+        settings[key] = min(in_bytes(spark.conf.get(key)), TASK_BYTES)
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, str(value))
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
 
 def local_session(
     cores: int | str = "*", shuffle_partitions: int = 8, app: str = "footfall", conf: dict[str, str] | None = None

@@ -76,6 +76,29 @@ def test_ingest_summary_matches_sql_and_adds_up(spark, request, folder):
     assert bad.count() == 0
 
 
+def test_stored_quarantine_gives_the_same_summary(spark, odd_dir):
+    raw = read_detections(spark, odd_dir)
+    removed = cleaning.quarantined_detections(raw)
+    found = cleaning.ingest_summary(raw, removed=removed)
+    assert found.count() > 1 and sorted(map(str, found.collect())) == sorted(map(str, cleaning.ingest_summary(raw).collect()))
+    empty = cleaning.ingest_summary(raw.limit(0), (), removed.limit(0)).first()
+    assert tuple(empty) == (0, 0, 0, 0)
+
+
+def test_repeated_missing_and_unnumbered_ids(spark):
+    rows = raw_rows([("E", "A", s) for s in range(7)])
+    ids = ["twice", "twice", None, None, "once", "unnumbered", "unnumbered"]
+    seqs = [3, 1, 5, 6, 7, None, 9]
+    raw = raw_frame(spark, [(i, *r[1:-1], seq) for i, r, seq in zip(ids, rows, seqs)])
+    found = {(r["event_id"], r["seq"], r["reason"], r["kept_seq"]) for r in cleaning.quarantined_detections(raw).collect()}
+    assert found == {("twice", 3, "duplicate", 1), (None, 5, "incomplete", None), (None, 6, "incomplete", None)}
+
+
+def test_flagging_does_not_sort_the_feed(spark, small_dir):
+    plan = cleaning.quarantined_detections(read_detections(spark, small_dir))._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan and "Sort" not in plan
+
+
 def test_a_time_without_a_date_is_no_timestamp(spark):
     texts = ["10:15:02", "T10:15:02", "2024-03-01T10:15:02", "2024-03-01 10:15:02.5+02:00", "2024-03-01", "soon", None]
     rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "n int, text string")

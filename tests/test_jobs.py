@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import os
+import re
 
 import pytest
 
 from footfall.plans import jobs, queries
 from footfall.plans.jobs import replace_outputs
-from footfall.session import work_dir
+from footfall.session import small_tasks, work_dir
 
 JOBS = {
     "clean_detections": "table", "quarantined_detections": "table", "stitch_journeys": "journeys", "weekly_metrics": "metrics",
@@ -39,3 +40,21 @@ def test_a_failed_run_leaves_the_last_outputs(spark):
         replace_outputs(spark, "numbers", fail)
     assert spark.read.parquet(path).first()["id"] == 2
     assert sum(x.startswith("numbers") for x in os.listdir(os.path.join(work_dir(spark).removeprefix("file:"), "outputs"))) == 2
+
+
+def test_small_tasks_cut_shuffles_by_the_size_of_the_source(spark):
+    def partitions():
+        plan = spark.range(5).repartition("id")._jdf.queryExecution().executedPlan().toString()
+        return int(re.search(r"hashpartitioning\(id#\d+L, (\d+)\)", plan).group(1))
+
+    settings = dict(spark.conf.getAll)
+    usual = partitions()
+    with small_tasks(spark, spark.range(10)):
+        assert partitions() == usual
+    with pytest.raises(OSError), small_tasks(spark, spark.range(10**8)):
+        few = partitions()
+        assert few > usual
+        raise OSError("made up for the test")
+    with small_tasks(spark, spark.range(4 * 10**8)):
+        assert 3 * few < partitions() <= 4 * few
+    assert dict(spark.conf.getAll) == settings
