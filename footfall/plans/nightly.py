@@ -12,6 +12,7 @@ when an entry arrives late.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from footfall.operators import stitching
 from footfall.operators.cleaning import clean_detections
 from footfall.params import StitchParams
-from footfall.plans.jobs import replace_outputs
+from footfall.plans.jobs import RunFolder, replace_outputs
 from footfall.schemas import CLEAN_COLUMNS, JOURNEY_COLUMNS
 from footfall.session import configure, scratch_path
 from footfall.sources import tables
@@ -49,38 +50,47 @@ def _keep(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def _marked(clean: DataFrame, batch: DataFrame) -> DataFrame:
-    """Stored detections and new ones; ``change`` is 'in' for rows that come and 'out' for rows that go.
+def _changed(clean: DataFrame, batch: DataFrame) -> DataFrame:
+    """Detections that a batch brings and stored ones that it replaces; ``change`` is 'in' or 'out'.
 
     An id keeps its first delivery in the feed, which may arrive late and replace a stored one.
     """
     fresh = _keep(clean_detections(batch), "fresh-detections")
     known = clean.join(fresh.select("event_id", F.col("seq").alias("fresh_seq")), "event_id")
     known = _keep(known.select("event_id", (F.col("fresh_seq") < F.col("seq")).alias("replaced")), "known-ids")
-    coming = fresh.join(known.filter("not replaced"), "event_id", "left_anti").select(*CLEAN_COLUMNS, F.lit("in").alias("change"))
-    stored = clean.join(known.filter("replaced"), "event_id", "left")
-    return stored.select(*CLEAN_COLUMNS, F.when(F.col("replaced"), "out").alias("change")).unionByName(coming)
+    coming = fresh.join(known.filter("not replaced"), "event_id", "left_anti")
+    going = clean.join(known.filter("replaced"), "event_id", "left_semi")
+    marked = [df.select(*CLEAN_COLUMNS, F.lit(change).alias("change")) for df, change in ((coming, "in"), (going, "out"))]
+    return _keep(marked[0].unionByName(marked[1]), "changed-detections")
 
 
 def _differs(left: str, right: str, columns: list[str]) -> Column:
     return reduce(Column.__or__, [~F.col(f"{left}.{c}").eqNullSafe(F.col(f"{right}.{c}")) for c in columns])
 
 
-def fold_in(clean: DataFrame, journeys: DataFrame, batch: DataFrame, params: StitchParams = StitchParams()) -> Folded:
+def fold_in(
+    clean: DataFrame,
+    journeys: DataFrame,
+    batch: DataFrame,
+    params: StitchParams = StitchParams(),
+    keep: Callable[[DataFrame, str], DataFrame] = _keep,
+) -> Folded:
     """Fold the raw detections ``batch`` into the stored ``clean`` detections and their ``journeys``.
 
     ``changes`` has ``change`` ('new', 'changed' or 'removed') and the new values, or the old ones
     of removed journeys. The result equals stitching everything anew; folding the same batch in
-    again changes nothing.
+    again changes nothing. ``keep`` stores the new tables ``detections`` and ``changes`` and returns them as stored.
     """
-    marked = _keep(_marked(clean, batch), "marked-detections")
-    after = marked.filter("change is null or change = 'in'").drop("change")
-
-    in_segments = stitching.with_segments(marked, params)
-    touched = in_segments.filter("change is not null").select("segment").distinct()
-    near = _keep(in_segments.join(touched, "segment", "left_semi").select(*CLEAN_COLUMNS, "change"), "touched-segments")
+    changed = _changed(clean, batch)
+    stays = clean.join(changed.filter("change = 'out'"), "event_id", "left_anti")
+    after = keep(stays.select(*CLEAN_COLUMNS).unionByName(changed.filter("change = 'in'").drop("change")), "detections")
+
+    # changed detections come once more, to mark the segments that they touch
+    marked = after.withColumn("change", F.lit(None).cast("string")).unionByName(changed)
+    touched = stitching.with_segments(marked, params, having=F.col("change").isNotNull())
+    near = _keep(touched.select(*CLEAN_COLUMNS, "change"), "touched-segments")
     sweeps = _keep(stitching.sweep_times(after, params), "sweep-times")
-    again = stitching.matched_journeys(near.filter("change is null or change = 'in'").drop("change"), params)
+    again = stitching.matched_journeys(near.filter("change is null").drop("change"), params)
     closed = stitching.with_close_reasons(again, sweeps, params)
     matched = stitching.journey_table(closed.withColumn("journey_id", F.lit(None).cast("string"))).select(*STORED_COLUMNS)
 
@@ -98,7 +108,7 @@ def fold_in(clean: DataFrame, journeys: DataFrame, batch: DataFrame, params: Sti
         {"has_exit": F.lit(False), "last_us": F.unix_micros("exit_ts")}
     )
     moved_on = stitching.with_close_reasons(waiting, sweeps, params).filter("close_reason <> last_reason")
-    changes = _keep(rematched.unionByName(moved_on.select(F.lit("changed").alias("change"), *STORED_COLUMNS)), "journey-changes")
+    changes = keep(rematched.unionByName(moved_on.select(F.lit("changed").alias("change"), *STORED_COLUMNS)), "changes")
 
     kept = journeys.join(changes.select("journey_key"), "journey_key", "left_anti")
     return Folded(after, kept.unionByName(changes.filter("change <> 'removed'").drop("change")), changes)
@@ -110,11 +120,13 @@ def nightly_update(spark: SparkSession, data_dir: str, hours: int = 24) -> DataF
     end = raw.agg(F.max("received_at").alias("end")).select((F.col("end") - F.expr(f"interval {int(hours)} hours")).alias("end"))
     start = F.lit(end.first()["end"])
     clean = _keep(clean_detections(raw.filter(F.col("received_at") <= start)), "stored-detections")
-    folded = fold_in(clean, _keep(stored_journeys(clean), "stored-journeys"), raw.filter(F.col("received_at") > start))
+    journeys = _keep(stored_journeys(clean), "stored-journeys")
+
+    def write(folder: RunFolder) -> None:
+        def keep(df: DataFrame, name: str) -> DataFrame:
+            return spark.read.parquet(folder.write_parquet(df, name))
 
-    def write(folder) -> None:
-        folder.write_parquet(folded.clean, "detections")
+        folded = fold_in(clean, journeys, raw.filter(F.col("received_at") > start), keep=keep)
         folder.write_parquet(folded.journeys, "journeys")
-        folder.write_parquet(folded.changes, "changes")
 
     return spark.read.parquet(replace_outputs(spark, "nightly_update", write)("changes"))

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from footfall.operators.cleaning import clean_detections
+from footfall.operators.stitching import with_segments
+from footfall.params import StitchParams
 from footfall.plans.nightly import fold_in, nightly_update, stored_journeys
 from footfall.session import work_dir
 from footfall.sources.tables import read_detections
@@ -45,3 +47,33 @@ def test_last_day_of_a_feed(spark, odd_dir):
     new = by_key(stored_journeys(clean_detections(raw)))
     assert {r["journey_key"]: tuple(r) for r in changes.collect()} == expected_changes(old, new)
     assert by_key(spark.read.parquet(f"{work_dir(spark)}/outputs/nightly_update/journeys")) == new
+
+
+def test_only_segments_with_a_wanted_detection(spark):
+    """Detections of a bucket without an age belong together; a second run of activity starts after a long silence."""
+    feed = raw_rows([("E", "A", 0), ("L", "A", 900), ("L", "A", 1900), ("E", "A", 9000)], age=None)
+    feed += raw_rows([("E", "A", 10), ("L", "B", 20)], gender="M", seq_start=10)
+    clean = clean_detections(raw_frame(spark, feed))
+
+    def ids(having):
+        return sorted(r["event_id"] for r in with_segments(clean, StitchParams(), having=having).collect())
+
+    assert ids(F.col("seq") == 2) == ["e0", "e1", "e2"]
+    assert ids(F.col("zone_id") == "B") == ["e10", "e11"]
+    assert ids(F.col("seq") > 99) == ids(F.lit(None).cast("boolean")) == []
+
+
+def test_updated_detections_are_written_once(spark, tmp_path):
+    old_clean = clean_detections(raw_frame(spark, raw_rows([("E", "A", 0), ("X", "B", 100)])))
+    kept = []
+
+    def keep(df, name):
+        df.write.parquet(f"{tmp_path}/{name}")
+        kept.append(name)
+        return spark.read.parquet(f"{tmp_path}/{name}")
+
+    batch = raw_frame(spark, raw_rows([("E", "A", 90000)], seq_start=5))
+    folded = fold_in(old_clean, stored_journeys(old_clean), batch, keep=keep)
+    assert kept == ["detections", "changes"]
+    assert all("/detections/" in file for file in folded.clean.inputFiles())
+    assert sorted(r["event_id"] for r in folded.clean.collect()) == ["e0", "e1", "e5"]
