@@ -74,3 +74,15 @@ def test_unresolvable_paths(spark, odd_dir):
         assert got[p] == resolve(doc, p), p
     assert got["by_hour[99].journey_count"] == (False, None)
     assert got["volume.total_events"][0] is True
+
+
+def test_shared_metrics_are_added_up_once_and_stay_the_same(spark, odd_dir):
+    plain = FootfallRun(spark, odd_dir)
+    shared = FootfallRun(spark, odd_dir, share_metrics=True)
+    shared.__dict__.update(clean=plain.clean, journeys_full=plain.journeys_full)
+    for name in ("insights", "metrics_document"):
+        found, expected = (sorted(map(str, getattr(run, name).collect())) for run in (shared, plain))
+        assert found and found == expected
+    events, journeys = set(plain.clean.inputFiles()), set(plain.journeys_full.inputFiles())
+    assert not (events | journeys) & set(shared.insights.inputFiles())
+    assert (events | journeys) <= set(plain.insights.inputFiles())
